@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from recurra.operators import accounts, churn, engagement, health, profiles, revenue, segments
 from recurra.plans import churn_prediction, segmentation
 from recurra.session import fresh_run_dir
-from recurra.sources import ingest, quality, snapshots
+from recurra.functions.rules import SCORE_FEATURES
+from recurra.sources import ingest, predictions, quality, snapshots
 from recurra.sources.tables import Tables, load_tables
 from recurra.streaming import daily_actives, ingest as stream_ingest
 
@@ -326,3 +327,83 @@ def daily_actives_stream(spark: SparkSession, root: str, target: str | None = No
     return daily_actives.daily_actives_stream(
         spark, root, f"{out}/state", f"{out}/daily", f"{out}/checkpoint", file_glob="product_events.parquet"
     )
+
+
+# Stored predictions and the views over them
+
+_STORES: dict[tuple[str, str, str], str] = {}
+
+
+def prediction_store(spark: SparkSession, root: str, as_of=None, store: str | None = None) -> str:
+    """A prediction store holding both types for ``root`` at ``as_of``.
+
+    With ``store`` given, any type missing there is computed and written; a type
+    already present is kept, as the writers skip existing types. Without it, the
+    session gets one fresh store per dataset and ``as_of``, filled on first use and
+    reused by every later view in the same process.
+    """
+    from recurra.functions.dates import AsOf
+
+    key = (spark.sparkContext.applicationId, root, AsOf.of(as_of).ts.isoformat())
+    if store is None:
+        store = _STORES.get(key)
+        if store is not None:
+            return store
+    target = store or f"{fresh_run_dir(spark, 'predictions')}/store"
+    work = fresh_run_dir(spark, "prediction-run")
+    tables = _tables(spark, root)
+    feats = segmentation.stage_features(tables, as_of, work)
+    segmentation.segment_accounts(tables, target, work, as_of, features=feats)
+    churn_prediction.predict_churn(tables, target, work, as_of, features=feats)
+    if store is None:
+        _STORES[key] = target
+    return target
+
+
+def _stored(spark: SparkSession, root: str, prediction_type: str, as_of=None, store: str | None = None) -> DataFrame:
+    return predictions.stored_rows(spark, prediction_store(spark, root, as_of, store), prediction_type)
+
+
+def write_predictions(spark: SparkSession, root: str, prediction_type: str = "segment", as_of=None, store: str | None = None) -> DataFrame:
+    """Stored rows of one type after the segmentation and churn jobs wrote them."""
+    return _stored(spark, root, prediction_type, as_of, store)
+
+
+def read_predictions(spark: SparkSession, root: str, prediction_type: str = "churn_probability", as_of=None, store: str | None = None) -> DataFrame:
+    return predictions.read_predictions(_stored(spark, root, prediction_type, as_of, store), prediction_type)
+
+
+def _read_both(spark: SparkSession, root: str, as_of=None, store: str | None = None) -> tuple[DataFrame, DataFrame]:
+    target = prediction_store(spark, root, as_of, store)
+    seg = predictions.read_predictions(predictions.stored_rows(spark, target, "segment"), "segment")
+    churn = predictions.read_predictions(predictions.stored_rows(spark, target, "churn_probability"), "churn_probability")
+    return seg, churn
+
+
+def company_profiles(spark: SparkSession, root: str, as_of=None, store: str | None = None) -> DataFrame:
+    seg, churn = _read_both(spark, root, as_of, store)
+    return profiles.company_profiles(_tables(spark, root), seg, churn, as_of)
+
+
+def account_briefs(spark: SparkSession, root: str, as_of=None, store: str | None = None) -> DataFrame:
+    return profiles.account_briefs(company_profiles(spark, root, as_of, store))
+
+
+def churn_risk_ranking(
+    spark: SparkSession, root: str, as_of=None, q: str = "", page: int = 1, page_size: int = 25,
+    top_k: int | None = None, store: str | None = None,
+) -> DataFrame:
+    stored = read_predictions(spark, root, "churn_probability", as_of, store)
+    return churn.churn_risk_ranking(stored, _tables(spark, root).companies, q, page, page_size, top_k)
+
+
+def churn_risk_distribution(spark: SparkSession, root: str, as_of=None, store: str | None = None) -> DataFrame:
+    stored = read_predictions(spark, root, "churn_probability", as_of, store)
+    return churn.churn_risk_distribution(stored, _tables(spark, root).companies)
+
+
+def segment_summary(spark: SparkSession, root: str, as_of=None, store: str | None = None) -> DataFrame:
+    rows = predictions.read_predictions(
+        _stored(spark, root, "segment", as_of, store), "segment", {c: "double" for c in SCORE_FEATURES}
+    )
+    return segments.segment_summary(rows)

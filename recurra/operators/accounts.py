@@ -142,26 +142,84 @@ def paginate(companies: DataFrame, page: int = 1, page_size: int = DEFAULT_PAGE_
     return with_one_row(numbered, totals).select("company_id", "name", "position", "total", "pages")
 
 
-# Misses resolved by a broadcast pattern join when there are at most this many;
-# beyond it, wildcard-free queries go through a trigram candidate join instead.
-PATTERN_BROADCAST_LIMIT = 20_000
+# Queries up to this length are answered from an index of all name substrings of
+# that length; longer ones go through the rarest of their trigrams.
+SHORT_QUERY = 3
 
 
-def _trigrams(text_col):
-    """All 3-character substrings of a string column (empty for shorter strings)."""
+def _substrings(text_col, length: int):
+    """All substrings of ``length`` characters of a string column (empty when shorter)."""
     n = F.length(text_col)
     return F.when(
-        n >= 3, F.transform(F.sequence(F.lit(1), n - 2), lambda i: F.substring(text_col, i, 3))
+        n >= length, F.transform(F.sequence(F.lit(1), n - length + 1), lambda i: F.substring(text_col, i, length))
     ).otherwise(F.array())
 
 
+def _trigram_candidates(names: DataFrame, rows: DataFrame) -> DataFrame:
+    """(query, id, lname, lq) for names holding the rarest trigram of each row's ``anchor``.
+
+    ``anchor`` is a literal run (three characters or more) that every match must
+    contain, so the candidates are a superset of the matches.
+    """
+    grams = names.select("id", "lname", F.explode(F.array_distinct(_substrings(F.col("lname"), 3))).alias("gram"))
+    freq = grams.groupBy("gram").agg(F.count(F.lit(1)).alias("freq"))
+    chosen = (
+        rows.select("query", "lq", F.explode(F.array_distinct(_substrings(F.col("anchor"), 3))).alias("gram"))
+        .join(freq, "gram", "left")
+        .withColumn("freq", F.coalesce("freq", F.lit(0)))
+        .groupBy("query", "lq")
+        .agg(F.min_by("gram", F.struct("freq", "gram")).alias("gram"))
+    )
+    return chosen.join(grams, "gram")
+
+
+def _pattern_matches(names: DataFrame, misses: DataFrame) -> DataFrame:
+    """(query, id) for every name matching ``'%' + lq + '%'``, without blind pairing.
+
+    A query without ``%``, ``_`` or a backslash matches exactly the names that
+    contain it: up to three characters it joins an index of (substring, lowest
+    id) built from the names; longer, it checks only the candidates sharing its
+    rarest trigram, with a plain ``contains``. A query with wildcards is anchored
+    on its longest literal run: with three characters or more, its candidates are
+    checked with ``LIKE``; only patterns without such a run are matched by a
+    broadcast of those patterns against all names.
+    """
+    special = r"[%_\\\\]"
+    wild = F.col("lq").rlike(special)
+    runs = F.split(F.col("lq"), special)
+    anchor = F.aggregate(
+        runs, F.lit(""), lambda best, r: F.when(F.length(r) > F.length(best), r).otherwise(best)
+    )
+    rows = misses.withColumn("wild", wild).withColumn("anchor", F.when(wild, anchor).otherwise(F.col("lq")))
+    plain, wildcard = rows.where(~F.col("wild")), rows.where(F.col("wild"))
+    length = F.length("lq")
+
+    found = [plain.where(length == 0).crossJoin(F.broadcast(names.agg(F.min("id").alias("id")))).select("query", "id")]
+    for n in range(1, SHORT_QUERY + 1):
+        index = (
+            names.select("id", F.explode(F.array_distinct(_substrings(F.col("lname"), n))).alias("lq"))
+            .groupBy("lq")
+            .agg(F.min("id").alias("id"))
+        )
+        found.append(plain.where(length == n).join(index, "lq").select("query", "id"))
+    long_plain = _trigram_candidates(names, plain.where(length > SHORT_QUERY))
+    found.append(long_plain.where(F.col("lname").contains(F.col("lq"))).select("query", "id"))
+    like = F.expr("lname LIKE concat('%', lq, '%')")
+    anchored = _trigram_candidates(names, wildcard.where(F.length("anchor") >= 3))
+    found.append(anchored.where(like).select("query", "id"))
+    loose = wildcard.where(F.length("anchor") < 3).select("query", "lq")
+    found.append(names.join(F.broadcast(loose), on=like).select("query", "id"))
+    out = found[0]
+    for part in found[1:]:
+        out = out.unionByName(part)
+    return out
+
+
 def resolve_companies(companies: DataFrame, queries: DataFrame, query_col: str = "query") -> DataFrame:
     """Resolve typed names to company ids: exact (ignoring case) first, else ILIKE ``%q%``.
 
     The lowest id wins in both steps. Exact matches are an equi-join on the
-    lower-cased name. Only the misses need the pattern step: a broadcast theta join
-    when they are few, else (for queries without wildcards) candidates sharing the
-    query's rarest trigram, checked with the same pattern.
+    lower-cased name; the misses go through :func:`_pattern_matches`.
     """
     q = queries.select(F.col(query_col).alias("query")).where(F.col("query").isNotNull()).distinct()
     names = companies.select("id", F.lower("name").alias("lname"))
@@ -172,28 +230,7 @@ def resolve_companies(companies: DataFrame, queries: DataFrame, query_col: str =
         .agg(F.min("id").alias("exact_id"))
     )
     misses = q.join(exact, "query", "left_anti").withColumn("lq", F.lower("query"))
-    like = F.expr("lname LIKE concat('%', lq, '%')")
-
-    n_misses = misses.count()
-    if n_misses <= PATTERN_BROADCAST_LIMIT:
-        pattern = names.join(F.broadcast(misses), on=like).groupBy("query").agg(F.min("id").alias("pattern_id"))
-    else:
-        plain = (F.length("lq") >= 3) & ~F.col("lq").rlike(r"[%_\\]")
-        wild = misses.where(~plain)
-        tame = misses.where(plain)
-        grams = names.select("id", "lname", F.explode(F.array_distinct(_trigrams(F.col("lname")))).alias("gram"))
-        freq = grams.groupBy("gram").agg(F.count(F.lit(1)).alias("freq"))
-        chosen = (
-            tame.select("query", "lq", F.explode(F.array_distinct(_trigrams(F.col("lq")))).alias("gram"))
-            .join(freq, "gram", "left")
-            .withColumn("freq", F.coalesce("freq", F.lit(0)))
-            .groupBy("query", "lq")
-            .agg(F.min_by("gram", F.struct("freq", "gram")).alias("gram"))
-        )
-        via_grams = chosen.join(grams, "gram").where(F.col("lname").contains(F.col("lq"))).select("query", "id")
-        via_scan = names.join(F.broadcast(wild), on=like).select("query", "id") if wild.count() else None
-        found = via_grams if via_scan is None else via_grams.unionByName(via_scan)
-        pattern = found.groupBy("query").agg(F.min("id").alias("pattern_id"))
+    pattern = _pattern_matches(names, misses).groupBy("query").agg(F.min("id").alias("pattern_id"))
 
     out = q.join(exact, "query", "left").join(pattern, "query", "left")
     company_id = F.coalesce("exact_id", "pattern_id")

@@ -107,13 +107,17 @@ def _assemble(df: DataFrame) -> DataFrame:
 
 
 def fit_churn_model(training: DataFrame, rounds: int = 100, depth: int = 4, step: float = 0.3, seed: int = 42) -> ChurnFit:
-    """Fit boosted trees for binary log loss on labelled training rows."""
+    """Fit boosted trees for binary log loss on labelled training rows.
+
+    Node-id caching is off: with depth-4 trees it saves little and its periodic
+    checkpoints cost more than they save.
+    """
     labels = training.agg(F.count_if("churned").alias("pos"), F.count_if(~F.col("churned")).alias("neg")).first()
     if not labels["pos"] or not labels["neg"]:
         raise ValueError("churn training needs both churned and active accounts")
     gbt = GBTClassifier(
         maxIter=rounds, maxDepth=depth, stepSize=step, seed=seed, lossType="logistic",
-        featuresCol="features", labelCol="label", cacheNodeIds=True,
+        featuresCol="features", labelCol="label", cacheNodeIds=False,
     )
     data = _assemble(training).select("features", "label").cache()
     try:

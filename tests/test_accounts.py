@@ -57,8 +57,11 @@ def test_paginate_positions_and_page_count(rows):
 def test_resolve_companies_exact_then_pattern(rows, spark):
     t = rows.tables(companies=[dict(id=5, name="Acme"), dict(id=3, name="ACME"), dict(id=7, name="Big Acme Labs"),
                                dict(id=9, name="Q_R"), dict(id=11, name="QxyR co")])
-    queries = spark.createDataFrame([("acme",), ("acme lab",), ("q_r",), ("x_r",), ("nothing",), (None,), ("acme",)], "query string")
+    queries = spark.createDataFrame([("acme",), ("acme lab",), ("q_r",), ("x_r",), ("nothing",), (None,), ("acme",),
+                                     ("big%labs",), ("q%co",), ("",), ("me l",), ("cm",)], "query string")
     out = {r["query"]: (r["company_id"], r["match_kind"], r["found"])
            for r in accounts.resolve_companies(t.companies, queries).collect()}
     assert out == {"acme": (3, "exact", True), "acme lab": (7, "pattern", True), "q_r": (9, "exact", True),
-                   "x_r": (11, "pattern", True), "nothing": (None, "none", False)}
+                   "x_r": (11, "pattern", True), "nothing": (None, "none", False),
+                   "big%labs": (7, "pattern", True), "q%co": (11, "pattern", True), "": (3, "pattern", True),
+                   "me l": (7, "pattern", True), "cm": (3, "pattern", True)}

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from recurra.functions.dates import AsOf, midnight
@@ -29,31 +29,41 @@ def _late_rule(name: str, as_of: AsOf):
 
 
 def deduplicate(name: str, df: DataFrame) -> DataFrame:
-    """One row per first-column key; for the usage log, the earliest received copy."""
+    """One row per first-column key, with ``_copies``, the number of rows that shared it.
+
+    The usage log keeps the earliest received copy; other tables repeat exact copies.
+    """
     key = PRIMARY_KEYS[name]
-    if name == "product_events":
-        cols = df.columns
-        first = df.groupBy(key).agg(F.min_by(F.struct(*cols), F.col("received_at")).alias("r"))
-        return first.select("r.*")
-    return df.dropDuplicates([key])
+    cols = df.columns
+    pick = F.min_by(F.struct(*cols), F.col("received_at")) if name == "product_events" else F.first(F.struct(*cols))
+    kept = df.groupBy(key).agg(pick.alias("r"), F.count(F.lit(1)).alias("_copies"))
+    return kept.select("r.*", "_copies")
 
 
 def ingest_source_tables(spark: SparkSession, source: str, target: str, as_of=None) -> DataFrame:
     """Read the seven tables with declared schemas, drop repeated keys and late rows, write typed tables.
 
-    Returns one row per table: rows_read, rows_duplicate, rows_late, rows_written.
+    Each table is read, de-duplicated and written in one job; the counts are
+    observed on the de-duplicated rows while they stream to the writer, so no
+    table is scanned twice. Returns one row per table: rows_read, rows_duplicate,
+    rows_late, rows_written.
     """
     as_of = AsOf.of(as_of)
     stats = []
     for name in SOURCE_SCHEMAS:
         raw = read_table(spark, source, name)
         kept = deduplicate(name, raw).withColumn("_late", _late_rule(name, as_of))
-        out = table_path(target, name)
-        kept.where(~F.col("_late")).drop("_late").write.mode("overwrite").parquet(out)
-        read = raw.count()
-        counts = kept.agg(F.count(F.lit(1)).alias("kept"), F.count_if("_late").alias("late")).first()
-        written = spark.read.parquet(out).count()
-        stats.append((name, read, read - counts["kept"], counts["late"], written))
+        seen = Observation(f"ingest_{name}")
+        observed = kept.observe(
+            seen,
+            F.coalesce(F.sum("_copies"), F.lit(0)).cast("bigint").alias("read"),
+            F.count(F.lit(1)).alias("kept"),
+            F.count_if("_late").alias("late"),
+        )
+        observed.where(~F.col("_late")).drop("_late", "_copies").write.mode("overwrite").parquet(table_path(target, name))
+        m = seen.get
+        read, kept_n, late = int(m["read"]), int(m["kept"]), int(m["late"])
+        stats.append((name, read, read - kept_n, late, kept_n - late))
     return spark.createDataFrame(
         stats, "table_name string, rows_read bigint, rows_duplicate bigint, rows_late bigint, rows_written bigint"
     )

@@ -35,36 +35,53 @@ def _row(table: str, rule: str, count_col) -> list:
     return [F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), count_col.cast("bigint").alias("violations")]
 
 
-def _orphans(facts: DataFrame, col: str, parent: DataFrame, parent_key: str, skip_null: bool) -> DataFrame:
-    keyed = facts.groupBy(col).agg(F.count(F.lit(1)).alias("n"))
+def _orphans(keyed: DataFrame, col: str, parent: DataFrame, parent_key: str, skip_null: bool) -> DataFrame:
+    """Rows whose ``col`` has no parent, from a frame of (col, n) row counts."""
+    counts = keyed.groupBy(col).agg(F.sum("n").alias("n"))
     if skip_null:
-        keyed = keyed.where(F.col(col).isNotNull())
+        counts = counts.where(F.col(col).isNotNull())
     parents = parent.select(F.col(parent_key).alias(col))
-    missing = keyed.join(parents, col, "left_anti")
+    missing = counts.join(parents, col, "left_anti")
     return missing.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("v"))
 
 
 def constraint_violations(tables: Tables) -> DataFrame:
-    """One row per (table_name, rule) with the number of violating rows, zeros included."""
+    """One row per (table_name, rule) with the number of violating rows, zeros included.
+
+    Each table is read at most twice, each time for only the columns a check
+    needs: one aggregate counts rows, distinct keys and every value-list breach;
+    one reduction to (company_id, user_id) row counts serves both reference
+    checks, so the anti joins see one row per referenced key.
+    """
     parts: list[DataFrame] = []
     for table, key in PRIMARY_KEYS.items():
         df = tables.get(table)
-        checks = [F.count(F.lit(1)).alias("rows"), F.count_distinct(key).alias("keys")]
-        stats = df.agg(*checks)
-        parts.append(stats.select(*_row(table, "primary_key", F.col("rows") - F.col("keys"))))
-    for table, col, allowed in DOMAIN_RULES:
-        df = tables.get(table)
-        bad = F.count_if(F.col(col).isNotNull() & ~F.col(col).isin(allowed))
-        parts.append(df.agg(bad.alias("v")).select(*_row(table, f"domain_{col}", F.col("v"))))
-    for table in COMPANY_REFERENCES:
-        missing = _orphans(tables.get(table), "company_id", tables.companies, "id", skip_null=False)
-        parts.append(missing.select(*_row(table, "fk_company", F.col("v"))))
-    for table in USER_REFERENCES:
-        missing = _orphans(tables.get(table), "user_id", tables.users, "id", skip_null=True)
-        parts.append(missing.select(*_row(table, "fk_user", F.col("v"))))
-    subs = tables.subscriptions
-    canceled = F.count_if((F.col("status") == "canceled") & F.col("end_date").isNull())
-    parts.append(subs.agg(canceled.alias("v")).select(*_row("subscriptions", "canceled_without_end_date", F.col("v"))))
-    extra = F.count(F.lit(1)) - F.count_distinct("company_id")
-    parts.append(subs.agg(extra.alias("v")).select(*_row("subscriptions", "extra_subscriptions", F.col("v"))))
+        rules_here = [(col, allowed) for t, col, allowed in DOMAIN_RULES if t == table]
+        counters = [F.count(F.lit(1)).alias("rows"), F.count_distinct(key).alias("keys")]
+        counters += [
+            F.count_if(F.col(col).isNotNull() & ~F.col(col).isin(allowed)).alias(f"domain_{col}")
+            for col, allowed in rules_here
+        ]
+        if table == "subscriptions":
+            counters += [
+                F.count_if((F.col("status") == "canceled") & F.col("end_date").isNull()).alias("canceled_without_end_date"),
+                F.count_distinct("company_id").alias("companies"),
+            ]
+        stats = df.agg(*counters)
+        rows = [F.array(F.struct(*_row(table, "primary_key", F.col("rows") - F.col("keys"))))]
+        rows += [F.array(F.struct(*_row(table, f"domain_{col}", F.col(f"domain_{col}")))) for col, _ in rules_here]
+        if table == "subscriptions":
+            rows.append(F.array(F.struct(*_row(table, "canceled_without_end_date", F.col("canceled_without_end_date")))))
+            rows.append(F.array(F.struct(*_row(table, "extra_subscriptions", F.col("rows") - F.col("companies")))))
+        parts.append(stats.select(F.inline(F.concat(*rows))))
+        refs = [c for c in ("company_id", "user_id") if (table in COMPANY_REFERENCES and c == "company_id")
+                or (table in USER_REFERENCES and c == "user_id")]
+        if refs:
+            keyed = df.groupBy(*refs).agg(F.count(F.lit(1)).alias("n"))
+            if "company_id" in refs:
+                missing = _orphans(keyed, "company_id", tables.companies, "id", skip_null=False)
+                parts.append(missing.select(*_row(table, "fk_company", F.col("v"))))
+            if "user_id" in refs:
+                missing = _orphans(keyed, "user_id", tables.users, "id", skip_null=True)
+                parts.append(missing.select(*_row(table, "fk_user", F.col("v"))))
     return reduce(DataFrame.unionByName, parts).orderBy("table_name", "rule")

@@ -42,12 +42,13 @@ def fit_kmeans(
     seed: int = 42,
     restarts: int = 10,
     max_iter: int = 300,
-    parallelism: int = 4,
+    parallelism: int | None = None,
 ) -> KMeansFit:
     """Fit k-means ``restarts`` times (seeds ``seed .. seed+restarts-1``), keep the lowest inertia.
 
     ``points`` needs the five score columns. Restarts run as concurrent Spark jobs
-    over one cached vector frame. Iteration stops only when no centre moves, so
+    over one cached vector frame, up to ``parallelism`` at a time (by default the
+    cluster's default parallelism). Iteration stops only when no centre moves, so
     the kept centres are the means of their members.
     """
     vectors = _vectors(points).select("features").cache()
@@ -58,7 +59,8 @@ def fit_kmeans(
             return KMeansFit(model, s, float(model.summary.trainingCost), [list(map(float, c)) for c in model.clusterCenters()])
 
         seeds = list(range(seed, seed + restarts))
-        with ThreadPoolExecutor(max_workers=max(1, min(parallelism, restarts))) as pool:
+        workers = parallelism or points.sparkSession.sparkContext.defaultParallelism
+        with ThreadPoolExecutor(max_workers=max(1, min(workers, restarts))) as pool:
             fits = list(pool.map(one, seeds))
     finally:
         vectors.unpersist()

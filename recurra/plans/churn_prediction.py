@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -50,10 +51,14 @@ def train_churn(features: DataFrame, rounds: int = 100, depth: int = 4, step: fl
     training = churn_training_set(features)
     split = stratified_split(training, 0.2, seed)
     labelled = training.join(split.select("company_id", "split"), "company_id")
-    evaluation = fit_churn_model(labelled.where(F.col("split") == "train").drop("split"), rounds, depth, step, seed)
+    train_rows = labelled.where(F.col("split") == "train").drop("split")
+    # The evaluation fit and the final fit are independent: run them as concurrent jobs.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        evaluating = pool.submit(fit_churn_model, train_rows, rounds, depth, step, seed)
+        finishing = pool.submit(fit_churn_model, training, rounds, depth, step, seed)
+        evaluation, final = evaluating.result(), finishing.result()
     held_out = score_churn(evaluation, labelled.where(F.col("split") == "test").drop("split"))
     metrics = holdout_metrics(held_out)
-    final = fit_churn_model(training, rounds, depth, step, seed)
     scored = score_churn(final, training)
     return ChurnRun(training, split, evaluation, final, metrics, scored)
 

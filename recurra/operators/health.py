@@ -42,22 +42,20 @@ def usage_facts(product_events: DataFrame, as_of=None, days: int = ACTIVE_DAYS)
 
 
 def company_usage(users: DataFrame, product_events: DataFrame, as_of=None, days: int = ACTIVE_DAYS) -> DataFrame:
-    """Per company: roster-active seats, event-active users, adopters and the latest event."""
+    """Per company: roster-active seats, event-active users, adopters and the latest event.
+
+    The roster check is a join at (company, user) grain, so the usage log is
+    reduced once and every count comes out of one aggregation per company.
+    """
     facts = usage_facts(product_events, as_of, days)
-    by_company = facts.groupBy("company_id").agg(
+    roster = users.select(F.col("id").alias("user_id"), "company_id").distinct().withColumn("on_roster", F.lit(True))
+    flagged = facts.join(roster, ["company_id", "user_id"], "left")
+    return flagged.groupBy("company_id").agg(
         F.count_if("active").alias("event_users"),
         F.count_if(F.col("active") & (F.col("features") >= MIN_FEATURES)).alias("adopters"),
         F.max("last_ts").alias("last_ts"),
+        F.count_if(F.col("active") & F.col("on_roster")).alias("active_users"),
     )
-    roster = users.select(F.col("id").alias("user_id"), "company_id")
-    own_active = (
-        facts.where("active")
-        .select("company_id", "user_id")
-        .join(roster, ["company_id", "user_id"], "left_semi")
-        .groupBy("company_id")
-        .agg(F.count(F.lit(1)).alias("active_users"))
-    )
-    return by_company.join(own_active, "company_id", "full")
 
 
 def seat_counts(users: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from recurra.functions.dates import AsOf, month_index
 from recurra.functions.frames import with_one_row
 from recurra.functions.rules import HEALTH_SUBSCORES
-from recurra.operators.accounts import DEFAULT_PAGE_SIZE, name_filter, page_bounds
+from recurra.operators.accounts import DEFAULT_PAGE_SIZE, account_state, name_filter, page_bounds
 from recurra.operators.health import card_accounts, scored_accounts
 from recurra.sources.tables import Tables
 
@@ -16,14 +16,26 @@ from recurra.sources.tables import Tables
 def health_cards(
     tables: Tables, as_of=None, q: str = "", page: int = 1, page_size: int = DEFAULT_PAGE_SIZE
 ) -> DataFrame:
-    """Health card of every non-churned account, searched by name and paged by id."""
+    """Health card of every non-churned account, searched by name and paged by id.
+
+    Two phases. Which accounts are on the page, and how many match, depend only
+    on names and current subscriptions, so a light plan over those two tables
+    finds the page's ids (at most 100) and the total. The scores, which need the
+    usage log, are then computed for those ids only: the id list is pushed into
+    every fact scan as a filter.
+    """
     as_of = AsOf.of(as_of)
     page, size = page_bounds(page, page_size)
-    cards = card_accounts(scored_accounts(tables, as_of), as_of)
+    state = account_state(tables.companies, tables.subscriptions, as_of)
+    listed = card_accounts(
+        tables.companies.select(F.col("id").alias("company_id"), "name").join(state, "company_id"), as_of
+    )
     predicate = name_filter("name", q)
     if predicate is not None:
-        cards = cards.where(predicate)
-    cards = cards.select(
+        listed = listed.where(predicate)
+    total = listed.agg(F.count(F.lit(1)).alias("total"))
+    ids = [r["company_id"] for r in listed.orderBy("company_id").offset(size * (page - 1)).limit(size).select("company_id").collect()]
+    cards = scored_accounts(tables.restricted_to(ids), as_of).select(
         "company_id",
         F.col("name").alias("company_name"),
         F.col("plan_name").alias("plan_tier"),
@@ -32,9 +44,7 @@ def health_cards(
         "risk_level",
         "recommended_action",
     )
-    total = cards.agg(F.count(F.lit(1)).alias("total"))
-    rows = cards.orderBy("company_id").offset(size * (page - 1)).limit(size)
-    return with_one_row(rows, total).orderBy("company_id")
+    return with_one_row(cards, total).orderBy("company_id")
 
 
 def lifecycle_stage(tables: Tables, as_of=None) -> DataFrame:

@@ -87,6 +87,24 @@ class Tables:
     def from_frames(cls, spark: SparkSession, **frames: DataFrame) -> "Tables":
         return cls(spark, None, {k: conform(v, SOURCE_SCHEMAS[k], k) for k, v in frames.items()})
 
+    def restricted_to(self, company_ids: list) -> "Tables":
+        """The same tables cut to a short list of accounts (a page), for per-account work.
+
+        The list becomes an ``IN`` filter on ``companies.id`` and every
+        ``company_id``, which Parquet scans can use to skip row groups.
+        """
+        ids = list(company_ids)
+        frames = {}
+        for name in SOURCE_SCHEMAS:
+            df = self.get(name)
+            if name == "companies":
+                frames[name] = df.where(F.col("id").isin(ids))
+            elif "company_id" in df.columns:
+                frames[name] = df.where(F.col("company_id").isin(ids))
+            else:
+                frames[name] = df
+        return Tables(self.spark, None, frames)
+
     def get(self, name: str) -> DataFrame:
         if name not in self._frames:
             if self.root is None:

@@ -32,12 +32,6 @@ def _day_range(product_events: DataFrame, first: dt.date, last: dt.date) -> Data
     return product_events.where((ts >= F.lit(midnight(first))) & (ts < F.lit(midnight(last + dt.timedelta(days=1)))))
 
 
-def active_days(product_events: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
-    """Distinct (user_id, day) with any event; partial aggregation absorbs hot users."""
-    rows = _day_range(product_events, first, last)
-    return rows.select("user_id", F.to_date("timestamp").alias("day")).distinct()
-
-
 def engagement_trend(product_events: DataFrame, as_of=None, days: int = 30) -> DataFrame:
     """Exact dau, wau and mau for each of the last ``days`` UTC days."""
     as_of = AsOf.of(as_of)
@@ -45,9 +39,16 @@ def engagement_trend(product_events: DataFrame, as_of=None, days: int = 30) -> D
     first_report = last - dt.timedelta(days=days - 1)
     widest = max(WIDTHS.values())
     first_needed = first_report - dt.timedelta(days=widest - 1)
-    seen = active_days(product_events, first_needed, last)
-    nxt = F.lead("day").over(Window.partitionBy("user_id").orderBy("day"))
-    covered = seen.withColumn("next_day", nxt)
+    # One shuffle: each user's distinct active days (at most days + 29 of them),
+    # collected with a map-side partial set, then paired with the next active day.
+    per_user = _day_range(product_events, first_needed, last).groupBy("user_id").agg(
+        F.array_sort(F.collect_set(F.to_date("timestamp"))).alias("days")
+    )
+    covered = per_user.select(
+        F.explode(
+            F.transform("days", lambda d, i: F.struct(d.alias("day"), F.try_element_at("days", i + 2).alias("next_day")))
+        ).alias("c")
+    ).select("c.day", "c.next_day")
 
     def end(width: int):
         reach = F.date_add("day", width)

@@ -25,6 +25,7 @@ from recurra.operators.churn import (
     stratified_split,
 )
 from recurra.operators.segments import population_averages
+from recurra.sources.commits import new_run_id
 from recurra.plans.segmentation import stage_features
 from recurra.sources.predictions import write_predictions
 from recurra.sources.tables import Tables
@@ -90,8 +91,8 @@ def predict_churn(
         "recommendation", churn_action_of(F.col("churn_risk_level"), F.col("primary_risk_driver"))
     )
     rows = with_one_row(rows, run.metrics.drop("rows"))
-    path = f"{work_dir}/churn"
-    rows.write.mode("overwrite").parquet(path)
+    path = f"{work_dir}/churn-{new_run_id()}"
+    rows.write.parquet(path)
     result = spark.read.parquet(path)
     if result.where(F.col("churn_probability").isNull()).limit(1).count():
         raise RuntimeError("an active account was left without a churn probability")

@@ -19,6 +19,7 @@ from recurra.operators.segments import (
     population_averages,
     segment_drivers,
 )
+from recurra.sources.commits import new_run_id
 from recurra.sources.predictions import write_predictions
 from recurra.sources.tables import Tables
 
@@ -29,13 +30,13 @@ SEGMENT_COLUMNS = [
 
 
 def stage_features(tables: Tables, as_of, work_dir: str) -> DataFrame:
-    """Write the account feature table under ``work_dir`` and read it back.
+    """Write the account feature table to a new folder under ``work_dir`` and read it back.
 
     Model fitting runs many jobs over these rows; reading a written table keeps
     each job's lineage short and makes a lost executor cost one re-read.
     """
-    path = f"{work_dir}/account_features"
-    account_features(tables, as_of).orderBy("company_id").write.mode("overwrite").parquet(path)
+    path = f"{work_dir}/account_features-{new_run_id()}"
+    account_features(tables, as_of).orderBy("company_id").write.parquet(path)
     return tables.spark.read.parquet(path)
 
 
@@ -76,8 +77,8 @@ def segment_accounts(
         .join(drivers, "company_id")
         .select(*SEGMENT_COLUMNS)
     )
-    path = f"{work_dir}/segments"
-    rows.write.mode("overwrite").parquet(path)
+    path = f"{work_dir}/segments-{new_run_id()}"
+    rows.write.parquet(path)
     result = spark.read.parquet(path)
     if result.count() != n_points:
         raise RuntimeError("an active account was left without a segment")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from recurra.functions.dates import AsOf, midnight
+from recurra.sources.commits import new_run_id
 from recurra.sources.schemas import PRIMARY_KEYS, SOURCE_SCHEMAS
 from recurra.sources.tables import Tables, read_table, table_path
 
@@ -45,8 +46,9 @@ def ingest_source_tables(spark: SparkSession, source: str, target: str, as_of=No
 
     Each table is read, de-duplicated and written in one job; the counts are
     observed on the de-duplicated rows while they stream to the writer, so no
-    table is scanned twice. Returns one row per table: rows_read, rows_duplicate,
-    rows_late, rows_written.
+    table is scanned twice. ``target`` must not hold these tables yet: nothing is
+    overwritten. Returns one row per table: rows_read, rows_duplicate, rows_late,
+    rows_written.
     """
     as_of = AsOf.of(as_of)
     stats = []
@@ -60,7 +62,7 @@ def ingest_source_tables(spark: SparkSession, source: str, target: str, as_of=No
             F.count(F.lit(1)).alias("kept"),
             F.count_if("_late").alias("late"),
         )
-        observed.where(~F.col("_late")).drop("_late", "_copies").write.mode("overwrite").parquet(table_path(target, name))
+        observed.where(~F.col("_late")).drop("_late", "_copies").write.parquet(table_path(target, name))
         m = seen.get
         read, kept_n, late = int(m["read"]), int(m["kept"]), int(m["late"])
         stats.append((name, read, read - kept_n, late, kept_n - late))
@@ -70,6 +72,7 @@ def ingest_source_tables(spark: SparkSession, source: str, target: str, as_of=No
 
 
 def read_manifest(spark: SparkSession, target: str) -> DataFrame | None:
+    """The completion marker of a load: (table_name, row_count, folder), or None."""
     try:
         return spark.read.parquet(f"{target.rstrip('/')}/{MANIFEST}")
     except AnalysisException:
@@ -79,26 +82,33 @@ def read_manifest(spark: SparkSession, target: str) -> DataFrame | None:
 def load_once(spark: SparkSession, source: str, target: str, names=None) -> DataFrame:
     """Copy the source tables into ``target`` unless a complete load is already there.
 
-    A load is complete only once its manifest (table, row count) exists; the
-    manifest is written after every table. A run over a partial load rewrites
-    every table (replacing partial output) and then writes the manifest.
+    Each attempt writes every table into its own new folder under ``target``; the
+    manifest, which names that folder and the row counts, is written last and is
+    what makes the load complete. A run that finds the manifest writes nothing. A
+    run after an interrupted attempt leaves that attempt's files alone (no reader
+    looks at them) and loads into a fresh folder. Returns (table_name, row_count).
     """
     names = list(names or SOURCE_SCHEMAS)
     existing = read_manifest(spark, target)
-    if existing is not None:
-        return existing
-    counts = []
-    for name in names:
-        out = table_path(target, name)
-        read_table(spark, source, name).write.mode("overwrite").parquet(out)
-        counts.append((name, spark.read.parquet(out).count()))
-    manifest = spark.createDataFrame(counts, "table_name string, row_count bigint")
-    manifest.coalesce(1).write.mode("overwrite").parquet(f"{target.rstrip('/')}/{MANIFEST}")
-    return read_manifest(spark, target)
+    if existing is None:
+        folder = f"{target.rstrip('/')}/attempt-{new_run_id()}"
+        counts = []
+        for name in names:
+            out = table_path(folder, name)
+            read_table(spark, source, name).write.parquet(out)
+            counts.append((name, spark.read.parquet(out).count(), folder))
+        manifest = spark.createDataFrame(counts, "table_name string, row_count bigint, folder string")
+        try:
+            manifest.coalesce(1).write.parquet(f"{target.rstrip('/')}/{MANIFEST}")
+        except AnalysisException:
+            pass  # another run completed the load first; its manifest wins
+        existing = read_manifest(spark, target)
+    return existing.select("table_name", "row_count")
 
 
 def read_loaded(spark: SparkSession, target: str) -> Tables:
     """The tables of a completed load; refuses a folder without its manifest."""
-    if read_manifest(spark, target) is None:
+    manifest = read_manifest(spark, target)
+    if manifest is None:
         raise FileNotFoundError(f"{target} holds no completed load")
-    return Tables(spark, target)
+    return Tables(spark, manifest.select("folder").first()["folder"])

@@ -1,20 +1,21 @@
-"""The prediction store: one Parquet dataset partitioned by ``prediction_type``.
+"""The prediction store: one versioned Parquet dataset per ``prediction_type``.
 
-Each type is written as one unit with dynamic partition overwrite, so a refresh
-replaces exactly that type's partition and leaves the other type untouched; the
-partition is swapped in by Spark's job commit, never half-written for readers.
+Each type is written as one unit: its rows go to a new run folder, then a commit
+row makes that run the type's current one (:mod:`recurra.sources.commits`). A
+refresh replaces exactly that type and leaves the other untouched; readers see
+either the old run or the new one, never a mix, and no file is rewritten.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from recurra.functions.frames import add_positions
+from recurra.sources import commits
 from recurra.sources.schemas import PREDICTIONS
 
 ID_PREFIX = {"segment": "SEG-", "churn_probability": "CHURN-"}
@@ -30,23 +31,18 @@ _READ_FIELDS = {
 }
 
 
-def _read_store(spark: SparkSession, store: str) -> DataFrame | None:
-    try:
-        return spark.read.schema(PREDICTIONS).parquet(store)
-    except AnalysisException:
-        return None
+def _stored_schema():
+    return T.StructType([f for f in PREDICTIONS.fields if f.name != "prediction_type"])
 
 
 def stored_rows(spark: SparkSession, store: str, prediction_type: str) -> DataFrame:
-    """All stored rows of one type, with the table's columns (empty if none)."""
-    found = _read_store(spark, store)
-    if found is None:
-        return spark.createDataFrame([], PREDICTIONS)
-    return found.where(F.col("prediction_type") == F.lit(prediction_type)).select(*PREDICTIONS.fieldNames())
+    """All stored rows of the type's current run, with the table's columns (empty if none)."""
+    rows = commits.read_current(spark, store, "prediction_type", prediction_type, _stored_schema())
+    return rows.withColumn("prediction_type", F.lit(prediction_type)).select(*PREDICTIONS.fieldNames())
 
 
 def type_exists(spark: SparkSession, store: str, prediction_type: str) -> bool:
-    return bool(stored_rows(spark, store, prediction_type).limit(1).count())
+    return commits.current_run(spark, store, "prediction_type", prediction_type) is not None
 
 
 def write_predictions(
@@ -84,7 +80,6 @@ def write_predictions(
     out = numbered.select(
         F.concat(F.lit(ID_PREFIX[prediction_type]), F.format_string("%05d", F.col("position"))).alias("id"),
         "company_id",
-        F.lit(prediction_type).alias("prediction_type"),
         F.lit(prediction_date).cast("date").alias("prediction_date"),
         "churn_probability",
         "segment_label",
@@ -92,12 +87,7 @@ def write_predictions(
         "recommendation",
         F.lit(model_version).alias("model_version"),
     )
-    (
-        out.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("prediction_type")
-        .parquet(store)
-    )
+    commits.write_run(out, store, "prediction_type", prediction_type)
     return stored_rows(spark, store, prediction_type)
 
 

@@ -4,7 +4,9 @@ An event counts for the UTC day of its timestamp only when it was received at
 most ``cutoff_days`` after the end of that day. Each micro-batch appends new
 distinct (day, user) and late (day, event) pairs to two state tables (anti-joined
 against what is stored, so replays add nothing), then recomputes the per-day
-rows of every day it touched and overwrites just those day partitions.
+rows of every day it touched from the state and commits a new version of the
+per-day table: the previous version's other days plus the recomputed ones. The
+per-day table is small (one row per day), and no file is ever rewritten.
 """
 
 from __future__ import annotations
@@ -13,9 +15,11 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from recurra.sources import commits
 from recurra.streaming.ingest import usage_stream
 
 CUTOFF_DAYS = 3
+DAILY_SCHEMA = "day date, active_users bigint, late_dropped bigint"
 
 
 def _read(spark: SparkSession, path: str) -> DataFrame | None:
@@ -54,13 +58,14 @@ def daily_batch(batch: DataFrame, state: str, daily: str, cutoff_days: int = CUT
             if late is not None
             else None
         )
-        out = active if late_counts is None else active.join(late_counts, "day", "left")
-        out = out.select(
-            "active_users",
-            F.coalesce(F.col("late_dropped") if late_counts is not None else F.lit(0), F.lit(0)).cast("bigint").alias("late_dropped"),
+        fresh = active if late_counts is None else active.join(late_counts, "day", "left")
+        fresh = fresh.select(
             "day",
+            F.col("active_users").cast("bigint").alias("active_users"),
+            F.coalesce(F.col("late_dropped") if late_counts is not None else F.lit(0), F.lit(0)).cast("bigint").alias("late_dropped"),
         )
-        out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(daily)
+        kept = read_daily(spark, daily).where(~F.col("day").isin(days))
+        commits.write_run(kept.unionByName(fresh).coalesce(1), daily, "table", "daily")
     finally:
         rows.unpersist()
 
@@ -88,7 +93,6 @@ def daily_actives_stream(
 
 
 def read_daily(spark: SparkSession, daily: str) -> DataFrame:
-    found = _read(spark, daily)
-    if found is None:
-        return spark.createDataFrame([], "day date, active_users bigint, late_dropped bigint")
-    return found.select("day", F.col("active_users").cast("bigint"), F.col("late_dropped").cast("bigint")).orderBy("day")
+    """The current version of the per-day table: (day, active_users, late_dropped)."""
+    rows = commits.read_current(spark, daily, "table", "daily", DAILY_SCHEMA)
+    return rows.orderBy("day")

@@ -38,11 +38,12 @@ def _row(table: str, rule: str, count_col) -> list:
 def _orphans(keyed: DataFrame, col: str, parent: DataFrame, parent_key: str, skip_null: bool) -> DataFrame:
     """Rows whose ``col`` has no parent, from a frame of (col, n) row counts."""
     counts = keyed.groupBy(col).agg(F.sum("n").alias("n"))
-    if skip_null:
-        counts = counts.where(F.col(col).isNotNull())
     parents = parent.select(F.col(parent_key).alias(col))
     missing = counts.join(parents, col, "left_anti")
-    return missing.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("v"))
+    # NULL references are left out after the anti join, not before: a filter here
+    # would be pushed below the shared (company_id, user_id) reduction and split it.
+    n = F.when(F.col(col).isNotNull(), F.col("n")) if skip_null else F.col("n")
+    return missing.agg(F.coalesce(F.sum(n), F.lit(0)).alias("v"))
 
 
 def constraint_violations(tables: Tables) -> DataFrame:

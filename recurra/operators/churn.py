@@ -191,7 +191,11 @@ def churn_risk_level_of(p):
 
 
 def churn_risk_level(probabilities: DataFrame, col: str = "p") -> DataFrame:
-    """Band the unrounded probability; store it rounded to 4 places (halves away from zero)."""
+    """Band the unrounded probability; store it rounded to 4 places (halves away from zero).
+
+    Rounding applies to the decimal the probability prints as, so 0.53875 stores
+    as 0.5388 although its binary value lies a hair below the half.
+    """
     p = F.col(col)
     return probabilities.select(
         "company_id",

@@ -1,5 +1,8 @@
 """Reference SQL (DuckDB dialect) for account health, features and lifecycle at the default ``as_of``.
 
+Stored scores are rounded from the decimal a double prints as (0.125 to 0.13),
+which is what a decimal column does with a value handed over as text.
+
 One CTE chain computes every per-account input the naive way (``EXISTS`` for the
 roster check, ``COUNT(DISTINCT)`` per user, a plain ``MAX`` for recency); each
 query selects its columns from it. Windows: 30 days from 2026-06-01 00:00 UTC,
@@ -133,9 +136,9 @@ FROM ranked GROUP BY company_id"""
 
 HEALTH_SCORE_SNAPSHOTS_SQL = f"""WITH {SCORED_ACCOUNTS_CTE}
 SELECT CAST(company_id AS VARCHAR) || ':2026-06-30' AS id, company_id, DATE '2026-06-30' AS score_date,
-       CAST(round(usage_score, 2) AS DECIMAL(5,2)) AS usage_score, CAST(round(adoption_score, 2) AS DECIMAL(5,2)) AS adoption_score,
-       CAST(round(support_score, 2) AS DECIMAL(5,2)) AS support_score, CAST(round(revenue_score, 2) AS DECIMAL(5,2)) AS revenue_score,
-       CAST(round(overall_score, 2) AS DECIMAL(5,2)) AS overall_score, risk_level, recommended_action
+       CAST(round(CAST(CAST(usage_score AS VARCHAR) AS DECIMAL(38, 15)), 2) AS DECIMAL(5,2)) AS usage_score, CAST(round(CAST(CAST(adoption_score AS VARCHAR) AS DECIMAL(38, 15)), 2) AS DECIMAL(5,2)) AS adoption_score,
+       CAST(round(CAST(CAST(support_score AS VARCHAR) AS DECIMAL(38, 15)), 2) AS DECIMAL(5,2)) AS support_score, CAST(round(CAST(CAST(revenue_score AS VARCHAR) AS DECIMAL(38, 15)), 2) AS DECIMAL(5,2)) AS revenue_score,
+       CAST(round(CAST(CAST(overall_score AS VARCHAR) AS DECIMAL(38, 15)), 2) AS DECIMAL(5,2)) AS overall_score, risk_level, recommended_action
 FROM accounts WHERE {CARD_FILTER}"""
 
 #: Query name -> reference SQL.

@@ -61,10 +61,10 @@ def test_churn_drivers_and_actions_golden(spark):
 
 
 def test_churn_risk_level_bands_before_rounding(spark):
-    rows = spark.createDataFrame([(1, 0.5), (2, 0.49), (3, 0.2), (4, 0.19), (5, 0.49996)], "company_id bigint, p double")
+    rows = spark.createDataFrame([(1, 0.5), (2, 0.49), (3, 0.2), (4, 0.19), (5, 0.49996), (6, 0.53875)], "company_id bigint, p double")
     out = {r["company_id"]: r for r in churn.churn_risk_level(rows).collect()}
-    assert [out[i]["churn_risk_level"] for i in range(1, 6)] == ["high", "medium", "medium", "low", "medium"]
-    assert str(out[5]["stored_probability"]) == "0.5000"
+    assert [out[i]["churn_risk_level"] for i in range(1, 7)] == ["high", "medium", "medium", "low", "medium", "high"]
+    assert str(out[5]["stored_probability"]) == "0.5000" and str(out[6]["stored_probability"]) == "0.5388"
 
 
 def test_holdout_metrics_counts_ties_as_half(spark):

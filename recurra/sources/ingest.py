@@ -41,6 +41,26 @@ def deduplicate(name: str, df: DataFrame) -> DataFrame:
     return kept.select("r.*", "_copies")
 
 
+# The usage log is range-partitioned on event time, written in one folder per UTC
+# day and sorted by account inside each file: time-window filters then skip whole
+# files through their timestamp statistics, and account filters skip row groups.
+# Readers that conform to the declared schema ignore the ``event_day`` folder column.
+
+
+def _spread(name: str, rows: DataFrame) -> DataFrame:
+    if name != "product_events":
+        return rows
+    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    return rows.repartitionByRange(parts, "timestamp")
+
+
+def _writer(name: str, rows: DataFrame):
+    if name != "product_events":
+        return rows.write
+    laid = rows.withColumn("event_day", F.to_date("timestamp")).sortWithinPartitions("event_day", "company_id", "user_id")
+    return laid.write.partitionBy("event_day")
+
+
 def ingest_source_tables(spark: SparkSession, source: str, target: str, as_of=None) -> DataFrame:
     """Read the seven tables with declared schemas, drop repeated keys and late rows, write typed tables.
 
@@ -54,15 +74,16 @@ def ingest_source_tables(spark: SparkSession, source: str, target: str, as_of=No
     stats = []
     for name in SOURCE_SCHEMAS:
         raw = read_table(spark, source, name)
-        kept = deduplicate(name, raw).withColumn("_late", _late_rule(name, as_of))
+        kept = _spread(name, deduplicate(name, raw).withColumn("_late", _late_rule(name, as_of)))
         seen = Observation(f"ingest_{name}")
+        # Observed above the range exchange, so its sampling pass is not counted.
         observed = kept.observe(
             seen,
             F.coalesce(F.sum("_copies"), F.lit(0)).cast("bigint").alias("read"),
             F.count(F.lit(1)).alias("kept"),
             F.count_if("_late").alias("late"),
         )
-        observed.where(~F.col("_late")).drop("_late", "_copies").write.parquet(table_path(target, name))
+        _writer(name, observed.where(~F.col("_late")).drop("_late", "_copies")).parquet(table_path(target, name))
         m = seen.get
         read, kept_n, late = int(m["read"]), int(m["kept"]), int(m["late"])
         stats.append((name, read, read - kept_n, late, kept_n - late))

@@ -115,3 +115,14 @@ def test_snapshots_replace_only_their_date(rows, scratch):
     assert [r["company_id"] for r in third.collect()] == [3]
     kept = snapshots.health_score_snapshots(t, history, ts("2026-06-29 12:00"))
     assert [r["id"] for r in kept.collect()] == ["1:2026-06-29"]
+
+
+def test_usage_metrics_read_the_ingested_layout_alike(spark, scratch):
+    from recurra.operators import engagement
+
+    ingest.ingest_source_tables(spark, odd_dir(), scratch)
+    ingested = Tables(spark, scratch).product_events
+    raw = load_tables(spark, odd_dir()).product_events
+    assert sorted(engagement.engagement_trend(ingested).collect()) == sorted(engagement.engagement_trend(raw).collect())
+    days = [p for p in os.listdir(os.path.join(scratch, "product_events.parquet")) if p.startswith("event_day=")]
+    assert len(days) > 30

@@ -186,7 +186,7 @@ def persona_labels(centroids: DataFrame) -> DataFrame:
     """
     total = F.col("usage") + F.col("adoption") + F.col("support") + F.col("revenue") + F.col("seat")
     gap = F.col("revenue") - (F.col("usage") + F.col("adoption") + F.col("seat")) / 3.0
-    # Four rows by contract (checked below), so the window is tiny.
+    # Exactly four centroids are required (checked below), so the window is tiny.
     ranked = centroids.select(
         "cluster_id", total.alias("total"), gap.alias("gap"), "revenue"
     ).withColumn("rank", F.row_number().over(Window.orderBy(F.desc("total"), F.asc("cluster_id"))).cast("int"))

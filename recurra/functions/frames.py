@@ -75,7 +75,8 @@ def add_positions(df: DataFrame, order_col: str, name: str = "position") -> Data
             yield batch
 
     local = ranged.mapInPandas(number, schema)
-    counts = local.groupBy("_part").agg(F.max("_local").alias("_n"))
+    # Partition sizes come from the same range-partitioned rows, without a second numbering pass.
+    counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_part",
         (F.sum("_n").over(_ordered_window("_part")) - F.col("_n")).alias("_offset"),

@@ -269,10 +269,13 @@ def segment_drivers(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     return segments.segment_drivers(feats, segments.population_averages(feats))
 
 
-def segment_accounts(spark: SparkSession, root: str, as_of=None, store: str | None = None, model_version: str = "segment-v1") -> DataFrame:
+def segment_accounts(
+    spark: SparkSession, root: str, as_of=None, store: str | None = None, model_version: str = "segment-v1",
+    refresh: bool = False,
+) -> DataFrame:
     work = fresh_run_dir(spark, "segment")
     return segmentation.segment_accounts(
-        _tables(spark, root), store or f"{work}/predictions", work, as_of, model_version
+        _tables(spark, root), store or f"{work}/predictions", work, as_of, model_version, refresh=refresh
     )
 
 
@@ -303,10 +306,13 @@ def feature_importances(spark: SparkSession, root: str, as_of=None) -> DataFrame
     return churn.importance_frame(spark, churn.feature_importances(churn.fit_churn_model(training)))
 
 
-def predict_churn(spark: SparkSession, root: str, as_of=None, store: str | None = None, model_version: str = "churn-v1") -> DataFrame:
+def predict_churn(
+    spark: SparkSession, root: str, as_of=None, store: str | None = None, model_version: str = "churn-v1",
+    refresh: bool = False,
+) -> DataFrame:
     work = fresh_run_dir(spark, "churn")
     return churn_prediction.predict_churn(
-        _tables(spark, root), store or f"{work}/predictions", work, as_of, model_version
+        _tables(spark, root), store or f"{work}/predictions", work, as_of, model_version, refresh=refresh
     )
 
 

@@ -146,6 +146,9 @@ def paginate(companies: DataFrame, page: int = 1, page_size: int = DEFAULT_PAGE_
 # that length; longer ones go through the rarest of their trigrams.
 SHORT_QUERY = 3
 
+# Most wildcard patterns without a three-character literal run broadcast at once.
+LOOSE_BROADCAST_LIMIT = 50_000
+
 
 def _substrings(text_col, length: int):
     """All substrings of ``length`` characters of a string column (empty when shorter)."""
@@ -181,8 +184,8 @@ def _pattern_matches(names: DataFrame, misses: DataFrame) -> DataFrame:
     id) built from the names; longer, it checks only the candidates sharing its
     rarest trigram, with a plain ``contains``. A query with wildcards is anchored
     on its longest literal run: with three characters or more, its candidates are
-    checked with ``LIKE``; only patterns without such a run are matched by a
-    broadcast of those patterns against all names.
+    checked with ``LIKE``; only patterns without such a run are matched against
+    all names, broadcast in buckets of bounded size.
     """
     special = r"[%_\\\\]"
     wild = F.col("lq").rlike(special)
@@ -208,7 +211,13 @@ def _pattern_matches(names: DataFrame, misses: DataFrame) -> DataFrame:
     anchored = _trigram_candidates(names, wildcard.where(F.length("anchor") >= 3))
     found.append(anchored.where(like).select("query", "id"))
     loose = wildcard.where(F.length("anchor") < 3).select("query", "lq")
-    found.append(names.join(F.broadcast(loose), on=like).select("query", "id"))
+    # These patterns have no anchor to join on, so each is matched against every
+    # name. They are broadcast in hash buckets of about LOOSE_BROADCAST_LIMIT
+    # patterns, so no broadcast grows with the number of such patterns.
+    buckets = max(1, -(-loose.count() // LOOSE_BROADCAST_LIMIT))
+    for b in range(buckets):
+        part = loose if buckets == 1 else loose.where(F.pmod(F.xxhash64("query"), F.lit(buckets)) == b)
+        found.append(names.join(F.broadcast(part), on=like).select("query", "id"))
     out = found[0]
     for part in found[1:]:
         out = out.unionByName(part)

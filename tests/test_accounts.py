@@ -65,3 +65,12 @@ def test_resolve_companies_exact_then_pattern(rows, spark):
                    "x_r": (11, "pattern", True), "nothing": (None, "none", False),
                    "big%labs": (7, "pattern", True), "q%co": (11, "pattern", True), "": (3, "pattern", True),
                    "me l": (7, "pattern", True), "cm": (3, "pattern", True)}
+
+
+def test_resolve_companies_buckets_loose_patterns(rows, spark, monkeypatch):
+    t = rows.tables(companies=[dict(id=i, name=f"Name{i}x") for i in range(1, 30)])
+    queries = spark.createDataFrame([(f"{i}_",) for i in range(1, 30)] + [("n%",)], "query string")
+    whole = {r["query"]: r["company_id"] for r in accounts.resolve_companies(t.companies, queries).collect()}
+    monkeypatch.setattr(accounts, "LOOSE_BROADCAST_LIMIT", 4)
+    split = {r["query"]: r["company_id"] for r in accounts.resolve_companies(t.companies, queries).collect()}
+    assert split == whole and whole["n%"] == 1 and whole["2_"] == 2

@@ -193,7 +193,8 @@ def cohort_matrix(users: DataFrame, product_events: DataFrame, as_of=None, cohor
 def product_overview(product_events: DataFrame, as_of=None) -> DataFrame:
     """One row: dau, wau, mau of the last day, stickiness and feature adoption."""
     as_of = AsOf.of(as_of)
-    last = engagement_trend(product_events, as_of).where(F.col("day") == F.lit(as_of.day))
+    # The last point only needs the trailing 30 days, not the whole 30-day report.
+    last = engagement_trend(product_events, as_of, days=1)
     adoption = feature_adoption_rate(product_events, as_of).select(F.col("adoption_pct").alias("feature_adoption_pct"))
     row = with_one_row(last, adoption)
     return row.select(

@@ -342,8 +342,10 @@ def _delta_pct(last, prior):
 
 def kpi_deltas(companies: DataFrame, subscriptions: DataFrame, subscription_events: DataFrame, as_of=None) -> DataFrame:
     """Month-over-month percent change of MRR, ARR and customers; NULL on a missing or zero prior."""
-    mrr = _last_two(mrr_trend(subscription_events, as_of), "month", "mrr", "mrr")
-    customers = _last_two(customer_growth(companies, subscriptions, as_of), "month", "active_customers", "cust")
+    # Running sums fold all earlier history into the first month, so a two-month
+    # series has exactly the last two points of the twelve-month one.
+    mrr = _last_two(mrr_trend(subscription_events, as_of, months=2), "month", "mrr", "mrr")
+    customers = _last_two(customer_growth(companies, subscriptions, as_of, months=2), "month", "active_customers", "cust")
     row = with_one_row(mrr, customers)
     delta = _delta_pct(F.col("mrr_last"), F.col("mrr_prior"))
     return row.select(
@@ -362,8 +364,8 @@ def executive_overview(
 ) -> DataFrame:
     """One row of headline revenue KPIs, each equal to its own operator's result."""
     as_of = AsOf.of(as_of)
-    mrr = _last_two(mrr_trend(subscription_events, as_of), "month", "mrr", "mrr")
-    customers = customer_growth(companies, subscriptions, as_of).where(F.col("month") == F.lit(as_of.month_start))
+    mrr = _last_two(mrr_trend(subscription_events, as_of, months=2), "month", "mrr", "mrr")
+    customers = customer_growth(companies, subscriptions, as_of, months=1)
     cac = acquisition_cost(subscription_events, marketing_spend, as_of).select(F.col("cac"))
     clv = lifetime_value(companies, subscriptions, as_of).select("clv", "churn_rate")
     nrr = net_revenue_retention(companies, subscription_events, as_of).select("nrr")

@@ -33,7 +33,9 @@ def _append_new(pairs: DataFrame, path: str, key: str, days: list) -> None:
     stored = _read(pairs.sparkSession, path)
     if stored is not None and days:
         pairs = pairs.join(stored.where(F.col("day").isin(days)).select("day", key), ["day", key], "left_anti")
-    pairs.write.mode("append").partitionBy("day").parquet(path)
+    parts = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    # Range on (day, key): each task writes a few day folders, not every day.
+    pairs.repartitionByRange(parts, "day", key).write.mode("append").partitionBy("day").parquet(path)
 
 
 def daily_batch(batch: DataFrame, state: str, daily: str, cutoff_days: int = CUTOFF_DAYS) -> None:

@@ -75,7 +75,11 @@ def ingest_batch(batch: DataFrame, batch_id: int, users: DataFrame, companies: D
             if days:
                 seen = stored.where(F.col("event_day").isin(days))
                 rows = rows.join(seen, ["event_day", "event_id"], "left_anti")
-        rows.write.mode("append").partitionBy("event_day").parquet(clean)
+        parts = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+        # Contiguous time ranges per task: about one file per day and task range,
+        # instead of one per day in every task, and no recent day in a single task.
+        laid = rows.repartitionByRange(parts, "timestamp").sortWithinPartitions("event_day", "company_id")
+        laid.write.mode("append").partitionBy("event_day").parquet(clean)
     finally:
         checked.unpersist()
 

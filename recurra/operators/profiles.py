@@ -135,8 +135,3 @@ def account_briefs(profiles: DataFrame) -> DataFrame:
         has_churn, F.concat(F.lit("Churn risk "), pct, F.lit("% ("), F.coalesce("churn_risk_level", F.lit("unknown")), F.lit(")"))
     ).otherwise(F.lit(NOT_AVAILABLE))
     return profiles.select("company_id", brief.alias("brief"), summary.alias("churn_summary"))
-
-
-def attach_total(rows: DataFrame, matching: DataFrame) -> DataFrame:
-    """Attach the count of ``matching`` (a filtered frame) to a page of rows."""
-    return with_one_row(rows, matching.agg(F.count(F.lit(1)).alias("total")))

@@ -55,3 +55,28 @@ def test_customer_growth_equals_brute_force(rows, sample):
             if c["signup_date"] <= last and (s["status"] != "canceled" or (s["end_date"] is not None and s["end_date"] > last))
         )
         assert n == want, m
+
+
+ledger = st.lists(
+    st.tuples(st.integers(1, 5), st.integers(0, 17), st.sampled_from(["new_subscription", "upgrade", "downgrade", "cancellation", "renewal"]),
+              st.integers(-300, 300)),
+    min_size=0, max_size=15,
+)
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(ledger, st.lists(st.integers(0, 17), min_size=5, max_size=5))
+def test_monthly_nrr_series_equals_single_months(rows, sample, signups):
+    def month(i):
+        return dt.date(2025 + (i // 12), i % 12 + 1, 1)
+
+    t = rows.tables(
+        companies=[dict(id=i + 1, signup_date=month(s) + dt.timedelta(days=3)) for i, s in enumerate(signups)],
+        subscription_events=[dict(company_id=c, event_date=month(m) + dt.timedelta(days=5), event_type=k, mrr_change=v)
+                             for c, m, k, v in sample],
+    )
+    series = {r["month"]: r for r in revenue.monthly_nrr_series(t.companies, t.subscription_events, ts("2026-06-15"), 4).collect()}
+    assert len(series) == 4
+    for m, r in series.items():
+        single = revenue.net_revenue_retention(t.companies, t.subscription_events, dt.datetime(m.year, m.month, 15, tzinfo=dt.timezone.utc)).first()
+        assert (r["start_mrr"], r["net_change"], r["nrr"]) == (single["start_mrr"], single["net_change"], single["nrr"]), m

@@ -413,3 +413,63 @@ def segment_summary(spark: SparkSession, root: str, as_of=None, store: str | Non
         _stored(spark, root, "segment", as_of, store), "segment", {c: "double" for c in SCORE_FEATURES}
     )
     return segments.segment_summary(rows)
+
+
+# Steps over fitted values, run on this dataset's own fits
+
+
+def _fitted_points(spark: SparkSession, root: str, as_of=None, restarts: int = 10):
+    points = _active_points(spark, root, as_of).select("company_id", *SCORE_FEATURES)
+    fit = segments.fit_kmeans(points, 4, 42, restarts)
+    return points, fit, segments.centroid_frame(spark, fit.centroids)
+
+
+def persona_labels(spark: SparkSession, root: str, as_of=None, restarts: int = 10) -> DataFrame:
+    """Persona names of the four centroids fitted on the active accounts."""
+    _, _, centroids = _fitted_points(spark, root, as_of, restarts)
+    return segments.persona_labels(centroids)
+
+
+def cluster_confidence(spark: SparkSession, root: str, as_of=None, restarts: int = 10) -> DataFrame:
+    """Distances and confidence of each active account under the fitted k-means model."""
+    points, fit, centroids = _fitted_points(spark, root, as_of, restarts)
+    return segments.cluster_confidence(segments.assign_clusters(points, fit), centroids)
+
+
+def _churn_run(spark: SparkSession, root: str, as_of=None):
+    work = fresh_run_dir(spark, "churn-steps")
+    feats = segmentation.stage_features(_tables(spark, root), as_of, work)
+    return feats, churn_prediction.train_churn(feats)
+
+
+def holdout_metrics(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Held-out accuracy, precision, recall and AUC of the evaluation model."""
+    _, run = _churn_run(spark, root, as_of)
+    return run.metrics
+
+
+def churn_risk_level(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Risk band and stored value of every account's fitted churn probability."""
+    _, run = _churn_run(spark, root, as_of)
+    return churn.churn_risk_level(run.scored.select("company_id", run.scored["churn_probability"].alias("p")))
+
+
+def churn_drivers(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Top two churn drivers per active account, weighted by the final model's importances."""
+    feats, run = _churn_run(spark, root, as_of)
+    importances = churn.importance_frame(spark, churn.feature_importances(run.final))
+    return churn.churn_drivers(feats, segments.population_averages(feats), importances)
+
+
+def churn_action(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Retention action per active account from its fitted band and primary driver."""
+    feats, run = _churn_run(spark, root, as_of)
+    importances = churn.importance_frame(spark, churn.feature_importances(run.final))
+    drivers = churn.churn_drivers(feats, segments.population_averages(feats), importances)
+    banded = churn.churn_risk_level(run.scored.select("company_id", run.scored["churn_probability"].alias("p")))
+    return churn.churn_action(drivers.join(banded.select("company_id", "churn_risk_level"), "company_id"))
+
+
+def resolve_companies(spark: SparkSession, root: str, queries: DataFrame, query_col: str = "query") -> DataFrame:
+    """Resolve a frame of typed names against this dataset's accounts."""
+    return accounts.resolve_companies(_tables(spark, root).companies, queries, query_col)

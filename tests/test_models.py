@@ -98,13 +98,13 @@ def _pairs(spark):
 
 def test_kmeans_finds_the_four_pairs_and_is_repeatable(spark):
     pts = _pairs(spark)
-    first = segments.kmeans_segments(pts, restarts=3)
+    first = segments.kmeans_segments(pts)
     out = {r["company_id"]: r["cluster_id"] for r in first.collect()}
     assert len(set(out.values())) == 4
     assert all(out[2 * i + 1] == out[2 * i + 2] for i in range(4))
-    again = {r["company_id"]: r["cluster_id"] for r in segments.kmeans_segments(pts, restarts=3).collect()}
+    again = {r["company_id"]: r["cluster_id"] for r in segments.kmeans_segments(pts).collect()}
     assert again == out
-    sweep = {r["k"]: r["silhouette"] for r in segments.silhouette_sweep(pts, restarts=2).collect()}
+    sweep = {r["k"]: r["silhouette"] for r in segments.silhouette_sweep(pts).collect()}
     assert set(sweep) == {3, 4, 5, 6} and sweep[4] > 0.9
 
 

@@ -42,7 +42,9 @@ class AsOf:
         if isinstance(value, AsOf):
             return value
         if isinstance(value, str):
-            text = value.strip().replace("T", " ").removesuffix("Z").removesuffix(" UTC")
+            text = value.strip().removesuffix(" UTC").removesuffix("Z")
+            if len(text) > 10 and text[10] == "T":
+                text = text[:10] + " " + text[11:]
             value = dt.datetime.fromisoformat(text) if " " in text or ":" in text else dt.date.fromisoformat(text)
         if isinstance(value, dt.datetime):
             ts = value.replace(tzinfo=UTC) if value.tzinfo is None else value.astimezone(UTC)

@@ -27,3 +27,12 @@ def test_calendar_bounds():
     assert a.first_month(12) == dt.date(2023, 3, 1)
     assert a.trailing_window_start(30) == dt.datetime(2024, 1, 31, tzinfo=UTC)
     assert add_months(dt.date(2025, 12, 1), 1) == dt.date(2026, 1, 1) and last_day(dt.date(2025, 2, 10)) == dt.date(2025, 2, 28)
+
+
+def test_page_bounds_clamp():
+    from recurra.operators.accounts import page_bounds
+
+    assert page_bounds(None, None) == (1, 25)
+    assert page_bounds(0, 0) == (1, 1)
+    assert page_bounds(-3, 500) == (1, 100)
+    assert page_bounds(4, 10) == (4, 10)

@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from recurra.llm import near_duplicates as near
-from recurra.llm import packing
+from recurra.llm import decontamination, packing, quality, secrets
+from recurra.llm import personal_data as pii
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -22,3 +23,23 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of near-duplicate documents on four-word shingles at 80% similarity."""
     return near.near_duplicates(_table(spark, folder, "documents"), shingle_words=4)
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality measures and verdict per document; see :mod:`recurra.llm.quality`."""
+    return quality.quality_report(_table(spark, folder, "documents"))
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Credentials found per document; see :mod:`recurra.llm.secrets`."""
+    return secrets.secret_report(_table(spark, folder, "documents"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data found per document; see :mod:`recurra.llm.personal_data`."""
+    return pii.personal_data_report(_table(spark, folder, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that contain benchmark passages; see :mod:`recurra.llm.decontamination`."""
+    return decontamination.benchmark_overlaps(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))

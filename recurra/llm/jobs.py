@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from recurra.llm import near_duplicates as near
-from recurra.llm import decontamination, packing, quality, secrets
+from recurra.llm import decontamination, html_text, licenses, packing, quality, secrets
 from recurra.llm import personal_data as pii
 
 
@@ -43,3 +43,13 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that contain benchmark passages; see :mod:`recurra.llm.decontamination`."""
     return decontamination.benchmark_overlaps(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page; see :mod:`recurra.llm.html_text`."""
+    return html_text.extract_pages(_table(spark, folder, "pages"))
+
+
+def licensed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that are or contain a known licence text; see :mod:`recurra.llm.licenses`."""
+    return licenses.licensed_texts(_table(spark, folder, "documents"))

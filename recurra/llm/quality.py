@@ -131,5 +131,10 @@ def quality_report(documents: DataFrame) -> DataFrame:
 
 
 def keep_good(documents: DataFrame) -> DataFrame:
-    """The documents that no rule rejects, with their own columns."""
-    return judge(documents).filter("rejected_by is null").select("row.*")
+    """The documents that no rule rejects, with their own columns.
+
+    Verdicts are written first: a filter on them in the same plan would be moved below the
+    measures and compute each of them many times.
+    """
+    judged = stored(judge(documents).select("row", "rejected_by"), "quality-verdicts")
+    return judged.filter("rejected_by is null").select("row.*")

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from recurra.llm import near_duplicates as near
-from recurra.llm import decontamination, html_text, licenses, packing, quality, secrets
+from recurra.llm import decontamination, html_text, licenses, packing, quality, repeated_text, secrets
 from recurra.llm import personal_data as pii
 
 
@@ -53,3 +53,8 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def licensed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that are or contain a known licence text; see :mod:`recurra.llm.licenses`."""
     return licenses.licensed_texts(_table(spark, folder, "documents"))
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without repeated passages; see :mod:`recurra.llm.repeated_text`."""
+    return repeated_text.without_repeats(_table(spark, folder, "documents")).drop("text")

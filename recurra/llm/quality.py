@@ -21,7 +21,7 @@ VISIBLE = "[^ \\t-\\r]"
 SYMBOLS = "[#*$%&|<>]"
 WINDOW_WORDS = 8
 #: Rows on which rule costs are measured; they settle the order of the rules, not the verdict.
-SAMPLE_ROWS = 2000
+SAMPLE_ROWS = 400
 
 
 def _with_repeated_words(frame: DataFrame) -> DataFrame:
@@ -109,13 +109,20 @@ def order_rules(sample: DataFrame, rules: dict[str, Column]) -> list[str]:
     return sorted(rules, key=lambda name: -merit[name])
 
 
+def first_texts(documents: DataFrame) -> DataFrame:
+    """A few texts as a table of their own; fetching them reads only as many files as it takes."""
+    texts = [row.text for row in documents.select("text").limit(SAMPLE_ROWS).collect()]
+    values = F.array(*(F.lit(text) for text in texts)).cast("array<string>")
+    return documents.sparkSession.range(1).select(F.explode(values).alias("text"))
+
+
 def judge(documents: DataFrame, rules: dict[str, Column] | None = None) -> DataFrame:
     """:func:`measured` rows with rejected_by: the first rule of the cascade that rejects, or null.
 
     A rule that gives null does not reject. An empty table gives no rows.
     """
     rules = default_rules() if rules is None else rules
-    sample = stored(measured(documents.limit(SAMPLE_ROWS)), "quality-sample")
+    sample = stored(measured(first_texts(documents)), "quality-sample")
     verdict = None
     for name in order_rules(sample, rules):
         verdict = F.when(rules[name], name) if verdict is None else verdict.when(rules[name], name)

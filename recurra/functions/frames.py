@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 def ratio(numerator: Column, denominator: Column, scale: float = 1.0, zero: float | None = 0.0) -> Column:
@@ -53,40 +51,20 @@ def dedupe_on(df: DataFrame, key: str | Sequence[str]) -> DataFrame:
 def add_positions(df: DataFrame, order_col: str, name: str = "position") -> DataFrame:
     """Append a 1-based dense position in ``order_col`` order (values must be unique).
 
-    Distributed: rows are range-partitioned on the key and sorted inside each
-    partition; each partition numbers its rows locally and adds the count of all
-    rows in earlier partitions (a table with one row per partition). No single
-    task ever holds more than its own range.
+    The ranges are bounded once, by a few quantiles of the key, and every row finds its range
+    with a plain comparison. Each range is numbered on its own and starts after the rows of
+    all earlier ranges, so no task holds more than a range and all steps agree on the ranges.
     """
     spark = df.sparkSession
-    # An explicit partition count keeps the ranges fixed under adaptive coalescing.
     parts = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    ranged = df.repartitionByRange(parts, order_col).sortWithinPartitions(order_col).withColumn(
-        "_part", F.spark_partition_id()
-    )
-    schema = T.StructType(ranged.schema.fields + [T.StructField("_local", T.LongType(), False)])
-
-    def number(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen = 0
-        for batch in batches:
-            n = len(batch)
-            batch = batch.assign(_local=range(seen + 1, seen + n + 1))
-            seen += n
-            yield batch
-
-    local = ranged.mapInPandas(number, schema)
-    # Partition sizes come from the same range-partitioned rows, without a second numbering pass.
-    counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        "_part",
-        (F.sum("_n").over(_ordered_window("_part")) - F.col("_n")).alias("_offset"),
-    )
-    out = local.join(F.broadcast(offsets), "_part").withColumn(name, F.col("_offset") + F.col("_local"))
-    return out.drop("_part", "_local", "_offset")
-
-
-def _ordered_window(col: str):
-    from pyspark.sql import Window
-
-    # One row per partition: a tiny frame, so one task is enough.
-    return Window.orderBy(col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    shares = [i / parts for i in range(1, parts)] or [0.5]
+    bounds = df.agg(F.percentile_approx(order_col, shares, 100 * parts).alias("b")).first()["b"] or []
+    ranges = F.array(*(F.lit(bound) for bound in sorted(set(bounds))))
+    keyed = df.withColumn("_range", F.size(F.filter(ranges, lambda bound: bound < F.col(order_col))) if bounds else F.lit(0))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per range: a tiny frame, so one task is enough.
+    sizes = keyed.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = sizes.select("_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    inside = F.row_number().over(Window.partitionBy("_range").orderBy(order_col))
+    out = keyed.withColumn("_local", inside).join(F.broadcast(offsets), "_range")
+    return out.withColumn(name, F.col("_offset") + F.col("_local")).drop("_range", "_local", "_offset")

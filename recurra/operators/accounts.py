@@ -187,7 +187,7 @@ def _pattern_matches(names: DataFrame, misses: DataFrame) -> DataFrame:
     checked with ``LIKE``; only patterns without such a run are matched against
     all names, broadcast in buckets of bounded size.
     """
-    special = r"[%_\\\\]"
+    special = "[%_]"
     wild = F.col("lq").rlike(special)
     runs = F.split(F.col("lq"), special)
     anchor = F.aggregate(
@@ -207,7 +207,8 @@ def _pattern_matches(names: DataFrame, misses: DataFrame) -> DataFrame:
         found.append(plain.where(length == n).join(index, "lq").select("query", "id"))
     long_plain = _trigram_candidates(names, plain.where(length > SHORT_QUERY))
     found.append(long_plain.where(F.col("lname").contains(F.col("lq"))).select("query", "id"))
-    like = F.expr("lname LIKE concat('%', lq, '%')")
+    # A backslash is text, not an escape.
+    like = F.like("lname", F.concat(F.lit("%"), F.replace("lq", F.lit("\\"), F.lit("\\\\")), F.lit("%")))
     anchored = _trigram_candidates(names, wildcard.where(F.length("anchor") >= 3))
     found.append(anchored.where(like).select("query", "id"))
     loose = wildcard.where(F.length("anchor") < 3).select("query", "lq")

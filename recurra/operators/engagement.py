@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from recurra.functions.dates import AsOf, add_months, day_spine, midnight, month_index
 from recurra.functions.frames import ratio, with_one_row
-from recurra.functions.rules import FUNNEL_STAGES
+from recurra.functions.rules import DEVICE_TYPES, FUNNEL_STAGES
 
 WIDTHS = {"dau": 1, "wau": 7, "mau": 30}
 
@@ -248,3 +248,22 @@ def approx_feature_reach(product_events: DataFrame, lg_k: int = HLL_LG_K) -> Dat
     return rows.groupBy("feature_name").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_k)).cast("bigint").alias("users")
     ).orderBy("feature_name")
+
+
+def engagement_by_device(product_events: DataFrame, as_of=None, days: int = 30) -> DataFrame:
+    """Distinct active users per UTC day and device type: (day, device_type, active_users), zeros included.
+
+    Device types outside the value list count as 'unknown'.
+    """
+    as_of = AsOf.of(as_of)
+    first = as_of.days_before(days - 1)
+    device = F.when(F.col("device_type").isin(DEVICE_TYPES), F.col("device_type")).otherwise("unknown")
+    counts = (
+        _day_range(product_events, first, as_of.day)
+        .groupBy(F.to_date("timestamp").alias("day"), device.alias("device_type"))
+        .agg(F.count_distinct("user_id").alias("active_users"))
+    )
+    spine = day_spine(product_events.sparkSession, first, days).select(
+        "day", F.explode(F.array(*(F.lit(d) for d in [*DEVICE_TYPES, "unknown"]))).alias("device_type")
+    )
+    return spine.join(F.broadcast(counts), ["day", "device_type"], "left").fillna(0, ["active_users"])

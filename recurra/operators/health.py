@@ -12,7 +12,7 @@ table, so no join multiplies rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from recurra.functions.dates import AsOf, date_micros, rounded_days_since
@@ -92,9 +92,12 @@ def health_action_of(usage, adoption, support, revenue, risk):
     )
 
 
-def account_facts(tables: Tables, as_of=None) -> DataFrame:
+def account_facts(tables: Tables, as_of=None, history: bool = False) -> DataFrame:
     """One row per company with every health and model input (the shared plan).
 
+    Scores look at a trailing window, so only that part of the usage log is read; ``history``
+    reads all of it, which ``last_ts`` needs to be the latest event ever.
+
     Columns: company_id, name, company_size, signup_date, plan_name, status,
     is_churned, end_date, has_subscription, seats, active_users, event_users,
     adopters, last_ts, penalty.
@@ -102,7 +105,10 @@ def account_facts(tables: Tables, as_of=None) -> DataFrame:
     as_of = AsOf.of(as_of)
     companies = tables.companies
     state = account_state(companies, tables.subscriptions, as_of)
-    usage = company_usage(tables.users, tables.product_events, as_of)
+    events = tables.product_events
+    if not history:
+        events = events.where(F.col("timestamp") >= F.lit(as_of.trailing_window_start(ACTIVE_DAYS)))
+    usage = company_usage(tables.users, events, as_of)
     seats = seat_counts(tables.users)
     tickets = ticket_penalties(tables.support_tickets, as_of)
     base = companies.select(F.col("id").alias("company_id"), "name", "company_size", "signup_date")
@@ -156,11 +162,13 @@ def score_columns(as_of: AsOf) -> dict:
     }
 
 
-def scored_accounts(tables: Tables, as_of=None) -> DataFrame:
-    """Every company with all scores, overall score, band and action."""
+def scored_accounts(tables: Tables, as_of=None, history: bool = False) -> DataFrame:
+    """Every company with all scores, overall score, band and action; recency_days only with ``history``."""
     as_of = AsOf.of(as_of)
-    facts = account_facts(tables, as_of)
+    facts = account_facts(tables, as_of, history)
     scores = score_columns(as_of)
+    if not history:
+        del scores["recency_days"]
     scored = facts.select("*", *[expr.alias(name) for name, expr in scores.items()])
     overall = F.col("usage_score") + F.col("adoption_score") + F.col("support_score") + F.col("revenue_score")
     scored = scored.withColumn("overall_score", overall).withColumn("risk_level", risk_level_of(F.col("overall_score")))
@@ -223,7 +231,7 @@ def health_action(tables: Tables, as_of=None) -> DataFrame:
 
 def account_features(tables: Tables, as_of=None) -> DataFrame:
     """Per company model features in fixed order, with ``is_active``."""
-    scored = scored_accounts(tables, as_of)
+    scored = scored_accounts(tables, as_of, history=True)
     return scored.select(
         "company_id",
         "usage_score",
@@ -245,3 +253,34 @@ def card_accounts(scored: DataFrame, as_of=None) -> DataFrame:
     as_of = AsOf.of(as_of)
     ended = (F.col("status") == "canceled") & (F.col("end_date") <= F.lit(as_of.day))
     return scored.where(~F.col("has_subscription") | ~ended)
+
+
+def ticket_resolution_times(support_tickets: DataFrame, as_of=None, days: int = TICKET_DAYS) -> DataFrame:
+    """Median and 90th percentile hours from creation to resolution per account, over recent tickets.
+
+    Unresolved tickets and those resolved before they were created don't count.
+    """
+    recent = F.col("created_at") >= F.lit(AsOf.of(as_of).trailing_window_start(days))
+    solved = dedupe_on(support_tickets.where(recent & (F.col("resolved_at") >= F.col("created_at"))), "id")
+    hours = (F.unix_micros("resolved_at") - F.unix_micros("created_at")) / 3_600_000_000
+    return (
+        solved.withColumn("hours", hours)
+        .groupBy("company_id")
+        .agg(F.count(F.lit(1)).alias("resolved_tickets"), F.percentile("hours", [0.5, 0.9]).alias("p"))
+        .select("company_id", "resolved_tickets", F.col("p")[0].alias("median_hours"), F.col("p")[1].alias("p90_hours"))
+    )
+
+
+def account_health_history(health_scores: DataFrame) -> DataFrame:
+    """Stored health snapshots per account and date with the change since the account's previous one.
+
+    Where an account was scored twice on a date, the run with the higher id counts.
+    """
+    scores = [*HEALTH_SUBSCORES, "overall_score", "risk_level"]
+    latest = health_scores.groupBy("company_id", "score_date").agg(F.max_by(F.struct(*scores), "id").alias("s"))
+    before = Window.partitionBy("company_id").orderBy("score_date")
+    return latest.select("company_id", "score_date", "s.*").select(
+        "*",
+        F.lag("score_date").over(before).alias("previous_score_date"),
+        (F.col("overall_score") - F.lag("overall_score").over(before)).cast("decimal(6,2)").alias("overall_change"),
+    )

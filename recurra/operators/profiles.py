@@ -115,7 +115,8 @@ def _half_up(value) -> F.Column:
 
 def account_briefs(profiles: DataFrame) -> DataFrame:
     """A short text brief and a one-line churn summary per account profile."""
-    pct = _half_up(F.col("churn_probability") * 100.0)
+    # As a decimal: 0.285 has no exact double, and its product with 100 would fall below 28.5.
+    pct = F.round(F.col("churn_probability").cast("decimal(5,4)") * 100).cast("int").cast("string")
     has_churn = F.col("churn_probability").isNotNull()
     outlook = F.when(
         has_churn,

@@ -383,3 +383,37 @@ def executive_overview(
         (F.col("churn_rate") * 100.0).alias("churn_rate_pct"),
         (F.col("nrr") * 100.0).alias("nrr_pct"),
     )
+
+
+def revenue_by_plan_series(subscription_events: DataFrame, as_of=None, months: int = 12) -> DataFrame:
+    """MRR per plan at each of the last ``months`` month ends: (month, plan, mrr), zeros included.
+
+    An account's whole MRR belongs to the plan of its latest ledger row, or to that row's
+    previous plan where it names no new one. Plans outside the price list are 'other'. Each row
+    moves the account's running MRR from its former plan to its present one, and the moves add up.
+    """
+    as_of = AsOf.of(as_of)
+    first = as_of.first_month(months)
+    history = Window.partitionBy("company_id").orderBy("event_date", "subscription_event_id")
+    named = F.coalesce("new_plan", "previous_plan")
+    rows = (
+        ledger(subscription_events.where(F.col("event_date") <= F.lit(as_of.month_end)))
+        .withColumn("plan", F.when(named.isin(PLANS), named).otherwise("other"))
+        .select(
+            F.greatest(F.trunc("event_date", "month"), F.lit(first)).alias("month"), "plan", "mrr_change",
+            F.sum("mrr_change").over(history.rowsBetween(Window.unboundedPreceding, 0)).alias("mrr"),
+            F.lag("plan").over(history).alias("old_plan"),
+        )
+    )
+    move = lambda plan, amount: F.struct(plan.alias("plan"), amount.cast(MONEY_SUM).alias("change"))
+    moves = rows.select(
+        "month", F.inline(F.array(move(F.col("plan"), F.col("mrr")), move(F.col("old_plan"), F.col("mrr_change") - F.col("mrr"))))
+    )
+    totals = moves.where("plan is not null").groupBy("month", "plan").agg(F.sum("change").alias("change"))
+    spine = month_spine(subscription_events.sparkSession, first, months).select(
+        "month", F.explode(F.array(*(F.lit(plan) for plan in [*PLANS, "other"]))).alias("plan")
+    )
+    until = Window.partitionBy("plan").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    return spine.join(totals, ["month", "plan"], "left").select(
+        "month", "plan", F.coalesce(F.sum("change").over(until), F.lit(0)).cast(MONEY_SUM).alias("mrr")
+    )

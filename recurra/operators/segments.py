@@ -97,67 +97,53 @@ def kmeans_segments(points: DataFrame, k: int = 4, seed: int = 42, restarts: int
     )
 
 
-# Per-cluster reference points for the silhouette: exact when a cluster has at
-# most this many members, a uniform hash sample of that size otherwise.
-SILHOUETTE_REFERENCE = 4096
+#: Width of the cells, in score points, that accounts are grouped into for the silhouette.
+CELL_POINTS = 2.5
 
 
-def silhouette(assigned: DataFrame, k: int, reference: int = SILHOUETTE_REFERENCE, seed: int = 42) -> float:
+def silhouette(assigned: DataFrame, cell_points: float = CELL_POINTS) -> float:
     """Mean Euclidean silhouette of clustered points (a point alone in its cluster scores 0).
 
-    Each point's mean distance to every cluster is taken over that cluster's
-    reference points, broadcast to the tasks (at most ``k * 2 * reference``
-    points of five doubles); the mean is over all points.
+    The accounts of each cluster are summed up in cells of a fixed width per score. The
+    distance between points of two cells is taken as the root of the squared distance of
+    the cell means plus both variances, so every account counts and the work depends on the
+    range of the scores, not on the number of accounts.
     """
-    sizes = {r["cluster_id"]: r["n"] for r in assigned.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("n")).collect()}
-    u = (F.xxhash64(F.lit(seed), F.col("company_id")).bitwiseAND(F.lit((1 << 52) - 1))).cast("double") / float(1 << 52)
-    rates = F.element_at(
-        F.create_map(*[x for c, n in sizes.items() for x in (F.lit(c), F.lit(min(1.0, reference / n)))]), F.col("cluster_id")
-    )
-    bound = 2 * reference * max(1, len(sizes))
-    sample = (
-        assigned.where(u < rates).select("company_id", "cluster_id", *SCORE_FEATURES).limit(bound + 1).toPandas()
-    )
-    if len(sample) > bound:
-        raise RuntimeError("silhouette reference sample exceeded its bound")
-    refs = {
-        c: (g["company_id"].to_numpy(), g[SCORE_FEATURES].to_numpy(dtype=float))
-        for c, g in sample.groupby("cluster_id")
-    }
+    cell = [F.floor(F.col(c) / cell_points).alias(f"cell_{c}") for c in SCORE_FEATURES]
+    spread = sum((F.var_pop(c) for c in SCORE_FEATURES), F.lit(0.0))
+    means = [F.avg(c).alias(c) for c in SCORE_FEATURES]
+    # At most one row per cluster and cell of the score range.
+    cells = assigned.groupBy("cluster_id", *cell).agg(F.count(F.lit(1)).alias("n"), spread.alias("spread"), *means)
+    table = cells.select("cluster_id", "n", "spread", *SCORE_FEATURES).toPandas()
+    if table["cluster_id"].nunique() < 2:
+        return 0.0
     spark = assigned.sparkSession
-    shared = spark.sparkContext.broadcast(refs)
-    chunk = 256
-
-    def mean_distances(x, ids, rid, rx):
-        """Mean distance of each row of ``x`` to the reference points, itself excluded."""
-        total = np.empty(len(x))
-        for lo in range(0, len(x), chunk):
-            part = x[lo : lo + chunk]
-            total[lo : lo + chunk] = np.sqrt(((part[:, None, :] - rx[None, :, :]) ** 2).sum(axis=2)).sum(axis=1)
-        n = len(rid) - np.isin(ids, rid).astype(int)
-        return np.where(n > 0, total / np.maximum(n, 1), np.nan)
+    shared = spark.sparkContext.broadcast(
+        tuple(table[c].to_numpy(dtype=float) for c in ("cluster_id", "n", "spread")) + (table[SCORE_FEATURES].to_numpy(dtype=float),)
+    )
 
     def score(batches):
-        table = shared.value
+        cluster, n, spread, x = shared.value
+        clusters = np.unique(cluster)
+        sizes = np.array([n[cluster == c].sum() for c in clusters])
         for batch in batches:
-            x = batch[SCORE_FEATURES].to_numpy(dtype=float)
-            own = batch["cluster_id"].to_numpy()
-            ids = batch["company_id"].to_numpy()
-            means = {c: mean_distances(x, ids, rid, rx) for c, (rid, rx) in table.items()}
-            a = np.array([means[c][i] if c in means else np.nan for i, c in enumerate(own)])
-            others = np.full(len(batch), np.inf)
-            for c, m in means.items():
-                others = np.where(own != c, np.fmin(others, m), others)
-            alone = np.array([sizes.get(c, 0) <= 1 for c in own], dtype=bool)
-            denom = np.maximum(a, others)
-            ok = ~alone & np.isfinite(others) & np.isfinite(a) & (denom > 0)
-            s = np.where(ok, (others - a) / np.where(ok, denom, 1.0), 0.0)
-            yield pd.DataFrame({"s": s})
-
-    out = assigned.select("company_id", "cluster_id", *SCORE_FEATURES).mapInPandas(score, "s double")
-    value = out.agg(F.avg("s")).first()[0]
+            out = np.zeros(len(batch))
+            for row, i in enumerate(batch["id"].to_numpy()):
+                away = np.sqrt(((x - x[i]) ** 2).sum(axis=1) + spread + spread[i])
+                weight = n.copy()
+                weight[i] -= 1
+                if n[i] > 1:  # two different points of one cell
+                    away[i] = np.sqrt(2 * spread[i] * n[i] / (n[i] - 1))
+                total = np.array([(away * weight)[cluster == c].sum() for c in clusters])
+                own = clusters == cluster[i]
+                if sizes[own][0] > 1:
+                    a, b = total[own][0] / (sizes[own][0] - 1), (total / sizes)[~own].min()
+                    out[row] = n[i] * (b - a) / max(a, b) if max(a, b) > 0 else 0.0
+            yield pd.DataFrame({"s": out})
+
+    value = spark.range(len(table)).mapInPandas(score, "s double").agg(F.sum("s")).first()[0]
     shared.unpersist()
-    return float(value or 0.0)
+    return float(value / table["n"].sum())
 
 
 def silhouette_sweep(points: DataFrame, ks=(3, 4, 5, 6), seed: int = 42, restarts: int = 10) -> DataFrame:
@@ -172,7 +158,7 @@ def silhouette_sweep(points: DataFrame, ks=(3, 4, 5, 6), seed: int = 42, restart
                 continue
             fit = fit_kmeans(cached, k, seed, restarts)
             assigned = assign_clusters(cached, fit)
-            rows.append((int(k), silhouette(assigned, k, seed=seed), fit.inertia))
+            rows.append((int(k), silhouette(assigned), fit.inertia))
     finally:
         cached.unpersist()
     schema = "k int, silhouette double, inertia double"

@@ -15,7 +15,7 @@ from recurra.operators import accounts, churn, engagement, health, profiles, rev
 from recurra.plans import churn_prediction, segmentation
 from recurra.session import fresh_run_dir
 from recurra.sources import ingest, predictions, quality, snapshots
-from recurra.sources.tables import Tables, load_tables
+from recurra.sources.tables import Tables, load_tables, table_path
 from recurra.streaming import daily_actives, ingest as stream_ingest
 
 
@@ -316,58 +316,74 @@ def predict_churn(
     )
 
 
+# Reports
+
+
+def revenue_by_plan_series(spark: SparkSession, root: str, as_of=None, months: int = 12) -> DataFrame:
+    return revenue.revenue_by_plan_series(_tables(spark, root).subscription_events, as_of, months)
+
+
+def engagement_by_device(spark: SparkSession, root: str, as_of=None, days: int = 30) -> DataFrame:
+    return engagement.engagement_by_device(_tables(spark, root).product_events, as_of, days)
+
+
+def ticket_resolution_times(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    return health.ticket_resolution_times(_tables(spark, root).support_tickets, as_of)
+
+
+def account_health_history(spark: SparkSession, root: str) -> DataFrame:
+    return health.account_health_history(spark.read.parquet(table_path(root, "customer_health_scores")))
+
+
 # Streams
 
 
+def _usage_log(root: str) -> str:
+    """The usage log as a path pattern, which a file stream accepts for one file and for a folder."""
+    return f"{root.rstrip('/')}/{{product_events.parquet}}"
+
+
 def product_events_stream_ingest(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     t = _tables(spark, root)
     out = target or fresh_run_dir(spark, "stream-ingest")
     return stream_ingest.product_events_stream_ingest(
-        spark, root, t.users, t.companies, f"{out}/clean", f"{out}/quarantine", f"{out}/checkpoint",
-        file_glob="product_events.parquet",
+        spark, _usage_log(root), t.users, t.companies, f"{out}/clean", f"{out}/quarantine", f"{out}/checkpoint"
     )
 
 
 def daily_actives_stream(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     out = target or fresh_run_dir(spark, "daily-actives")
     return daily_actives.daily_actives_stream(
-        spark, root, f"{out}/state", f"{out}/daily", f"{out}/checkpoint", file_glob="product_events.parquet"
+        spark, _usage_log(root), f"{out}/state", f"{out}/daily", f"{out}/checkpoint"
     )
 
 
 # Stored predictions and the views over them
 
-_STORES: dict[tuple[str, str, str], str] = {}
+def prediction_store(
+    spark: SparkSession, root: str, types: tuple[str, ...], as_of=None, store: str | None = None
+) -> str:
+    """A prediction store holding the given types for ``root`` at ``as_of``.
 
-
-def prediction_store(spark: SparkSession, root: str, as_of=None, store: str | None = None) -> str:
-    """A prediction store holding both types for ``root`` at ``as_of``.
-
-    With ``store`` given, any type missing there is computed and written; a type
-    already present is kept, as the writers skip existing types. Without it, the
-    session gets one fresh store per dataset and ``as_of``, filled on first use and
-    reused by every later view in the same process.
+    Types missing from ``store`` are computed and written, types already there are kept.
+    Without ``store`` a fresh one is filled from the data as they are now. Only the models of
+    the given types are fitted.
     """
-    from recurra.functions.dates import AsOf
-
-    key = (spark.sparkContext.applicationId, root, AsOf.of(as_of).ts.isoformat())
-    if store is None:
-        store = _STORES.get(key)
-        if store is not None:
-            return store
     target = store or f"{fresh_run_dir(spark, 'predictions')}/store"
-    work = fresh_run_dir(spark, "prediction-run")
-    tables = _tables(spark, root)
-    feats = segmentation.stage_features(tables, as_of, work)
-    segmentation.segment_accounts(tables, target, work, as_of, features=feats)
-    churn_prediction.predict_churn(tables, target, work, as_of, features=feats)
-    if store is None:
-        _STORES[key] = target
+    missing = [kind for kind in types if not predictions.type_exists(spark, target, kind)]
+    if missing:
+        work = fresh_run_dir(spark, "prediction-run")
+        tables = _tables(spark, root)
+        feats = segmentation.stage_features(tables, as_of, work)
+        if "segment" in missing:
+            segmentation.segment_accounts(tables, target, work, as_of, features=feats)
+        if "churn_probability" in missing:
+            churn_prediction.predict_churn(tables, target, work, as_of, features=feats)
     return target
 
 
 def _stored(spark: SparkSession, root: str, prediction_type: str, as_of=None, store: str | None = None) -> DataFrame:
-    return predictions.stored_rows(spark, prediction_store(spark, root, as_of, store), prediction_type)
+    return predictions.stored_rows(spark, prediction_store(spark, root, (prediction_type,), as_of, store), prediction_type)
 
 
 def write_predictions(spark: SparkSession, root: str, prediction_type: str = "segment", as_of=None, store: str | None = None) -> DataFrame:
@@ -380,7 +396,7 @@ def read_predictions(spark: SparkSession, root: str, prediction_type: str = "chu
 
 
 def _read_both(spark: SparkSession, root: str, as_of=None, store: str | None = None) -> tuple[DataFrame, DataFrame]:
-    target = prediction_store(spark, root, as_of, store)
+    target = prediction_store(spark, root, ("segment", "churn_probability"), as_of, store)
     seg = predictions.read_predictions(predictions.stored_rows(spark, target, "segment"), "segment")
     churn = predictions.read_predictions(predictions.stored_rows(spark, target, "churn_probability"), "churn_probability")
     return seg, churn

@@ -11,7 +11,8 @@ from recurra.sources.commits import new_run_id
 from recurra.sources.schemas import PRIMARY_KEYS, SOURCE_SCHEMAS
 from recurra.sources.tables import Tables, read_table, table_path
 
-MANIFEST = "_manifest"
+MANIFEST = "manifest"
+MANIFEST_SCHEMA = "table_name string, row_count bigint, folder string"
 
 
 def _late_rule(name: str, as_of: AsOf):
@@ -93,21 +94,29 @@ def ingest_source_tables(spark: SparkSession, source: str, target: str, as_of=No
 
 
 def read_manifest(spark: SparkSession, target: str) -> DataFrame | None:
-    """The completion marker of a load: (table_name, row_count, folder), or None."""
+    """The completion marker of a load: (table_name, row_count, folder), or None.
+
+    Every attempt has its own marker, one file that appears whole or not at all. If two
+    attempts were completed, the first by name counts for every reader.
+    """
     try:
-        return spark.read.parquet(f"{target.rstrip('/')}/{MANIFEST}")
-    except AnalysisException:
+        markers = spark.read.schema(MANIFEST_SCHEMA).parquet(f"{target.rstrip('/')}/attempt-*/{MANIFEST}")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
+    chosen = markers.agg(F.min("folder").alias("folder")).first()["folder"]
+    return None if chosen is None else markers.where(F.col("folder") == chosen)
 
 
 def load_once(spark: SparkSession, source: str, target: str, names=None) -> DataFrame:
     """Copy the source tables into ``target`` unless a complete load is already there.
 
-    Each attempt writes every table into its own new folder under ``target``; the
-    manifest, which names that folder and the row counts, is written last and is
-    what makes the load complete. A run that finds the manifest writes nothing. A
-    run after an interrupted attempt leaves that attempt's files alone (no reader
-    looks at them) and loads into a fresh folder. Returns (table_name, row_count).
+    Each attempt writes every table into its own new folder under ``target`` and its
+    manifest, with the row counts, last; that makes the load complete. A run that finds a
+    complete attempt writes nothing. Whatever an interrupted attempt left, a half-written
+    manifest included, is never read, and the next run loads into a fresh folder. Returns
+    (table_name, row_count).
     """
     names = list(names or SOURCE_SCHEMAS)
     existing = read_manifest(spark, target)
@@ -118,11 +127,7 @@ def load_once(spark: SparkSession, source: str, target: str, names=None) -> Data
             out = table_path(folder, name)
             read_table(spark, source, name).write.parquet(out)
             counts.append((name, spark.read.parquet(out).count(), folder))
-        manifest = spark.createDataFrame(counts, "table_name string, row_count bigint, folder string")
-        try:
-            manifest.coalesce(1).write.parquet(f"{target.rstrip('/')}/{MANIFEST}")
-        except AnalysisException:
-            pass  # another run completed the load first; its manifest wins
+        spark.createDataFrame(counts, MANIFEST_SCHEMA).coalesce(1).write.parquet(f"{folder}/{MANIFEST}")
         existing = read_manifest(spark, target)
     return existing.select("table_name", "row_count")
 

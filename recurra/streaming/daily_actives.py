@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recurra.sources import commits
-from recurra.streaming.ingest import usage_stream
+from recurra.streaming.ingest import MAX_FILES, usage_stream
 
 CUTOFF_DAYS = 3
 DAILY_SCHEMA = "day date, active_users bigint, late_dropped bigint"
@@ -52,7 +52,10 @@ def daily_batch(batch: DataFrame, state: str, daily: str, cutoff_days: int = CUT
             return
         _append_new(rows.where("counted").select("day", "user_id").distinct(), f"{state}/users", "user_id", days)
         _append_new(rows.where(~F.col("counted")).select("day", "event_id").distinct(), f"{state}/late", "event_id", days)
-        users = spark.read.parquet(f"{state}/users").where(F.col("day").isin(days))
+        stored = _read(spark, f"{state}/users")
+        if stored is None:  # only late events so far
+            stored = spark.createDataFrame([], "day date, user_id bigint")
+        users = stored.where(F.col("day").isin(days))
         active = users.groupBy("day").agg(F.count(F.lit(1)).alias("active_users"))
         late = _read(spark, f"{state}/late")
         late_counts = (
@@ -60,10 +63,10 @@ def daily_batch(batch: DataFrame, state: str, daily: str, cutoff_days: int = CUT
             if late is not None
             else None
         )
-        fresh = active if late_counts is None else active.join(late_counts, "day", "left")
+        fresh = active if late_counts is None else active.join(late_counts, "day", "full")
         fresh = fresh.select(
             "day",
-            F.col("active_users").cast("bigint").alias("active_users"),
+            F.coalesce("active_users", F.lit(0)).cast("bigint").alias("active_users"),
             F.coalesce(F.col("late_dropped") if late_counts is not None else F.lit(0), F.lit(0)).cast("bigint").alias("late_dropped"),
         )
         kept = read_daily(spark, daily).where(~F.col("day").isin(days))
@@ -80,7 +83,7 @@ def daily_actives_stream(
     checkpoint: str,
     cutoff_days: int = CUTOFF_DAYS,
     file_glob: str | None = None,
-    max_files: int | None = None,
+    max_files: int | None = MAX_FILES,
 ) -> DataFrame:
     """Drain the stream and return (day, active_users, late_dropped)."""
     stream = usage_stream(spark, source_dir, file_glob, max_files)

@@ -26,14 +26,22 @@ from recurra.sources.schemas import PRODUCT_EVENTS
 EVENT_COLUMNS = PRODUCT_EVENTS.fieldNames()
 
 
-def usage_stream(spark: SparkSession, source_dir: str, file_glob: str | None = None, max_files: int | None = None) -> DataFrame:
-    """The usage log as a file stream with its declared schema."""
-    reader = spark.readStream.schema(PRODUCT_EVENTS)
+#: Files that one micro-batch takes, unless a job asks otherwise.
+MAX_FILES = 1000
+
+
+def usage_stream(spark: SparkSession, source: str, file_glob: str | None = None, max_files: int | None = MAX_FILES) -> DataFrame:
+    """The usage log as a file stream with its declared schema.
+
+    ``source`` is a folder or a path pattern. Files in folders below it belong to the log,
+    whether it is one file, a folder of part files or has a folder per day.
+    """
+    reader = spark.readStream.schema(PRODUCT_EVENTS).option("recursiveFileLookup", "true")
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
-    return reader.parquet(source_dir)
+    return reader.parquet(source)
 
 
 def _existing(spark: SparkSession, path: str, columns: list[str]) -> DataFrame | None:
@@ -45,8 +53,8 @@ def _existing(spark: SparkSession, path: str, columns: list[str]) -> DataFrame |
 
 def classify(batch: DataFrame, users: DataFrame, companies: DataFrame) -> DataFrame:
     """Attach ``reason``: NULL for a valid row, else the first failing rule."""
-    known_users = users.select(F.col("id").alias("user_id")).distinct().withColumn("_user_ok", F.lit(True))
-    known_companies = companies.select(F.col("id").alias("company_id")).distinct().withColumn("_company_ok", F.lit(True))
+    known_users = users.select(F.col("id").alias("user_id")).withColumn("_user_ok", F.lit(True))
+    known_companies = companies.select(F.col("id").alias("company_id")).withColumn("_company_ok", F.lit(True))
     flagged = batch.join(known_users, "user_id", "left").join(known_companies, "company_id", "left")
     reason = (
         F.when(~F.coalesce(F.col("device_type").isin(DEVICE_TYPES), F.lit(False)), "device_type")
@@ -93,7 +101,7 @@ def product_events_stream_ingest(
     quarantine: str,
     checkpoint: str,
     file_glob: str | None = None,
-    max_files: int | None = None,
+    max_files: int | None = MAX_FILES,
 ) -> DataFrame:
     """Drain the stream (available-now trigger) and return the clean event table."""
     stream = usage_stream(spark, source_dir, file_glob, max_files)

@@ -38,6 +38,8 @@ LABELLED_BLOCKS = [
     (16, 0.0, 30, 0.0, 4, 0.0, 0, 0, 1), (10, 0.0, 25, 0.0, 22, 0.0, 0, 0, 1), (35, 0.2, 3, 1.0, 28, 0.0, 0, 0, 1),
     (21, 0.0, 24, 0.0, 1, 1.0, 0, 0, 1), (40, 0.05, 35, 0.0, 2, 1.0, 0, 0, 1), (60, 0.0, 0, 0.0, 0, 0.0, 0, 0, 1),
     (26, 0.0, 30, 0.0, 0, 0.0, 0, 0, 1), (90, 0.1, 2, 1.0, 3, 1.0, 0, 0, 1), (19, 0.0, 50, 0.0, 4, 0.0, 0, 0, 1),
+    (1, 1.0, 21, 0.0, 1, 1.0, 0, 0, 0), (2, 1.0, 60, 0.0, 0, 0.0, 0, 0, 0), (1, 1.0, 2, 1.0, 40, 0.0, 0, 0, 0),
+    (3, 1.0, 45, 0.0, 30, 0.0, 0, 0, 0), (8, 0.9, 25, 0.0, 2, 1.0, 0, 0, 0), (15, 0.8, 1, 1.0, 22, 0.0, 0, 0, 0),
     (2, 1.0, 2, 1.0, 2, 1.0, 0, 0, 0), (1, 1.0, 0, 0.0, 3, 1.0, 0, 0, 0), (6, 0.9, 3, 1.0, 45, 0.0, 0, 0, 0),
     (30, 0.9, 5, 0.8, 4, 1.0, 0, 0, 0), (18, 0.7, 40, 0.0, 6, 1.0, 0, 0, 0), (4, 0.0, 2, 1.0, 2, 1.0, 0, 0, 0),
     (3, 0.0, 4, 0.0, 2, 0.0, 0, 0, 0), (5, 0.0, 45, 0.0, 2, 1.0, 0, 0, 0), (7, 0.2, 3, 0.0, 0, 0.0, 0, 0, 0),

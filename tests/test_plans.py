@@ -33,7 +33,9 @@ def test_account_plan_reads_the_usage_log_once_with_pruned_columns(tables):
 def test_health_card_page_pushes_its_ids_into_the_scans(tables):
     plan = plan_of(profiles.health_cards(tables, page=2, page_size=10))
     found = scans(plan, "product_events")
-    assert len(found) == 1 and "PushedFilters: [In(company_id" in found[0]
+    assert len(found) == 1
+    pushed = found[0].split("PushedFilters: ")[1]
+    assert "In(company_id" in pushed and "timestamp" in pushed, pushed
 
 
 def test_metric_plans_stay_in_the_jvm(tables):

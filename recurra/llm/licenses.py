@@ -48,25 +48,33 @@ KNOWN_TEXTS = {
 #: Spellings that mean the same, as whole words after normalisation: variant, common form.
 SPELLINGS = {
     "licence": "license", "licenced": "licensed", "sublicence": "sublicense", "noncommercial": "nc",
-    "copyleft": "copyleft", "organisation": "organization", "favour": "favor", "judgement": "judgment",
+    "organisation": "organization", "favour": "favor", "judgement": "judgment",
     "merchantibility": "merchantability", "http": "https", "v2": "version 2", "v3": "version 3",
 }
 
 
-def canonical(text: Column) -> Column:
-    """Lower-case words with single blanks; copyright lines and punctuation gone, spellings made equal."""
-    kept = F.regexp_replace(F.lower(text), "(?m)^\\W*(?:copyright|\\(c\\)|©)[^\\n]*$", " ")
-    words = F.concat(F.lit(" "), F.trim(F.regexp_replace(kept, "[^\\p{L}\\p{N}]+", " ")), F.lit(" "))
-    for variant, common in SPELLINGS.items():
-        words = F.replace(words, F.lit(f" {variant} "), F.lit(f" {common} "))
-    return F.trim(words)
+def canonical_lines(text: Column) -> Column:
+    """Each line as lower-case words with single blanks: no punctuation, spellings made equal, copyright lines empty."""
+
+    def canonical(line: Column) -> Column:
+        words = F.concat(F.lit(" "), F.trim(F.regexp_replace(F.lower(line), "[^\\p{L}\\p{N}]+", " ")), F.lit(" "))
+        for variant, common in SPELLINGS.items():
+            words = F.replace(words, F.lit(f" {variant} "), F.lit(f" {common} "))
+        return F.when(line.rlike("^\\W*(?i:copyright|\\(c\\)|©)"), "").otherwise(F.trim(words))
+
+    return F.transform(F.split(text, "\n"), canonical)
+
+
+def joined_lines(lines: Column) -> Column:
+    """The whole text's canonical form from that of its lines."""
+    return F.array_join(F.filter(lines, lambda line: line != ""), " ")
 
 
 def known_digests(spark: SparkSession, known: dict[str, list[str]] | None = None) -> DataFrame:
     """Digest and licence_id of every known text."""
     rows = [(licence, text) for licence, texts in (known or KNOWN_TEXTS).items() for text in texts]
     frame = spark.createDataFrame(rows, "licence_id string, text string")
-    return frame.select(F.sha2(canonical(F.col("text")), 256).alias("digest"), "licence_id").distinct()
+    return frame.select(F.sha2(joined_lines(canonical_lines(F.col("text"))), 256).alias("digest"), "licence_id").distinct()
 
 
 def licensed_texts(documents: DataFrame, known: dict[str, list[str]] | None = None) -> DataFrame:
@@ -76,12 +84,13 @@ def licensed_texts(documents: DataFrame, known: dict[str, list[str]] | None = No
     licence_id. A document of one line is reported as a whole text. Null and empty texts match
     nothing. Repeated rows are reported as often as they occur.
     """
-    lines = F.split("text", "\n")
-    units = documents.filter("text <> ''").select(
-        "doc_id",
-        F.posexplode(F.when(F.size(lines) > 1, F.concat(F.array("text"), lines)).otherwise(F.array("text"))).alias("line", "unit"),
+    units = F.when(F.size("lines") > 1, F.concat(F.array(joined_lines(F.col("lines"))), "lines")).otherwise(F.col("lines"))
+    looked_up = (
+        documents.select("doc_id", canonical_lines(F.col("text")).alias("lines"))
+        .select("doc_id", F.posexplode(units).alias("line", "unit"))
+        .where("unit <> ''")
+        .select("doc_id", "line", F.sha2("unit", 256).alias("digest"))
     )
-    looked_up = units.filter("unit <> ''").select("doc_id", "line", F.sha2(canonical(F.col("unit")), 256).alias("digest"))
     digests = known_digests(documents.sparkSession, known)
     # The known texts are a constant of a few rows.
     return looked_up.join(F.broadcast(digests), "digest").select("doc_id", "line", "licence_id")

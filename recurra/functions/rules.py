@@ -71,7 +71,7 @@ PERSONAS = ["Power Users", "Expansion Opportunity", "High Value, Low Engagement"
 # Funnel stages in cascade order.
 FUNNEL_STAGES = ["signup", "first_login", "first_feature_usage", "product_adoption", "paid_conversion"]
 
-# Readable text for the action codes, used by the account briefs; override freely.
+# Readable text for the action codes.
 ACTION_TEXT = {
     "maintain": "Maintain the relationship",
     "upgrade_discussion": "Discuss an upgrade",
@@ -98,3 +98,10 @@ def lookup(mapping: dict, key: Column, default=None) -> Column:
     """``mapping[key]`` with a default for keys outside the table (NULL keys included)."""
     found = F.try_element_at(literal_map(mapping), key)
     return found if default is None else F.coalesce(found, F.lit(default))
+
+
+def next_step(code: Column) -> Column:
+    """What an action code asks for, as a sentence; urgent codes say so."""
+    sentences = {code: f"{text}." for code, text in ACTION_TEXT.items()}
+    urgent = {f"urgent_{code}": f"This week: {text[0].lower()}{text[1:]}." for code, text in ACTION_TEXT.items()}
+    return lookup(sentences | urgent, code)

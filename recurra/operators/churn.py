@@ -13,7 +13,7 @@ from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from recurra.functions.frames import top_two, with_one_row
@@ -32,66 +32,26 @@ def _uniform(seed: int):
     return bits.cast("double") / float(1 << 53)
 
 
-def stratified_split(training: DataFrame, test_fraction: float = 0.2, seed: int = 42, accuracy: int = 100_000) -> DataFrame:
+def stratified_split(training: DataFrame, test_fraction: float = 0.2, seed: int = 42, slots: int = 4096) -> DataFrame:
     """Exactly ``round(n * test_fraction)`` rows of each class go to ``test``.
 
-    Rows are ordered within a class by a seeded hash of company_id (then id). An
-    approximate per-class quantile of the hash brackets the cut; rows below the
-    bracket are test, above it train, and only the thin bracket is ranked exactly,
-    so no task ever sorts a whole class.
+    Rows are ordered within a class by a seeded hash of company_id (then id). The hash
+    range is cut into equal slots, and counts per slot tell how many test rows each one
+    holds, so rows are ranked within a slot only and no task sorts a whole class.
     """
     rows = training.select("company_id", "churned").withColumn("u", _uniform(seed))
-    counts = {
-        r["churned"]: r["n"] for r in rows.groupBy("churned").agg(F.count(F.lit(1)).alias("n")).collect()
-    }
-    wanted = {c: int(n * test_fraction + 0.5) for c, n in counts.items()}
-    margin = 4.0 / accuracy
-    probes = []
-    for c, n in counts.items():
-        q = wanted[c] / n if n else 0.0
-        probes.append((c, max(0.0, q - margin), min(1.0, q + margin)))
-    bounds = {}
-    for c, lo_q, hi_q in probes:
-        lo, hi = (
-            rows.where(F.col("churned") == F.lit(c))
-            .agg(F.percentile_approx("u", [lo_q, hi_q], accuracy).alias("p"))
-            .first()["p"]
-        )
-        lo = -1.0 if lo_q <= 0.0 else lo
-        hi = 2.0 if hi_q >= 1.0 else hi
-        below, upto = (
-            rows.where(F.col("churned") == F.lit(c))
-            .agg(F.count_if(F.col("u") < lo).alias("b"), F.count_if(F.col("u") <= hi).alias("a"))
-            .first()
-        )
-        if not (below <= wanted[c] <= upto):
-            lo, hi, below = -1.0, 2.0, 0
-        bounds[c] = (lo, hi, wanted[c] - below)
-
-    def pick(c):
-        lo, hi, need = bounds[c]
-        return F.col("churned") == F.lit(c), lo, hi, need
-
-    band = None
-    decided = None
-    for c in bounds:
-        is_c, lo, hi, need = pick(c)
-        in_band = is_c & (F.col("u") >= lo) & (F.col("u") <= hi)
-        band = in_band if band is None else band | in_band
-        rule = F.when(is_c & (F.col("u") < lo), "test").when(is_c & (F.col("u") > hi), "train")
-        decided = rule if decided is None else F.coalesce(decided, rule)
-    if not bounds:
-        return rows.select("company_id", "churned", F.lit("train").alias("split"))
-    outside = rows.where(~band).select("company_id", "churned", decided.alias("split"))
-    from pyspark.sql import Window
-
-    # Only the bracket (a small share of each class) is ranked.
-    ranked = rows.where(band).withColumn(
-        "r", F.row_number().over(Window.partitionBy("churned").orderBy("u", "company_id"))
+    rows = rows.withColumn("slot", F.floor(F.col("u") * slots))
+    whole = Window.partitionBy("churned")
+    wanted = F.floor(F.sum("n").over(whole) * test_fraction + 0.5)
+    before = F.sum("n").over(whole.orderBy("slot")) - F.col("n")
+    # At most ``slots`` rows per class reach this window.
+    sizes = rows.groupBy("churned", "slot").agg(F.count(F.lit(1)).alias("n")).select("churned", "slot", (wanted - before).alias("tests"))
+    place = F.row_number().over(Window.partitionBy("churned", "slot").orderBy("u", "company_id"))
+    return (
+        rows.withColumn("place", place)
+        .join(F.broadcast(sizes), ["churned", "slot"])
+        .select("company_id", "churned", F.when(F.col("place") <= F.col("tests"), "test").otherwise("train").alias("split"))
     )
-    need = F.element_at(F.create_map(*[x for c, (_, _, k) in bounds.items() for x in (F.lit(c), F.lit(k))]), F.col("churned"))
-    inside = ranked.select("company_id", "churned", F.when(F.col("r") <= need, "test").otherwise("train").alias("split"))
-    return outside.unionByName(inside)
 
 
 @dataclass
@@ -279,8 +239,6 @@ def churn_risk_ranking(
         "recommendation",
     )
     ordered = ordered.orderBy(F.desc("churn_probability"), F.asc("company_id")).offset(start).limit(size)
-    from pyspark.sql import Window
-
     # Only the requested page (<= 100 rows) is numbered here.
     rank = (F.row_number().over(Window.orderBy(F.desc("churn_probability"), F.asc("company_id"))) + F.lit(start)).cast("bigint")
     out = with_one_row(ordered.withColumn("rank", rank), total)

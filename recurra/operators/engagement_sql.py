@@ -100,3 +100,13 @@ REFERENCE_SQL = {
     "cohort_matrix": COHORT_MATRIX_SQL,
     "product_overview": PRODUCT_OVERVIEW_SQL,
 }
+
+ACCOUNT_DAILY_USAGE_SQL = """
+WITH first_copies AS (
+    SELECT DISTINCT ON (event_id) * FROM product_events ORDER BY event_id, received_at
+)
+SELECT company_id, CAST(timestamp AS DATE) AS day, count(*) AS events, count(DISTINCT user_id) AS active_users,
+       count(DISTINCT nullif(feature_name, '')) AS features_used, max(timestamp) AS last_event_at
+FROM first_copies
+GROUP BY 1, 2
+"""

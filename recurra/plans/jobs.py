@@ -9,12 +9,14 @@ unless a target is given.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from recurra.functions.rules import SCORE_FEATURES
-from recurra.operators import accounts, churn, engagement, health, profiles, revenue, segments
+from recurra.operators import accounts, billing, churn, engagement, health, profiles, revenue, segments
+from recurra.plans import churn_forecast as forecast
 from recurra.plans import churn_prediction, segmentation
 from recurra.session import fresh_run_dir
-from recurra.sources import ingest, predictions, quality, snapshots
+from recurra.sources import daily_usage, ingest, predictions, quality, snapshots
 from recurra.sources.tables import Tables, load_tables, table_path
 from recurra.streaming import daily_actives, ingest as stream_ingest
 
@@ -316,9 +318,48 @@ def predict_churn(
     )
 
 
+def dated_churn_training_set(
+    spark: SparkSession, root: str, feature_date: str = "2026-01-01", label_date: str = "2026-06-30"
+) -> DataFrame:
+    return forecast.dated_churn_training_set(_tables(spark, root), feature_date, label_date)
+
+
+def churn_forecast(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    return forecast.churn_forecast(_tables(spark, root), fresh_run_dir(spark, "churn-forecast"), as_of)
+
+
+def retention_worklist(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    columns = ["company_id", "churn_probability", "churn_risk_level", "primary_risk_driver", "recommendation"]
+    return forecast.retention_worklist(_tables(spark, root), predict_churn(spark, root, as_of).select(*columns), as_of)
+
+
 # Reports
 
 
+def billing_reconciliation(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    t = _tables(spark, root)
+    return billing.billing_reconciliation(t.companies, t.subscriptions, t.subscription_events, as_of)
+
+
+def revenue_cohort_retention(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    t = _tables(spark, root)
+    return billing.revenue_cohort_retention(t.companies, t.subscription_events, as_of)
+
+
+def account_daily_usage(spark: SparkSession, root: str, store: str | None = None, loads: int = 3) -> DataFrame:
+    """The daily usage table after the log was added in ``loads`` parts of about equal size, in order of receipt."""
+    log = _tables(spark, root).product_events
+    target = store or fresh_run_dir(spark, "daily-usage")
+    received = F.unix_micros("received_at")
+    cuts = log.agg(F.percentile_approx(received, [i / loads for i in range(1, loads)] or [0.5]).alias("c")).first()["c"]
+    cuts = sorted(set(cuts or []))[: loads - 1]
+    for low, high in zip([None, *cuts], [*cuts, None]):
+        after = F.lit(True) if low is None else F.col("received_at") > F.timestamp_micros(F.lit(low))
+        until = F.lit(True) if high is None else F.col("received_at") <= F.timestamp_micros(F.lit(high))
+        daily_usage.add_usage_load(log.where(after & until), target)
+    return daily_usage.account_daily_usage(spark, target)
+
+
 def revenue_by_plan_series(spark: SparkSession, root: str, as_of=None, months: int = 12) -> DataFrame:
     return revenue.revenue_by_plan_series(_tables(spark, root).subscription_events, as_of, months)
 

@@ -1,6 +1,5 @@
 """Segmentation and churn: golden rule cases, separable fixtures and model invariants."""
 
-import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -108,15 +107,11 @@ def test_kmeans_finds_the_four_pairs_and_is_repeatable(spark):
     assert set(sweep) == {3, 4, 5, 6} and sweep[4] > 0.9
 
 
-def test_churn_model_separates_fixture_classes(spark):
-    rng = random.Random(7)
-    rows = []
-    for i in range(40):
-        churned = i >= 30
-        score = (lambda: rng.uniform(0, 8)) if churned else (lambda: rng.uniform(18, 25))
-        tenure = rng.uniform(10, 100) if churned else rng.uniform(200, 800)
-        recency = rng.uniform(30, 90) if churned else rng.uniform(0, 5)
-        rows.append((i, score(), score(), score(), score(), score(), tenure, recency, churned))
+def test_churn_model_finds_the_feature_that_decides(spark):
+    # Only recency decides; the other features run through their ranges in both classes.
+    rows = [
+        (i, *(float(i * k % 26) for k in (3, 5, 7, 9, 11)), float(i * 13 % 97), float(i), i >= 36) for i in range(60)
+    ]
     training = spark.createDataFrame(
         rows, "company_id bigint, " + ", ".join(f"{c} double" for c in MODEL_FEATURES) + ", churned boolean"
     )
@@ -127,6 +122,7 @@ def test_churn_model_separates_fixture_classes(spark):
     assert probs.where("churn_probability < 0 OR churn_probability > 1").count() == 0
     imps = churn.feature_importances(fit)
     assert abs(sum(v for _, _, v in imps) - 1.0) < 1e-9 and all(v >= 0 for _, _, v in imps)
+    assert max(imps, key=lambda row: row[2])[1] == "recency_days"
     with pytest.raises(ValueError):
         churn.fit_churn_model(training.where("NOT churned"))
 

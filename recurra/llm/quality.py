@@ -22,6 +22,8 @@ SYMBOLS = "[#*$%&|<>]"
 WINDOW_WORDS = 8
 #: Rows on which rule costs are measured; they settle the order of the rules, not the verdict.
 SAMPLE_ROWS = 400
+#: Longest text on which they are measured, which bounds the size of the sample.
+SAMPLE_CHARACTERS = 20_000
 
 
 def _with_repeated_words(frame: DataFrame) -> DataFrame:
@@ -111,7 +113,8 @@ def order_rules(sample: DataFrame, rules: dict[str, Column]) -> list[str]:
 
 def first_texts(documents: DataFrame) -> DataFrame:
     """A few texts as a table of their own; fetching them reads only as many files as it takes."""
-    texts = [row.text for row in documents.select("text").limit(SAMPLE_ROWS).collect()]
+    short = documents.select("text").filter(F.length("text") <= SAMPLE_CHARACTERS)
+    texts = [row.text for row in short.limit(SAMPLE_ROWS).collect()]
     values = F.array(*(F.lit(text) for text in texts)).cast("array<string>")
     return documents.sparkSession.range(1).select(F.explode(values).alias("text"))
 

@@ -6,7 +6,7 @@ distinct (day, user) and late (day, event) pairs to two state tables (anti-joine
 against what is stored, so replays add nothing), then recomputes the per-day
 rows of every day it touched from the state and commits a new version of the
 per-day table: the previous version's other days plus the recomputed ones. The
-per-day table is small (one row per day), and no file is ever rewritten.
+per-day table is small (one row per day with a counted event), and no file is ever rewritten.
 """
 
 from __future__ import annotations
@@ -63,7 +63,7 @@ def daily_batch(batch: DataFrame, state: str, daily: str, cutoff_days: int = CUT
             if late is not None
             else None
         )
-        fresh = active if late_counts is None else active.join(late_counts, "day", "full")
+        fresh = active if late_counts is None else active.join(late_counts, "day", "left")
         fresh = fresh.select(
             "day",
             F.coalesce("active_users", F.lit(0)).cast("bigint").alias("active_users"),

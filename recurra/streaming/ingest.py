@@ -6,7 +6,8 @@ Each micro-batch is handled by ``foreachBatch`` with deterministic logic:
 2. valid rows keep the earliest-received copy per ``event_id`` within the batch;
 3. event ids already in the clean table (from earlier batches, or from an earlier
    attempt of this very batch) are dropped by an anti join that reads only the
-   ``event_day`` partitions the batch touches;
+   stored files and row groups within the batch's range of event ids, whatever
+   day a repeat is dated to;
 4. the rest is appended, partitioned by ``event_day``.
 
 Because every append is checked against what is already stored, replaying a batch
@@ -52,16 +53,25 @@ def _existing(spark: SparkSession, path: str, columns: list[str]) -> DataFrame |
 
 
 def classify(batch: DataFrame, users: DataFrame, companies: DataFrame) -> DataFrame:
-    """Attach ``reason``: NULL for a valid row, else the first failing rule."""
+    """Attach ``reason``: NULL for a valid row, else the first failing rule.
+
+    References are checked once per seat (user and company) and joined back by seat, so an
+    account that holds much of the log is never gathered by its company id.
+    """
     known_users = users.select(F.col("id").alias("user_id")).withColumn("_user_ok", F.lit(True))
     known_companies = companies.select(F.col("id").alias("company_id")).withColumn("_company_ok", F.lit(True))
-    flagged = batch.join(known_users, "user_id", "left").join(known_companies, "company_id", "left")
+    seats = (
+        batch.select("user_id", "company_id").distinct()
+        .join(known_users, "user_id", "left").join(known_companies, "company_id", "left")
+        .select(F.col("user_id").alias("_user"), F.col("company_id").alias("_company"), "_user_ok", "_company_ok")
+    )
+    same_seat = F.col("user_id").eqNullSafe(F.col("_user")) & F.col("company_id").eqNullSafe(F.col("_company"))
     reason = (
         F.when(~F.coalesce(F.col("device_type").isin(DEVICE_TYPES), F.lit(False)), "device_type")
         .when(F.col("_user_ok").isNull(), "unknown_user")
         .when(F.col("_company_ok").isNull(), "unknown_company")
     )
-    return flagged.withColumn("reason", reason).drop("_user_ok", "_company_ok")
+    return batch.join(seats, same_seat, "left").select(*batch.columns, reason.alias("reason"))
 
 
 def ingest_batch(batch: DataFrame, batch_id: int, users: DataFrame, companies: DataFrame, clean: str, quarantine: str) -> None:
@@ -77,12 +87,11 @@ def ingest_batch(batch: DataFrame, batch_id: int, users: DataFrame, companies: D
         good = checked.where(F.col("reason").isNull()).select(*EVENT_COLUMNS)
         first = good.groupBy("event_id").agg(F.min_by(F.struct(*EVENT_COLUMNS), F.col("received_at")).alias("r"))
         rows = first.select("r.*").withColumn("event_day", F.to_date("timestamp"))
-        stored = _existing(spark, clean, ["event_day", "event_id"])
+        stored = _existing(spark, clean, ["event_id"])
         if stored is not None:
-            days = [r["event_day"] for r in rows.select("event_day").distinct().collect()]
-            if days:
-                seen = stored.where(F.col("event_day").isin(days))
-                rows = rows.join(seen, ["event_day", "event_id"], "left_anti")
+            ids = good.agg(F.min("event_id").alias("low"), F.max("event_id").alias("high")).first()
+            if ids["low"] is not None:
+                rows = rows.join(stored.where(F.col("event_id").between(ids["low"], ids["high"])), "event_id", "left_anti")
         parts = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
         # Contiguous time ranges per task: about one file per day and task range,
         # instead of one per day in every task, and no recent day in a single task.

@@ -9,6 +9,7 @@ from recurra.sources.tables import load_tables
 from recurra.streaming import daily_actives, ingest
 from recurra.streaming.streams_sql import CLEAN_EVENTS_SQL, DAILY_ACTIVES_SQL
 from tests.compare import diff, duck, rows_of_duck, rows_of_spark
+from tests.conftest import d, ts
 
 
 def _split_source(spark, scratch, parts=3):
@@ -68,3 +69,38 @@ def test_daily_actives_resume_and_match_batch(spark, scratch):
     _feed(dirs, source, 3)
     got = daily_actives.daily_actives_stream(spark, source, *args, max_files=1)
     assert not diff(rows_of_spark(got), rows_of_duck(duck(odd), DAILY_ACTIVES_SQL))
+
+
+def test_repeat_dated_to_another_day_is_dropped(rows, scratch):
+    t = rows.tables(companies=[dict(id=1)], users=[dict(id=1, company_id=1)])
+    event = lambda i, day, **more: dict(event_id=i, timestamp=ts(day), **more)
+    for batch_id, events in enumerate([
+        [event(1, "2026-01-01"), event(5, "2026-01-01")],
+        [event(1, "2026-01-04"), event(3, "2026-01-04")],
+    ]):
+        batch = rows.frame("product_events", events)
+        ingest.ingest_batch(batch, batch_id, t.users, t.companies, f"{scratch}/clean", f"{scratch}/quarantine")
+    got = ingest.read_clean_events(rows.spark, f"{scratch}/clean")
+    assert sorted((r.event_id, r.timestamp.day) for r in got.collect()) == [(1, 1), (3, 4), (5, 1)]
+
+
+def test_first_failing_rule_is_the_reason(rows):
+    t = rows.tables(companies=[dict(id=1)], users=[dict(id=1, company_id=1)])
+    cases = [
+        (dict(), None), (dict(device_type="fridge", user_id=9), "device_type"), (dict(device_type=None), "device_type"),
+        (dict(user_id=9, company_id=9), "unknown_user"), (dict(user_id=None), "unknown_user"),
+        (dict(company_id=9), "unknown_company"), (dict(company_id=None), "unknown_company"),
+    ]
+    events = rows.frame("product_events", [dict(timestamp=ts("2026-01-01"), **case) for case, _ in cases])
+    got = ingest.classify(events, t.users, t.companies).orderBy("event_id").collect()
+    assert [r.reason for r in got] == [reason for _, reason in cases]
+
+
+def test_days_with_only_late_events_have_no_row(rows, spark, scratch):
+    late = dict(event_id=1, timestamp=ts("2026-01-01"), received_at=ts("2026-01-09"))
+    fresh = dict(event_id=2, timestamp=ts("2026-01-01"))
+    seen = []
+    for event in (late, fresh):
+        daily_actives.daily_batch(rows.frame("product_events", [event]), f"{scratch}/state", f"{scratch}/daily")
+        seen.append([tuple(r) for r in daily_actives.read_daily(spark, f"{scratch}/daily").collect()])
+    assert seen == [[], [(d("2026-01-01"), 1, 1)]]

@@ -3,7 +3,7 @@
 Spaced seeds are masks over a few consecutive words that look at some positions and
 ignore the others. Two passages that differ in single words still agree under some mask
 near every stretch, so equal seed hashes name the places to compare. There the passages are
-laid over each other word by word, and the best stretch around the seed decides.
+laid over each other word by word, and the longest stretch with enough equal words decides.
 """
 
 from __future__ import annotations
@@ -17,8 +17,11 @@ from pyspark.sql import functions as F
 
 from recurra.llm.arrays import SPACE, Texts, mix, slices
 
-#: Word positions that each seed compares.
-MASKS = ((0, 1, 2, 3, 4, 5), (0, 1, 3, 4, 6, 7), (0, 2, 3, 5, 6, 8), (0, 1, 2, 5, 7, 8), (0, 3, 4, 5, 8, 9))
+#: Word positions that each seed compares. Every stretch of 13 words or more with 80% equal words has one of these seeds.
+MASKS = ((0, 1, 2, 3, 4, 6), (0, 1, 2, 3, 5, 6), (0, 1, 5, 6, 8, 9), (0, 1, 3, 7, 9, 10))
+#: The same for items of 6 to 12 words.
+SHORT_MASKS = ((0, 1, 2, 3), (0, 1, 3, 4))
+SHORTEST_ITEM = 6
 #: Shortest overlap that counts, in words; a shorter passage has to be there whole.
 OVERLAP_WORDS = 13
 #: Share of equal words within an overlap.
@@ -27,6 +30,8 @@ EQUAL_PERCENT = 80
 BLOCK_BYTES = 4_000_000
 
 _FILTER_BITS = 22
+#: Common seeds looked at together.
+_PAIRS = 50_000
 #: Bytes between words: everything in ASCII but letters and digits.
 _BETWEEN = SPACE.copy()
 _BETWEEN[:128] = [not chr(c).isalnum() for c in range(128)]
@@ -49,6 +54,22 @@ def _seeds(words: np.ndarray, positions: tuple[int, ...]) -> np.ndarray:
     return mix(out)
 
 
+def _gains(equal: np.ndarray) -> np.ndarray:
+    """What each word adds to its stretch; a stretch has enough equal words if the sum is not negative."""
+    return np.where(equal, 100 - EQUAL_PERCENT, -EQUAL_PERCENT)
+
+
+def longest_stretch(equal: np.ndarray) -> tuple[int, int]:
+    """Start and end of the longest stretch with enough equal words that begins and ends with an equal one."""
+    at = np.flatnonzero(equal)
+    level = np.concatenate([[0], np.cumsum(_gains(equal))])
+    # The highest level still ahead never rises, so a search finds the last end that is high enough for each start.
+    ahead = np.maximum.accumulate(level[at + 1][::-1])[::-1]
+    last = np.searchsorted(-ahead, -level[at], "right") - 1
+    best = int(np.argmax(at[last] - at))
+    return int(at[best]), int(at[last[best]]) + 1
+
+
 class Passages:
     """A block of benchmark items with an index of their seeds."""
 
@@ -57,58 +78,70 @@ class Passages:
         self.item_ids = item_ids
         self.words = np.concatenate([np.zeros(0, np.uint64), *(words for words, _ in parts)])
         self.first = np.concatenate([[0], np.cumsum(np.concatenate([np.zeros(0, np.int64), *(np.diff(f) for _, f in parts)]))]).astype(np.int64)
+        self.owner = np.repeat(np.arange(len(item_ids)), np.diff(self.first))
+        self.needed = np.minimum(np.diff(self.first), OVERLAP_WORDS)
+        short = (self.needed < OVERLAP_WORDS)[self.owner]
+        usable = (self.needed >= SHORTEST_ITEM)[self.owner]
         self.indexes = []
-        owner = np.repeat(np.arange(len(item_ids)), np.diff(self.first))
-        for mask in MASKS:
-            seeds = _seeds(self.words, mask)
-            at = np.flatnonzero(owner[:len(seeds)] == owner[mask[-1]:]) if len(seeds) else np.zeros(0, np.int64)
-            at = at[np.argsort(seeds[at], kind="stable")]
-            maybe = np.zeros(1 << _FILTER_BITS, bool)
-            maybe[(seeds[at] >> np.uint64(64 - _FILTER_BITS)).astype(np.int64)] = True
-            self.indexes.append((seeds[at], at, maybe))
-        self.owner = owner
-
-    def _places(self, words: np.ndarray) -> np.ndarray:
-        """Distinct (first benchmark word laid over word 0, item) pairs with a common seed, and one seed place each."""
-        found = [np.zeros((0, 3), np.int64)]
-        for mask, (seeds, at, maybe) in zip(MASKS, self.indexes, strict=True):
+        for masks, indexed in ((MASKS, ~short), (SHORT_MASKS, short & usable)):
+            for mask in masks:
+                seeds = _seeds(self.words, mask)
+                at = np.flatnonzero(indexed[:len(seeds)] & (self.owner[:len(seeds)] == self.owner[mask[-1]:]))
+                if len(at):
+                    at = at[np.argsort(seeds[at], kind="stable")]
+                    maybe = np.zeros(1 << _FILTER_BITS, bool)
+                    maybe[(seeds[at] >> np.uint64(64 - _FILTER_BITS)).astype(np.int64)] = True
+                    self.indexes.append((mask, seeds[at], at, maybe))
+
+    def _common_seeds(self, words: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Places of equal seeds in the words and in the benchmark, some at a time."""
+        for mask, seeds, at, maybe in self.indexes:
             own = _seeds(words, mask)
             here = np.flatnonzero(maybe[(own >> np.uint64(64 - _FILTER_BITS)).astype(np.int64)])
             low, high = (np.searchsorted(seeds, own[here], side) for side in ("left", "right"))
-            count = high - low
-            which = np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
-            place = np.repeat(here, count)
-            found.append(np.stack([place - at[which], self.owner[at[which]], place], axis=1))
-        return np.concatenate(found)
+            total = np.cumsum(high - low)
+            cuts = np.searchsorted(total, np.arange(_PAIRS, total[-1] if len(total) else 0, _PAIRS))
+            for part in np.split(np.arange(len(here)), np.unique(cuts)):
+                count = high[part] - low[part]
+                which = np.repeat(low[part] - np.cumsum(count) + count, count) + np.arange(count.sum())
+                yield np.repeat(here[part], count), at[which]
+
+    def _alignments(self, words: np.ndarray, first: np.ndarray) -> np.ndarray:
+        """Distinct (text, item, benchmark word laid over word 0) that have a long enough overlap near a common seed."""
+        found = [np.zeros((0, 3), np.int64)]
+        # Any longer overlap can be halved, and one half has enough equal words again.
+        longest = 2 * OVERLAP_WORDS - 1
+        around = np.arange(1 - longest, longest)
+        for place, at in self._common_seeds(words):
+            text, item, shift = np.searchsorted(first, place, "right") - 1, self.owner[at], place - at
+            start = np.maximum(first[text], shift + self.first[item])
+            stop = np.minimum(first[text + 1], shift + self.first[item + 1])
+            here = place[:, None] + around
+            inside = (here >= start[:, None]) & (here < stop[:, None])
+            here = np.where(inside, here, place[:, None])
+            equal = inside & (words[here] == self.words[here - shift[:, None]])
+            level = np.zeros((len(place), len(around) + 1), np.int16)
+            np.cumsum(_gains(equal), axis=1, out=level[:, 1:])
+            enough = np.zeros(len(place), bool)
+            for size in range(int(self.needed[item].min(initial=OVERLAP_WORDS)), longest + 1):
+                enough |= (self.needed[item] <= size) & (level[:, size:] >= level[:, :-size]).any(axis=1)
+            found.append(np.unique(np.stack([text, item, shift], axis=1)[enough], axis=0))
+        return np.unique(np.concatenate(found), axis=0)
 
     def overlaps(self, words: np.ndarray, first: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:
         """Per text and item, the longest overlap: (text, item id, first word, words, equal words)."""
         best: dict[tuple[int, int], tuple[int, int, int]] = {}
-        places = self._places(words)
-        text = np.searchsorted(first, places[:, 2], "right") - 1
-        # A stretch found once needs no second look: within one text, item and shift the places go up.
-        done: dict[tuple[int, int, int], int] = {}
-        for i in np.lexsort((places[:, 2], places[:, 0], places[:, 1], text)):
-            shift, item, place = (int(x) for x in places[i])
-            owner = int(text[i])
-            if place < done.get((owner, item, shift), -1):
-                continue
-            start = max(int(first[owner]), shift + int(self.first[item]))
-            stop = min(int(first[owner + 1]), shift + int(self.first[item + 1]))
-            if not start <= place < stop:
-                continue
+        for text, item, shift in self._alignments(words, first).tolist():
+            start = max(int(first[text]), shift + int(self.first[item]))
+            stop = min(int(first[text + 1]), shift + int(self.first[item + 1]))
             equal = words[start:stop] == self.words[start - shift:stop - shift]
-            gain = np.where(equal, 100 - EQUAL_PERCENT, -EQUAL_PERCENT)
-            after, before = np.cumsum(gain[place - start:]), np.cumsum(gain[:place - start][::-1])
-            high = place - start + int(np.argmax(after)) + 1
-            low = place - start - (int(np.argmax(before)) + 1 if len(before) and before.max() > 0 else 0)
-            done[owner, item, shift] = start + high
-            size, same = high - low, int(equal[low:high].sum())
-            needed = min(OVERLAP_WORDS, int(self.first[item + 1] - self.first[item]))
-            if size >= needed and 100 * same >= EQUAL_PERCENT * size and size > best.get((owner, item), (0, 0, 0))[1]:
-                best[owner, item] = (start + low - int(first[owner]), size, same)
-        for (owner, item), found in best.items():
-            yield owner, self.item_ids[item], *found
+            low, high = longest_stretch(equal)
+            if high - low >= self.needed[item]:
+                # Of equally long ones the first, then the one with more equal words.
+                found = (high - low, int(first[text]) - start - low, int(equal[low:high].sum()))
+                best[text, item] = max(found, best.get((text, item), found))
+        for (text, item), (size, before, same) in best.items():
+            yield text, self.item_ids[item], -before, size, same
 
 
 def _blocks(benchmark: DataFrame) -> Iterator[Passages]:
@@ -125,7 +158,7 @@ def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Pairs of a document (doc_id, text) and a benchmark item (item_id, text) that overlap.
 
     Columns doc_id, item_id, first_word, n_words and n_equal describe the longest overlap of
-    the pair. Words are runs of letters and digits, A-Z in lower case. Null and empty texts
+    the pair, which begins and ends with an equal word. Words are runs of letters and digits, A-Z in lower case. Null and empty texts
     overlap with nothing, nor do items of fewer than six words. An empty table gives no rows;
     repeated rows are reported as often as they occur.
     """

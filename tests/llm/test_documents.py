@@ -1,6 +1,7 @@
 """Document operators against brute force on small tables with odd rows."""
 
 import hashlib
+import itertools
 import os
 import random
 import re
@@ -146,6 +147,40 @@ def test_benchmark_passages_with_substitutions(spark):
     assert sorted(r.doc_id for r in decontamination.without_benchmark(documents, benchmark).collect()) == [2, 3, 4]
 
 
+@pytest.mark.parametrize("size", range(6, 26))
+def test_every_allowed_substitution_is_found(size):
+    passages = decontamination.Passages([7], [" ".join(f"w{k}" for k in range(size))])
+    replaced = np.array(list(itertools.combinations(range(1, size - 1), size // 5)))
+    words = np.tile(passages.words, (len(replaced), 1))
+    words[np.arange(len(replaced))[:, None], replaced] = 1
+    found = sorted(passages.overlaps(words.ravel(), np.arange(len(replaced) + 1) * size))
+    assert found == [(i, 7, 0, size, size - size // 5) for i in range(len(replaced))]
+
+
+def test_longest_overlap_equals_brute_force():
+    rng = random.Random(3)
+    items = [[rng.choice("abcdefghijklmnop") for _ in range(n)] for n in (9, 13, 20, 60)]
+    texts = [[w if rng.random() < share else "x" for w in rng.choices("abcdefgh", k=5) + item[cut:] + rng.choices("abcdefgh", k=9)]
+             for item in items for share in (0.75, 0.8, 0.85, 0.95) for cut in (0, 3) for _ in range(4)]
+    texts.append([w if k % 5 != 4 else "x" for k, w in enumerate(items[3])])
+    want = {}
+    for (t, text), (i, item) in itertools.product(enumerate(texts), enumerate(items)):
+        for shift in range(-len(item), len(text)):
+            level = [0]
+            for k, w in enumerate(text):
+                level.append(level[-1] + (0 <= k - shift < len(item) and w == item[k - shift]))
+            ends = [k for k in range(len(text)) if level[k + 1] > level[k]]
+            for a, b in itertools.combinations_with_replacement(ends, 2):
+                size, same = b + 1 - a, level[b + 1] - level[a]
+                if size >= min(13, len(item)) and 100 * same >= 80 * size and b - shift < len(item) and a >= shift:
+                    want[t, i] = max(want.get((t, i), (0,)), (size, -a, same))
+    passages = decontamination.Passages(list(range(4)), [" ".join(item) for item in items])
+    codes = {w: c for item, at in zip(items, passages.first) for w, c in zip(item, passages.words[at:])}
+    words = np.array([codes.get(w, 1) for text in texts for w in text], np.uint64)
+    got = {(t, i): (size, -a, same) for t, i, a, size, same in passages.overlaps(words, np.cumsum([0, *map(len, texts)]))}
+    assert got == want and len(want) > 50
+
+
 def test_licence_notices_in_any_spelling(spark):
     rows = [(1, "Released under the MIT Licence"), (2, "Some text.\nCopyright 2020 A. Nobody\nLICENSED UNDER CC-BY-NC 4.0"), (3, "the MIT license"), (4, None)]
     got = licenses.licensed_texts(spark.createDataFrame(rows, "doc_id long, text string")).collect()

@@ -2,13 +2,15 @@
 
 Random-looking strings go through a battery of randomness tests in the encoding their
 characters suggest. Since ordinary names sometimes pass on short strings, the number of
-false reports is controlled: each string gets the chance that ordinary text of its length
-looks like this, and the Benjamini-Hochberg procedure picks which to report. All of it is
-built-in column functions.
+false reports is controlled: each string gets the chance that an ordinary name looks like
+this, and the Benjamini-Hochberg procedure over the strings of all documents picks which to
+report. All of it is built-in column functions.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,12 +26,27 @@ CANDIDATE = "[A-Za-z0-9+/_=-]{20,}"
 #: The first marks matches; the second stands in for it where a text has it. Both are private-use characters.
 _MARK, _STAND_IN = "\ue000", "\ue001"
 _ALPHABET = "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz+/-_="
-#: In ordinary text: chance that two letters are equal, and shares of letters up to f and of digits.
-_EQUAL_LETTERS, _HEX_LETTERS, _DIGITS = 0.065, 0.35, 0.03
+#: In ordinary names, how many bits of surprise each letter from a to z is after each letter from a to z. Counted in
+#: English, German, French, Spanish, Italian, Dutch and Portuguese words, with a share of any pair for abbreviations.
+_LETTER_PAIRS = (
+    "75457656575343757343566767 36672766357477477456377757 37674772574567377564577777 36752676367566467556477767 "
+    "56546666476453767244666567 37763467277476377455477767 36772765476565467445476777 37772777377465377464476777 "
+    "55454547776452467534757676 27762777376776367767377777 27763765476576367554475777 36652667377476467754577757 "
+    "24762777377646447756577777 46533537475675467743567766 65547657675442547354455777 37663675477477347354477767 "
+    "47776777577676676566176777 36652656376655467544566766 47363665375666547643466767 37662674377567467445576756 "
+    "45564557576442657344777777 37771777377776377667677777 27762775377675477457577777 46363576377567537652677557 "
+    "36664667476544437544576767 37771776377677577775375776"
+)
+#: In ordinary names, how often a digit, capital, small letter or sign is followed by each of these.
+_KINDS = ((0.7, 0.07, 0.08, 0.15), (0.05, 0.6, 0.28, 0.07), (0.03, 0.05, 0.85, 0.07), (0.2, 0.15, 0.55, 0.1))
+#: Encodings that a string can be read in, small and capital letters apart.
+_READINGS = 6
 #: Random strings stay within this many standard deviations in all three tests, but for one in a thousand.
 RANDOM_LIMIT = 3.5
-#: Share of false reports to accept among reported random strings.
+#: Share of false reports to accept among the reported random strings of all documents.
 FALSE_SHARE = 0.01
+#: Largest rarity told apart; its chance is still above zero as a double.
+_RAREST = 700.0
 
 
 def matches(text: Column, pattern: str) -> Column:
@@ -55,38 +72,52 @@ def _sum(values: Column, term) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda total, x: total + term(x))
 
 
+def _pair_costs() -> list[float]:
+    """Negative log chance in ordinary names of each character of the alphabet after each other, row by row."""
+    pairs = _LETTER_PAIRS.split(" ")
+    kind = lambda c: 0 if c.isdigit() else 1 if c.isupper() else 2 if c.islower() else 3
+
+    def chance(a: str, b: str) -> float:
+        if a.isalpha() and b.isalpha():
+            return 2.0 ** -int(pairs[ord(a.lower()) - ord("a")][ord(b.lower()) - ord("a")])
+        return (1 / 10, 1 / 26, 1 / 26, 1 / 5)[kind(b)]
+
+    return [-math.log(_KINDS[kind(a)][kind(b)] * chance(a, b)) for a in _ALPHABET for b in _ALPHABET]
+
+
 def _encoded(found: Column) -> Column:
-    """Candidates with a digit and a letter, as numbers in the encoding their characters suggest."""
+    """Candidates as numbers in the encoding their characters suggest."""
 
     def read(x: Column) -> Column:
         hexadecimal = x["value"].rlike("^([0-9a-f]+|[0-9A-F]+)$")
-        letters = F.when(hexadecimal, 16.0).when(x["value"].rlike("^[A-Z2-7]+=*$"), 32.0).otherwise(64.0)
-        value = F.when(hexadecimal, F.upper(x["value"])).otherwise(x["value"])
+        one_case = x["value"].rlike("^([0-9a-z]+|[0-9A-Z]+)$")
+        letters = F.when(hexadecimal, 16.0).when(x["value"].rlike("^[A-Z2-7]+=*$"), 32.0).when(one_case, 36.0).otherwise(64.0)
+        value = F.when(one_case, F.upper(x["value"])).otherwise(x["value"])
         codes = F.transform(F.split(value, ""), lambda c: F.instr(F.lit(_ALPHABET), c).cast("double"))
         return F.struct(
             x["start"].alias("start"), x["end"].alias("end"), letters.alias("letters"),
             F.length(x["value"]).cast("double").alias("n"), codes.alias("codes"),
-            F.length(F.regexp_replace(x["value"], "[^0-9]", "")).cast("double").alias("digits"),
         )
 
-    mixed = F.filter(found, lambda x: x["value"].rlike("[0-9]") & x["value"].rlike("[A-Za-z]"))
-    return F.transform(mixed, read)
+    return F.transform(found, read)
 
 
 def _counted(encoded: Column) -> Column:
-    """Adds what the tests need: squared letter counts, changes between alphabet halves, and products of neighbours."""
+    """Adds what the tests need: squared letter counts, changes between alphabet halves, products and costs of neighbours."""
+    costs = F.split(F.lit(" ".join(f"{cost:.3f}" for cost in _pair_costs())), " ").cast("array<double>")
 
     def count(x: Column) -> Column:
         codes, n = x["codes"], x["n"]
-        half = F.when(x["letters"] == 16, 8.5).when(x["letters"] == 32, 20.5).otherwise(32.5)
+        half = F.when(x["letters"] == 16, 8.5).when(x["letters"] == 32, 20.5).when(x["letters"] == 36, 18.5).otherwise(32.5)
         following = F.slice(codes, F.lit(2), F.size(codes) - 1)
         pairs = F.arrays_zip(F.slice(codes, F.lit(1), F.size(codes) - 1).alias("a"), following.alias("b"))
         squares = _sum(F.array_distinct(codes), lambda c: F.pow(F.size(F.filter(codes, lambda y: y == c)), F.lit(2.0)))
         return F.struct(
             x["start"].alias("start"), x["end"].alias("end"), x["letters"].alias("letters"), n.alias("n"),
-            x["digits"].alias("digits"), squares.alias("squares"),
+            squares.alias("squares"),
             _sum(pairs, lambda p: ((p["a"] > half) != (p["b"] > half)).cast("double")).alias("changes"),
             _sum(pairs, lambda p: p["a"] * p["b"]).alias("products"),
+            _sum(pairs, lambda p: F.get(costs, ((p["a"] - 1) * len(_ALPHABET) + p["b"] - 1).cast("int"))).alias("cost"),
             (_sum(codes, lambda c: c) / n).alias("mean"), (_sum(codes, lambda c: c * c) / n).alias("power"),
         )
 
@@ -94,7 +125,12 @@ def _counted(encoded: Column) -> Column:
 
 
 def _tested(counted: Column) -> Column:
-    """Candidates that pass all randomness tests, with the chance that ordinary text looks like them."""
+    """All candidates with their rarity: the negative log chance that an ordinary name looks as random, in tenths.
+
+    Key material has every string of an encoding equally often. How much more often it has this
+    one than ordinary names do is at least r for at most one in r ordinary names (Markov's
+    inequality), which gives the chance. Candidates that fail a randomness test have chance 1.
+    """
 
     def is_random(x: Column) -> Column:
         n, free = x["n"], x["letters"] - 1
@@ -104,24 +140,27 @@ def _tested(counted: Column) -> Column:
         serial = F.when(variance > 0, (x["products"] / (n - 1) - x["mean"] * x["mean"]) / variance * F.sqrt(n))
         return (uneven < RANDOM_LIMIT) & (F.abs(runs) < RANDOM_LIMIT) & (F.abs(serial) < RANDOM_LIMIT)
 
-    def text_chance(x: Column) -> Column:
-        n, digits = x["n"], x["digits"]
-        expected = _EQUAL_LETTERS * n * (n - 1) / 2
-        below = (expected - (x["squares"] - n) / 2) / F.sqrt(expected + 0.0018 * n * n * n)
-        even = F.when(below > 0, F.exp(-below * below / 2)).otherwise(1.0)
-        many_digits = F.when(digits > _DIGITS * n, F.exp(digits * (1 + F.log(_DIGITS * n / digits)) - _DIGITS * n)).otherwise(1.0)
-        return F.when(x["letters"] == 16, F.pow(F.lit(_HEX_LETTERS), n)).otherwise(even * many_digits)
+    def rarity(x: Column) -> Column:
+        # The first character counts as one of its alphabet in both.
+        gain = x["cost"] - (x["n"] - 1) * F.log(x["letters"]) - math.log(_READINGS)
+        return F.when(is_random(x), F.floor(F.greatest(F.lit(0.0), F.least(gain, F.lit(_RAREST))) * 10) / 10).otherwise(0.0)
 
-    return F.transform(
-        F.filter(counted, is_random),
-        lambda x: F.struct(x["start"].alias("start"), x["end"].alias("end"), text_chance(x).alias("chance")),
-    )
+    return F.transform(counted, lambda x: F.struct(x["start"].alias("start"), x["end"].alias("end"), rarity(x).alias("rarity")))
+
+
+def _reported_from(tested: DataFrame) -> DataFrame:
+    """One row with the least rarity to report, null for none: Benjamini-Hochberg over the candidates of all documents."""
+    counts = tested.select(F.explode("tested.rarity").alias("rarity")).groupBy("rarity").count()
 
+    def step(state: Column, x: Column) -> Column:
+        rarer = state["rarer"] + x["count"]
+        enough = F.exp(-x["rarity"]) * F.col("total") <= FALSE_SHARE * rarer
+        return F.struct(rarer.alias("rarer"), F.when(enough, x["rarity"]).otherwise(state["least"]).alias("least"))
 
-def _reported(tested: Column, chances: Column) -> Column:
-    """Benjamini-Hochberg: report all up to the last chance below its share of the accepted rate."""
-    limit = F.array_max(F.filter(chances, lambda p, k: p <= FALSE_SHARE * (k + 1) / F.size(chances)))
-    return F.filter(tested, lambda x: F.coalesce(x["chance"] <= limit, F.lit(False)))
+    start = F.struct(F.lit(0).cast("long").alias("rarer"), F.lit(None).cast("double").alias("least"))
+    return counts.agg(
+        F.sort_array(F.collect_list(F.struct("rarity", "count")), asc=False).alias("counts"), F.sum("count").alias("total")
+    ).select(F.aggregate("counts", start, step, lambda state: state["least"]).alias("least"))
 
 
 def _labelled(spans: Column, kind: str, order: int) -> Column:
@@ -135,7 +174,8 @@ def find_secrets(documents: DataFrame) -> DataFrame:
 
     ``known`` holds the matches of the known formats (assign, access, hex); ``spans`` adds
     random-looking strings outside them. Offsets count characters, ends are exclusive, spans
-    are ordered by start, then kind. A null or empty text has no spans.
+    are ordered by start, then kind. A null or empty text has no spans. Which random-looking
+    strings are reported depends on all documents given, which are read twice for it.
     """
     text = F.col("text")
     frame = documents.select(F.struct("*").alias("row")).withColumn("text", F.coalesce("row.text", F.lit("")))
@@ -150,11 +190,10 @@ def find_secrets(documents: DataFrame) -> DataFrame:
         F.array_sort(F.concat(*(_labelled(F.col(kind), kind, i) for i, kind in enumerate(("assign", "access", "hex"))))),
     )
     apart = lambda x: ~F.exists("known", lambda k: (k["start"] < x["end"]) & (x["start"] < k["end"]))
-    return (
-        frame.withColumn("tested", _tested(_counted(_encoded(F.filter("candidates", apart)))))
-        .withColumn("chances", F.sort_array(F.transform("tested", lambda x: x["chance"])))
-        .withColumn("random", _reported(F.col("tested"), F.col("chances")))
-        .select("row", "known", F.array_sort(F.concat("known", _labelled(F.col("random"), "random", 3))).alias("spans"))
+    tested = frame.select("row", "known", _tested(_counted(_encoded(F.filter("candidates", apart)))).alias("tested"))
+    random = F.filter("tested", lambda x: F.coalesce(x["rarity"] >= F.col("least"), F.lit(False)))
+    return tested.crossJoin(F.broadcast(_reported_from(tested))).select(
+        "row", "known", F.array_sort(F.concat("known", _labelled(random, "random", 3))).alias("spans")
     )
 
 

@@ -126,6 +126,19 @@ def test_secrets_known_and_random(spark):
     assert got[2].base_sha256 == got[3].base_sha256 == hashlib.sha256(b"").hexdigest()
 
 
+def test_random_keys_are_told_from_names_over_all_documents(spark):
+    # Keys and paths made up for this test.
+    rng = random.Random(4)
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
+    keys = ["".join(rng.choices(letters, k=n)) for n in (20, 24, 32) for _ in range(100)]
+    names = ["river", "garden", "update", "market", "winter", "report", "travel", "music"]
+    paths = [f"/20{rng.randint(10, 26)}/{rng.randint(10, 12)}/{rng.randint(10, 28)}/{rng.choice(names)}-{rng.choice(names)}" for _ in range(1000)]
+    frame = spark.createDataFrame(list(enumerate(keys + paths)), "doc_id long, text string")
+    found = {r.doc_id for r in secrets.secret_report(frame).where("spans like '%random%'").collect()}
+    assert not [i for i in found if i >= len(keys)]
+    assert [len([i for i in found if i // 100 == k]) >= least for k, least in enumerate((90, 95, 98))] == [True] * 3
+
+
 def test_personal_data_is_found_and_masked():
     # Addresses and numbers made up for this test; the card and account numbers have valid check digits.
     text = "mail é jo.doe@mail.example.com, 10.0.0.1 or 999.1.1.1, card 4111 1111 1111 1111, +1 (555) 010-9999, DE89 3704 0044 0532 0130 00"

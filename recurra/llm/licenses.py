@@ -51,6 +51,13 @@ SPELLINGS = {
     "organisation": "organization", "favour": "favor", "judgement": "judgment",
     "merchantibility": "merchantability", "http": "https", "v2": "version 2", "v3": "version 3",
 }
+#: A line that states a copyright: the word or sign before a year, another sign, a blank to fill in or a holder's name.
+#: Wrapped sentences also have lines that begin with "copyright notice" or with a list's "(c)"; those are wording.
+COPYRIGHT_LINE = (
+    "^[^\\p{L}\\p{N}(©]*(?:©|(?i:copyright|\\(c\\))[\\s,:]*(?i:by\\s+)?(?:©|(?i:\\(c\\)|copyright\\s+\\d)|[0-9\\[{<])"
+    "|(?i:copyright)[\\s:]+(?i:by\\s+)?(?!(?i:notices?|holders?|owners?|ownership|laws?|licen[sc]es?|statements?|interests?|and|or|in|to|is|of|act)\\b)\\p{Lu}"
+    "|\\((?i:c)\\)(?:\\s+(?:\\p{Lu}\\S*|and|of|the|rights|reserved\\.?))+\\s*$)"
+)
 
 
 def canonical_lines(text: Column) -> Column:
@@ -60,7 +67,7 @@ def canonical_lines(text: Column) -> Column:
         words = F.concat(F.lit(" "), F.trim(F.regexp_replace(F.lower(line), "[^\\p{L}\\p{N}]+", " ")), F.lit(" "))
         for variant, common in SPELLINGS.items():
             words = F.replace(words, F.lit(f" {variant} "), F.lit(f" {common} "))
-        return F.when(line.rlike("^\\W*(?i:copyright|\\(c\\)|©)"), "").otherwise(F.trim(words))
+        return F.when(line.rlike(COPYRIGHT_LINE), "").otherwise(F.trim(words))
 
     return F.transform(F.split(text, "\n"), canonical)
 

@@ -5,6 +5,7 @@ import itertools
 import os
 import random
 import re
+import textwrap
 import zlib
 from collections import Counter
 
@@ -198,3 +199,20 @@ def test_licence_notices_in_any_spelling(spark):
     rows = [(1, "Released under the MIT Licence"), (2, "Some text.\nCopyright 2020 A. Nobody\nLICENSED UNDER CC-BY-NC 4.0"), (3, "the MIT license"), (4, None)]
     got = licenses.licensed_texts(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted((r.doc_id, r.line, r.licence_id) for r in got) == [(1, 0, "MIT"), (2, 3, "CC-BY-NC-4.0")]
+
+
+def test_licences_at_any_line_width(spark):
+    texts = [(licence, text) for licence, known in licenses.KNOWN_TEXTS.items() for text in known if len(text) > 100]
+    rows = [(i, width, "Copyright (c) 2020 A. Nobody\n\n" + "\n".join(textwrap.fill(part, width) for part in text.split("\n")))
+            for i, (_, text) in enumerate(texts) for width in range(30, 121)]
+    frame = spark.createDataFrame([(1000 * i + width, text) for i, width, text in rows], "doc_id long, text string")
+    found = {(r.doc_id, r.licence_id) for r in licenses.licensed_texts(frame).where("line = 0").collect()}
+    assert found == {(1000 * i + width, texts[i][0]) for i, width, _ in rows}
+
+
+def test_copyright_lines_are_told_from_wording(spark):
+    stated = ["Copyright 2020 A. Nobody", "copyright (c) 1999-2001, x", " * Copyright © Somebody", "(c) 2020 Nobody", "© Nobody", "(C) Nobody and Sons Inc.",
+              "Copyright [yyyy] [name of copyright owner]", "Copyright The Authors", "Copyright by A. Nobody"]
+    wording = ["copyright notice and this permission notice", "COPYRIGHT HOLDERS BE LIABLE", "(c) You must retain, in the Source form", "Copyright and Related Rights", "copyright"]
+    frame = spark.createDataFrame([(line,) for line in stated + wording], "text string")
+    assert {r.text for r in frame.where(licenses.canonical_lines(frame.text)[0] == "").collect()} == set(stated)

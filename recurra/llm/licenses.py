@@ -8,10 +8,16 @@ own below other text.
 
 from __future__ import annotations
 
+import csv
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Known licences and notices, by SPDX identifier.
+#: Digests of whole licences and their standard headers, with and without titles and appendices, in several wrappings.
+#: They hold for canonical texts as ``joined_lines`` gives them.
+DIGESTS = Path(__file__).with_name("licence_digests.csv")
+#: Further licences and notices, by SPDX identifier.
 KNOWN_TEXTS = {
     "GPL-3.0-only": ["This work is licensed under the GNU General Public License, version 3."],
     "Apache-2.0": ["Licensed under the Apache License, Version 2.0."],
@@ -57,6 +63,7 @@ COPYRIGHT_LINE = (
     "^[^\\p{L}\\p{N}(©]*(?:©|(?i:copyright|\\(c\\))[\\s,:]*(?i:by\\s+)?(?:©|(?i:\\(c\\)|copyright\\s+\\d)|[0-9\\[{<])"
     "|(?i:copyright)[\\s:]+(?i:by\\s+)?(?!(?i:notices?|holders?|owners?|ownership|laws?|licen[sc]es?|statements?|interests?|and|or|in|to|is|of|act)\\b)\\p{Lu}"
     "|\\((?i:c)\\)(?:\\s+(?:\\p{Lu}\\S*|and|of|the|rights|reserved\\.?))+\\s*$)"
+    "|^\\W*(?i:all\\s+rights\\s+reserved)\\W*$"
 )
 
 
@@ -78,10 +85,15 @@ def joined_lines(lines: Column) -> Column:
 
 
 def known_digests(spark: SparkSession, known: dict[str, list[str]] | None = None) -> DataFrame:
-    """Digest and licence_id of every known text."""
+    """Digest and licence_id of every known text: of those given, or else of all that come with this module."""
     rows = [(licence, text) for licence, texts in (known or KNOWN_TEXTS).items() for text in texts]
     frame = spark.createDataFrame(rows, "licence_id string, text string")
-    return frame.select(F.sha2(joined_lines(canonical_lines(F.col("text"))), 256).alias("digest"), "licence_id").distinct()
+    digests = frame.select(F.sha2(joined_lines(canonical_lines(F.col("text"))), 256).alias("digest"), "licence_id")
+    if not known:
+        with DIGESTS.open(newline="") as file:
+            stored = [(row["digest"], row["licence_id"]) for row in csv.DictReader(file)]
+        digests = digests.union(spark.createDataFrame(stored, "digest string, licence_id string"))
+    return digests.distinct()
 
 
 def licensed_texts(documents: DataFrame, known: dict[str, list[str]] | None = None) -> DataFrame:
@@ -99,5 +111,5 @@ def licensed_texts(documents: DataFrame, known: dict[str, list[str]] | None = No
         .select("doc_id", "line", F.sha2("unit", 256).alias("digest"))
     )
     digests = known_digests(documents.sparkSession, known)
-    # The known texts are a constant of a few rows.
+    # The known texts are a constant of some hundred rows.
     return looked_up.join(F.broadcast(digests), "digest").select("doc_id", "line", "licence_id")

@@ -8,6 +8,7 @@ import re
 import textwrap
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -216,3 +217,16 @@ def test_copyright_lines_are_told_from_wording(spark):
     wording = ["copyright notice and this permission notice", "COPYRIGHT HOLDERS BE LIABLE", "(c) You must retain, in the Source form", "Copyright and Related Rights", "copyright"]
     frame = spark.createDataFrame([(line,) for line in stated + wording], "text string")
     assert {r.text for r in frame.where(licenses.canonical_lines(frame.text)[0] == "").collect()} == set(stated)
+
+
+@pytest.mark.skipif(not Path("/usr/share/common-licenses/GPL-3").exists(), reason="needs the licence texts of a Debian system")
+def test_whole_licences_are_known(spark):
+    names = {"Apache-2.0": "Apache-2.0", "GPL-2": "GPL-2.0-only", "GPL-3": "GPL-3.0-only", "LGPL-2.1": "LGPL-2.1-only", "LGPL-3": "LGPL-3.0-only",
+             "MPL-2.0": "MPL-2.0", "BSD": "BSD-3-Clause", "CC0-1.0": "CC0-1.0"}
+    texts = {name: Path("/usr/share/common-licenses", name).read_text() for name in names}
+    apache = texts["Apache-2.0"]
+    rows = [*texts.items(), ("Apache-2.0", apache[apache.index("1. Definitions"):]), ("Apache-2.0", apache[apache.index("   Licensed under"):]),
+            ("GPL-3", "\n\n".join(" ".join(part.split()) for part in texts["GPL-3"].split("\n\n")))]
+    frame = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(rows)], "doc_id long, text string")
+    found = {(r.doc_id, r.licence_id) for r in licenses.licensed_texts(frame).where("line = 0").collect()}
+    assert found == {(i, names[name]) for i, (name, _) in enumerate(rows)}

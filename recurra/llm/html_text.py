@@ -17,9 +17,9 @@ from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 
-FEATURES = ("words", "links", "words_before", "links_before", "words_after", "links_after", "furniture", "article")
+FEATURES = ("words", "links", "words_before", "links_before", "words_after", "links_after", "furniture", "article", "named")
 
-#: Blocks judged by hand: the eight features, then 1 for main text and 0 for the rest.
+#: Blocks outside elements named like page furniture, judged by hand: the other eight features, then 1 for main text and 0 for the rest.
 LABELLED_BLOCKS = [
     # Pages that mark their article: length does not matter inside it, furniture never counts.
     (60, 0.0, 9, 0.0, 45, 0.0, 0, 1, 1), (9, 0.0, 1, 1.0, 60, 0.0, 0, 1, 1), (1, 0.0, 30, 0.0, 40, 0.0, 0, 1, 1),
@@ -44,6 +44,20 @@ LABELLED_BLOCKS = [
     (30, 0.9, 5, 0.8, 4, 1.0, 0, 0, 0), (18, 0.7, 40, 0.0, 6, 1.0, 0, 0, 0), (4, 0.0, 2, 1.0, 2, 1.0, 0, 0, 0),
     (3, 0.0, 4, 0.0, 2, 0.0, 0, 0, 0), (5, 0.0, 45, 0.0, 2, 1.0, 0, 0, 0), (7, 0.2, 3, 0.0, 0, 0.0, 0, 0, 0),
 ]
+#: The same for blocks inside elements named like page furniture. On pages with an article the name is right, and they
+#: count as inside it. Elsewhere it may be that of a wrapper around the whole page, where long prose is main text.
+LABELLED_NAMED_BLOCKS = [
+    (45, 0.0, 8, 0.0, 60, 0.0, 0, 0, 1), (70, 0.05, 45, 0.0, 52, 0.0, 0, 0, 1), (30, 0.1, 70, 0.0, 25, 0.1, 0, 0, 1),
+    (22, 0.0, 5, 0.0, 28, 0.0, 0, 0, 1), (21, 0.0, 24, 0.0, 1, 1.0, 0, 0, 1), (40, 0.05, 35, 0.0, 2, 1.0, 0, 0, 1),
+    (26, 0.0, 30, 0.0, 0, 0.0, 0, 0, 1), (60, 0.0, 0, 0.0, 0, 0.0, 0, 0, 1), (90, 0.1, 2, 1.0, 3, 1.0, 0, 0, 1),
+    (1, 1.0, 21, 0.0, 1, 1.0, 0, 0, 0), (3, 0.0, 2, 1.0, 9, 0.0, 0, 0, 0), (12, 0.0, 1, 1.0, 9, 0.0, 0, 0, 0),
+    (5, 0.0, 45, 0.0, 30, 0.0, 0, 0, 0), (8, 0.0, 2, 1.0, 50, 0.0, 0, 0, 0), (14, 0.1, 60, 0.0, 0, 0.0, 0, 0, 0),
+    (30, 0.9, 5, 0.8, 4, 1.0, 0, 0, 0), (4, 0.0, 30, 0.0, 2, 1.0, 0, 0, 0), (15, 0.8, 1, 1.0, 22, 0.0, 0, 0, 0),
+    (80, 0.0, 50, 0.0, 20, 0.0, 0, 1, 0), (30, 0.0, 40, 0.0, 45, 0.0, 0, 1, 0), (6, 0.0, 70, 0.0, 40, 0.0, 0, 1, 0),
+    (4, 0.0, 4, 0.0, 4, 0.0, 0, 1, 0), (60, 0.0, 9, 0.0, 45, 0.0, 0, 1, 0), (2, 1.0, 2, 1.0, 2, 0.0, 0, 1, 0),
+    (25, 0.0, 25, 0.0, 10, 0.0, 0, 1, 0), (120, 0.1, 60, 0.0, 3, 0.0, 0, 1, 0), (9, 0.0, 1, 1.0, 60, 0.0, 0, 1, 0),
+    (55, 0.0, 9, 0.0, 60, 0.0, 1, 0, 0), (14, 0.1, 60, 0.0, 0, 0.0, 1, 0, 0), (30, 0.0, 40, 0.0, 45, 0.0, 1, 1, 0),
+]
 
 #: Elements whose content is not text of the page.
 _SILENT = frozenset("script style noscript template title textarea select button option svg math iframe object canvas audio video".split())
@@ -61,6 +75,9 @@ _FURNITURE_WORDS = re.compile(
     r"comments?|comment-\w+|replies|disqus|widget|toolbar|pagination|complementary|contentinfo|copyright|skip-?link)(?:$|[\s_-])", re.I
 )
 _ARTICLE_WORDS = re.compile(r"(?:^|[\s_-])(?:article|articlebody|post-?(?:body|content)|entry-?content|main-?content|story)(?:$|[\s_-])", re.I)
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: Ids of sections in an article name its topics, except for these.
+_COMMENTS_ID = re.compile(r"\bid\s*=\s*[\"']?(?:comments?|replies|respond|disqus\w*)(?:[\"'\s>]|$)", re.I)
 _EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _HIDDEN = re.compile(r"\shidden(?:[\s=/]|$)|display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", re.I)
 
@@ -68,6 +85,7 @@ _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(?P<close>/?)(?P<name>[A-Za-z][A-Za-z0-9:-]*)(?P<rest>(?:[^<>\"']|\"[^\"]*\"|'[^']*'|[\"'])*+)>|<[!?][^>]*>?", re.S
 )
 _NAMES = re.compile(r"\b(?:class|id|role|itemprop)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
+_ID = re.compile(r"\bid\s*=\s*(?:\"[^\"]*\"|'[^']*'|[^\s\"'>]+)", re.I)
 
 
 class Block(NamedTuple):
@@ -75,6 +93,7 @@ class Block(NamedTuple):
     link_words: int
     furniture: bool
     article: bool
+    named: bool
 
 
 class _Reader:
@@ -82,7 +101,8 @@ class _Reader:
 
     def __init__(self):
         self.blocks: list[Block] = []
-        self.open: list[tuple[str, bool, bool]] = []
+        self.open: list[tuple[str, bool, bool, bool]] = []
+        self.article_read = False
         self.parts: list[str] = []
         self.linked: list[str] = []
         self.links = 0
@@ -95,8 +115,9 @@ class _Reader:
     def end_block(self) -> None:
         text = " ".join(unescape("".join(self.parts)).split())
         if text:
-            _, furniture, article = self.open[-1] if self.open else ("", False, False)
-            self.blocks.append(Block(text, len(unescape(" ".join(self.linked)).split()), furniture, article))
+            _, furniture, article, named = self.open[-1] if self.open else ("", False, False, False)
+            self.blocks.append(Block(text, len(unescape(" ".join(self.linked)).split()), furniture, article, named))
+            self.article_read |= article and not furniture and not named
         self.parts, self.linked = [], []
 
     def start_tag(self, name: str, rest: str) -> None:
@@ -110,14 +131,22 @@ class _Reader:
         self.end_block()
         if name in _EMPTY or name == "p" and not rest:
             return
-        _, furniture, article = self.open[-1] if self.open else ("", False, False)
-        named = " ".join("".join(found) for found in _NAMES.findall(rest)) if rest else ""
-        own = name in ("article", "main") or bool(named and _ARTICLE_WORDS.search(named))
+        _, furniture, article, named = self.open[-1] if self.open else ("", False, False, False)
+        names = " ".join("".join(found) for found in _NAMES.findall(rest)) if rest else ""
+        own = name in ("article", "main") or bool(names and _ARTICLE_WORDS.search(names))
         page_part = name not in ("html", "body", "main", "article")
         furniture = furniture or name in _FURNITURE or name == "header" and not article or bool(
-            page_part and (named and _FURNITURE_WORDS.search(named) or rest and _HIDDEN.search(" " + rest))
+            page_part and rest and _HIDDEN.search(" " + rest)
         )
-        self.open.append((name, furniture, article or own))
+        if own and named and not article and not self.article_read:
+            # The page's article shows that the elements around it are wrappers. Later ones may be comments or teasers.
+            self.open = [(*element[:3], False) for element in self.open]
+            named = False
+        if page_part and names and _FURNITURE_WORDS.search(names) and not (article and name in _HEADINGS):
+            if article and name == "section" and not _COMMENTS_ID.search(rest):
+                names = " ".join("".join(found) for found in _NAMES.findall(_ID.sub("", rest)))
+            named = named or bool(_FURNITURE_WORDS.search(names))
+        self.open.append((name, furniture, article or own, named))
 
     def end_tag(self, name: str) -> None:
         if name == "a":
@@ -157,7 +186,10 @@ def page_blocks(html: str) -> list[Block]:
 
 def train_tree(spark: SparkSession, labelled: list[tuple] | None = None) -> tuple:
     """Fit the tree and return it as nested tuples (feature, threshold, left, right) with 0.0 or 1.0 as leaves."""
-    rows = [tuple(float(x) for x in row) for row in labelled or LABELLED_BLOCKS]
+    labelled = labelled or [
+        (*row[:-1], named, row[-1]) for named, blocks in enumerate((LABELLED_BLOCKS, LABELLED_NAMED_BLOCKS)) for row in blocks
+    ]
+    rows = [tuple(float(x) for x in row) for row in labelled]
     frame = spark.createDataFrame(rows, [*FEATURES, "label"]).coalesce(1)
     vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(frame)
     model = DecisionTreeClassifier(maxDepth=6, maxBins=64, seed=7).fit(vectors)
@@ -178,15 +210,25 @@ def main_text(html: str, tree: tuple) -> str:
         words = block.text.count(" ") + 1
         sizes.append((float(words), min(block.link_words / words, 1.0)))
     sizes.append((0.0, 0.0))
-    kept = []
-    for i, block in enumerate(blocks, start=1):
-        features = (*sizes[i], *sizes[i - 1], *sizes[i + 1], float(block.furniture), float(block.article))
-        node = tree
-        while isinstance(node, tuple):
-            node = node[2] if features[node[0]] <= node[1] else node[3]
-        if node:
-            kept.append(block.text)
-    return "\n\n".join(kept)
+
+    def kept(wrapped: bool) -> str:
+        texts = []
+        for i, block in enumerate(blocks, start=1):
+            article = block.article or block.named and not wrapped
+            features = (*sizes[i], *sizes[i - 1], *sizes[i + 1], float(block.furniture), float(article), float(block.named))
+            node = tree
+            while isinstance(node, tuple):
+                node = node[2] if features[node[0]] <= node[1] else node[3]
+            if node:
+                texts.append(block.text)
+        return "\n\n".join(texts)
+
+    text = kept(wrapped=False)
+    if any(block.named for block in blocks) and not any(block.article for block in blocks):
+        # Where most of the prose would go with the named elements, they are wrappers.
+        whole = kept(wrapped=True)
+        text = whole if len(whole) > 2 * len(text) else text
+    return text
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:

@@ -22,6 +22,23 @@ def test_main_text_without_page_furniture(spark):
     assert got[3].text == got[4].text == "" and len(got) == 5
 
 
+def test_names_of_wrappers_and_topics_are_no_furniture(spark):
+    prose = "This paragraph of the story has enough words to stand for itself, as prose on a page without any marks does."
+    inside = f"<h2 id='related-work'>Work</h2><h2 class='section-header'>Head</h2><section id='login'><p>{prose}</p></section>"
+    text = f"Work\n\nHead\n\n{prose}"
+    after = "<div id='comments'><article class='comment'>Nice story!</article></div>"
+    pages = {
+        f"<article>{inside}<section id='comments'>Nice!</section><div class='share'>Share this</div></article>{after}": text,
+        **{f"<div class='{name}'><{tag}>{inside}</{tag}><div class='sidebar'>More</div></div>{after}": text
+           for name in ("content-sidebar-wrap", "has-sidebar", "no-sidebar") for tag in ("article", "main")},
+        f"<div class='has-sidebar'><p>{prose}</p><p>{prose}</p><div><a href='/'>Next</a></div></div>": f"{prose}\n\n{prose}",
+        f"<div class='cookie-notice'>{prose}</div><article>{inside}</article><div class='comments'>{prose}</div>": text,
+        f"<div class='cookie-notice'>{prose}</div><p>{prose}</p><p>{prose}</p>": f"{prose}\n\n{prose}",
+    }
+    tree = html_text.train_tree(spark)
+    assert [html_text.main_text(html, tree) for html in pages] == list(pages.values())
+
+
 def test_preference_pairs_share_their_prompt(spark):
     # Chat turns made up for this test.
     schema = "pair_id long, turn long, role string, text string"

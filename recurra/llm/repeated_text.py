@@ -26,6 +26,8 @@ LENGTH = 200
 ANCHOR = 64
 #: Text around anchors that is sorted at once; one anchor's texts always stay together.
 SORTED_BYTES = 4_000_000
+#: Different stretches around one anchor that are still sorted together. With more, strings are compared by their digests.
+SORTED_KINDS = 10_000
 
 _PLACE = np.uint64((1 << 28) - 1)
 
@@ -91,6 +93,21 @@ def _cut_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             )
 
 
+def _cut_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Digests of all strings that start in the listed runs, one row per string."""
+    for batch in batches:
+        for row in batch.to_pylist():
+            raw = row["text"].encode()
+            for run in row["runs"]:
+                starts = range(run["start"], run["start"] + run["more"] + 1)
+                digests = [hashlib.blake2b(raw[k:k + LENGTH], digest_size=16).digest() for k in starts]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([row["key"]] * len(starts), pa.int64()), pa.array(starts, pa.int32()),
+                     pa.array([run["single"]] * len(starts), pa.bool_()), pa.array(digests, pa.binary())],
+                    ["key", "start", "single", "digest"],
+                )
+
+
 def common_extension(texts: Texts, a: np.ndarray, b: np.ndarray, limit: int) -> np.ndarray:
     """How many bytes from a and from b on are equal, up to ``limit``: binary search over hashes."""
     low, step = np.zeros(len(a), np.int64), 1 << (limit.bit_length() - 1)
@@ -214,6 +231,8 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     Runs of strings around an anchor that occurs once are unique. Where the whole stretch
     around an anchor occurs again, all of it is repeated, which settles copies by counting.
     Only stretches that differ around an equal anchor are compared as texts, one of each kind.
+    Where an anchor has very many kinds, their strings are counted by digest instead, which
+    spreads them over tasks.
     """
     runs = stored(texts.mapInArrow(_find_runs, "key long, start int, more int, place int, anchor long, stretch long"), "runs")
     anchors = runs.groupBy("anchor").agg(F.count("*").alias("n")).filter("n > 1").select("anchor")
@@ -223,14 +242,28 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     copied = shared.join(kinds.filter("n > 1").select("anchor", "stretch"), ["anchor", "stretch"]).select(
         "key", "start", (F.col("start") + F.col("more") + LENGTH).alias("end")
     )
-    differing = kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).filter("kinds > 1").select("anchor")
+    differing = kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).filter("kinds > 1")
     run = F.struct("anchor", "run.place", "run.more", "run.start", (F.col("n") == 1).alias("single"))
-    by_text = kinds.join(differing, "anchor").groupBy("run.key").agg(F.collect_list(run).alias("runs"))
+
+    def runs_by_text(anchors: DataFrame) -> DataFrame:
+        return kinds.join(anchors.select("anchor"), "anchor").groupBy("run.key").agg(F.collect_list(run).alias("runs"))
+
+    by_text = runs_by_text(differing.filter(F.col("kinds") <= SORTED_KINDS))
     stretches = texts.join(by_text.hint("shuffle_hash"), "key").select("key", "text", "runs").mapInArrow(
         _cut_stretches, "key long, anchor long, place int, more int, start int, single boolean, bytes binary"
     )
     compared = stretches.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_compare, "key long, start int, end int")
-    return copied.union(compared)
+    spans = copied.union(compared)
+    crowded = differing.filter(F.col("kinds") > SORTED_KINDS)
+    if not crowded.isEmpty():
+        strings = stored(
+            texts.join(runs_by_text(crowded).hint("shuffle_hash"), "key").select("key", "text", "runs").mapInArrow(
+                _cut_strings, "key long, start int, single boolean, digest binary"
+            ), "strings"
+        )
+        repeated = strings.groupBy("digest").agg(F.count("*").alias("n")).filter("n > 1").select("digest")
+        spans = spans.union(strings.filter("single").join(repeated, "digest").select("key", "start", (F.col("start") + LENGTH).alias("end")))
+    return spans
 
 
 def _kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -65,7 +65,9 @@ def test_large_families_are_compared_in_blocks(documents, monkeypatch):
     assert {i: r.component_id for i, r in by_id(near_duplicates.near_duplicates(documents)).items()} == want
 
 
-def test_repeated_passages_equal_brute_force(documents, texts):
+@pytest.mark.parametrize("sorted_kinds", [repeated_text.SORTED_KINDS, 2, 1])
+def test_repeated_passages_equal_brute_force(documents, texts, sorted_kinds, monkeypatch):
+    monkeypatch.setattr(repeated_text, "SORTED_KINDS", sorted_kinds)
     raw = {i: (text or "").encode() for i, text in texts.items()}
     seen = Counter(b[k:k + 200] for b in raw.values() for k in range(len(b) - 199))
     got = by_id(repeated_text.without_repeats(documents))

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from recurra.llm import near_duplicates as near
-from recurra.llm import decontamination, html_text, licenses, packing, quality, repeated_text, secrets
+from recurra.llm import decontamination, html_text, licenses, mixing, packing, quality, repeated_text, secrets
 from recurra.llm import personal_data as pii
 
 
@@ -58,3 +58,8 @@ def licensed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without repeated passages; see :mod:`recurra.llm.repeated_text`."""
     return repeated_text.without_repeats(_table(spark, folder, "documents")).drop("text")
+
+
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Words that a mix of the documents' sources takes of each document; see :mod:`recurra.llm.mixing`."""
+    return mixing.mix_report(_table(spark, folder, "documents"), weights=(3, 1, 2), share=1.5)

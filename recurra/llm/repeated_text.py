@@ -26,8 +26,11 @@ LENGTH = 200
 ANCHOR = 64
 #: Text around anchors that is sorted at once; one anchor's texts always stay together.
 SORTED_BYTES = 4_000_000
-#: Different stretches around one anchor that are still sorted together. With more, strings are compared by their digests.
+#: Different stretches around one anchor that are still sorted together. With more, their strings are told apart by a second
+#: anchor first, and those that share it are compared by their digests.
 SORTED_KINDS = 10_000
+#: The second anchor reaches from a string's first cut to its last; one place in so many is a cut, by the bytes that follow it.
+CUT_EVERY, CUT_BYTES = 24, 8
 
 _PLACE = np.uint64((1 << 28) - 1)
 
@@ -93,19 +96,45 @@ def _cut_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             )
 
 
+def _second_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The strings of the listed runs, one row for each row of strings with the same first and last cut.
+
+    Cuts depend on the bytes at their place alone, so equal strings have equal text between them.
+    """
+    for batch in batches:
+        for texts, row in zip(slices(batch.column("text"), 1), batch.select(["key", "runs"]).to_pylist(), strict=True):
+            at = np.arange(max(len(texts.data) - CUT_BYTES + 1, 0))
+            cuts = np.flatnonzero(texts.hashes(at, at + CUT_BYTES) % np.uint64(CUT_EVERY) == 0)
+            for run in row["runs"]:
+                starts = np.arange(run["start"], run["start"] + run["more"] + 1)
+                low = np.searchsorted(cuts, starts)
+                high = np.searchsorted(cuts, starts + LENGTH - CUT_BYTES, "right") - 1
+                has_cut = low <= high
+                # A string without a cut is its own second anchor.
+                first = np.where(has_cut, np.append(cuts, 0)[low], starts)
+                last = np.where(has_cut, np.append(cuts, 0)[high] + CUT_BYTES, starts + LENGTH)
+                new = np.flatnonzero(np.concatenate([[True], (first[1:] != first[:-1]) | (last[1:] != last[:-1])]))
+                more = np.diff(np.append(new, len(starts))) - 1
+                second = texts.hashes(first[new], last[new]).view(np.int64)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(new), row["key"])), pa.array(starts[new].astype(np.int32)), pa.array(more.astype(np.int32)),
+                     pa.array(np.full(len(new), run["single"])), pa.array(second)],
+                    ["key", "start", "more", "single", "second"],
+                )
+
+
 def _cut_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Digests of all strings that start in the listed runs, one row per string."""
     for batch in batches:
         for row in batch.to_pylist():
             raw = row["text"].encode()
-            for run in row["runs"]:
-                starts = range(run["start"], run["start"] + run["more"] + 1)
-                digests = [hashlib.blake2b(raw[k:k + LENGTH], digest_size=16).digest() for k in starts]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([row["key"]] * len(starts), pa.int64()), pa.array(starts, pa.int32()),
-                     pa.array([run["single"]] * len(starts), pa.bool_()), pa.array(digests, pa.binary())],
-                    ["key", "start", "single", "digest"],
-                )
+            strings = [(k, run["single"]) for run in row["runs"] for k in range(run["start"], run["start"] + run["more"] + 1)]
+            digests = [hashlib.blake2b(raw[k:k + LENGTH], digest_size=16).digest() for k, _ in strings]
+            starts, single = zip(*strings)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([row["key"]] * len(starts), pa.int64()), pa.array(starts, pa.int32()), pa.array(single, pa.bool_()), pa.array(digests, pa.binary())],
+                ["key", "start", "single", "digest"],
+            )
 
 
 def common_extension(texts: Texts, a: np.ndarray, b: np.ndarray, limit: int) -> np.ndarray:
@@ -226,15 +255,16 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def repeated_spans(texts: DataFrame) -> DataFrame:
-    """Spans (key, start, end) in bytes of texts (key, text) that repeat; spans may overlap.
+    """Spans (key, start, end) in bytes of texts (key, text, ...) that repeat; spans may overlap.
 
     Runs of strings around an anchor that occurs once are unique. Where the whole stretch
     around an anchor occurs again, all of it is repeated, which settles copies by counting.
     Only stretches that differ around an equal anchor are compared as texts, one of each kind.
-    Where an anchor has very many kinds, their strings are counted by digest instead, which
-    spreads them over tasks.
+    Where an anchor has very many kinds, such as a line that stands in a third of all texts,
+    most of their strings differ in a second anchor, which takes in the text beside the first.
+    The others are counted by digest, which spreads them over tasks.
     """
-    runs = stored(texts.mapInArrow(_find_runs, "key long, start int, more int, place int, anchor long, stretch long"), "runs")
+    runs = stored(texts.select("key", "text").mapInArrow(_find_runs, "key long, start int, more int, place int, anchor long, stretch long"), "runs")
     anchors = runs.groupBy("anchor").agg(F.count("*").alias("n")).filter("n > 1").select("anchor")
     shared = stored(runs.join(anchors, "anchor"), "shared-runs")
     first = F.min(F.struct("key", "start", "more", "place")).alias("run")
@@ -243,23 +273,30 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
         "key", "start", (F.col("start") + F.col("more") + LENGTH).alias("end")
     )
     differing = kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).filter("kinds > 1")
-    run = F.struct("anchor", "run.place", "run.more", "run.start", (F.col("n") == 1).alias("single"))
 
-    def runs_by_text(anchors: DataFrame) -> DataFrame:
-        return kinds.join(anchors.select("anchor"), "anchor").groupBy("run.key").agg(F.collect_list(run).alias("runs"))
+    def with_runs(runs: DataFrame, columns: str = "start, more, single") -> DataFrame:
+        """Texts that have some of the listed runs (key, start, ...), each with its runs."""
+        by_text = runs.groupBy("key").agg(F.expr(f"collect_list(struct({columns}))").alias("runs"))
+        # All columns of the texts are kept, so that every such join reads one shuffle of them.
+        return texts.join(by_text.hint("shuffle_hash"), "key").select(*texts.columns, "runs")
 
-    by_text = runs_by_text(differing.filter(F.col("kinds") <= SORTED_KINDS))
-    stretches = texts.join(by_text.hint("shuffle_hash"), "key").select("key", "text", "runs").mapInArrow(
+    kinds = kinds.select("anchor", "run.*", (F.col("n") == 1).alias("single"))
+    sorted_kinds = kinds.join(differing.filter(F.col("kinds") <= SORTED_KINDS), "anchor")
+    stretches = with_runs(sorted_kinds, "anchor, place, more, start, single").mapInArrow(
         _cut_stretches, "key long, anchor long, place int, more int, start int, single boolean, bytes binary"
     )
     compared = stretches.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_compare, "key long, start int, end int")
     spans = copied.union(compared)
     crowded = differing.filter(F.col("kinds") > SORTED_KINDS)
     if not crowded.isEmpty():
+        seconds = stored(
+            with_runs(kinds.join(crowded, "anchor")).mapInArrow(_second_anchors, "key long, start int, more int, single boolean, second long"),
+            "second-anchors",
+        )
+        shared_seconds = seconds.groupBy("second").agg(F.count("*").alias("n")).filter("n > 1").select("second")
         strings = stored(
-            texts.join(runs_by_text(crowded).hint("shuffle_hash"), "key").select("key", "text", "runs").mapInArrow(
-                _cut_strings, "key long, start int, single boolean, digest binary"
-            ), "strings"
+            with_runs(seconds.join(shared_seconds, "second")).mapInArrow(_cut_strings, "key long, start int, single boolean, digest binary"),
+            "strings",
         )
         repeated = strings.groupBy("digest").agg(F.count("*").alias("n")).filter("n > 1").select("digest")
         spans = spans.union(strings.filter("single").join(repeated, "digest").select("key", "start", (F.col("start") + LENGTH).alias("end")))
@@ -294,7 +331,7 @@ def without_repeats(documents: DataFrame) -> DataFrame:
     """
     text = F.coalesce("text", F.lit(""))
     texts = documents.select("doc_id", text.alias("text")).withColumn("key", F.xxhash64("doc_id", "text"))
-    spans = repeated_spans(texts.select("key", "text")).groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-    return texts.join(spans.hint("shuffle_hash"), "key", "left").select("doc_id", "text", "spans").mapInArrow(
+    spans = repeated_spans(texts).groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    return texts.join(spans.hint("shuffle_hash"), "key", "left").select(*texts.columns, "spans").mapInArrow(
         _kept, "doc_id long, text binary, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
     )

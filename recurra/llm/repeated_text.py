@@ -289,14 +289,13 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     spans = copied.union(compared)
     crowded = differing.filter(F.col("kinds") > SORTED_KINDS)
     if not crowded.isEmpty():
-        seconds = stored(
-            with_runs(kinds.join(crowded, "anchor")).mapInArrow(_second_anchors, "key long, start int, more int, single boolean, second long"),
-            "second-anchors",
+        # Not written on the way: in one plan with the other joins, these read the same shuffle of the texts.
+        seconds = with_runs(kinds.join(crowded, "anchor")).mapInArrow(
+            _second_anchors, "key long, start int, more int, single boolean, second long"
         )
         shared_seconds = seconds.groupBy("second").agg(F.count("*").alias("n")).filter("n > 1").select("second")
-        strings = stored(
-            with_runs(seconds.join(shared_seconds, "second")).mapInArrow(_cut_strings, "key long, start int, single boolean, digest binary"),
-            "strings",
+        strings = with_runs(seconds.join(shared_seconds, "second")).mapInArrow(
+            _cut_strings, "key long, start int, single boolean, digest binary"
         )
         repeated = strings.groupBy("digest").agg(F.count("*").alias("n")).filter("n > 1").select("digest")
         spans = spans.union(strings.filter("single").join(repeated, "digest").select("key", "start", (F.col("start") + LENGTH).alias("end")))

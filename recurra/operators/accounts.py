@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from recurra.functions.dates import AsOf
@@ -142,77 +142,74 @@ def paginate(companies: DataFrame, page: int = 1, page_size: int = DEFAULT_PAGE_
     return with_one_row(numbered, totals).select("company_id", "name", "position", "total", "pages")
 
 
-# Queries up to this length are answered from an index of all name substrings of
-# that length; longer ones go through the rarest of their trigrams.
-SHORT_QUERY = 3
+#: Texts up to this length are looked up among all pieces of the names; longer ones by their first characters of this length.
+START = 3
 
 # Most wildcard patterns without a three-character literal run broadcast at once.
 LOOSE_BROADCAST_LIMIT = 50_000
 
 
-def _substrings(text_col, length: int):
-    """All substrings of ``length`` characters of a string column (empty when shorter)."""
-    n = F.length(text_col)
-    return F.when(
-        n >= length, F.transform(F.sequence(F.lit(1), n - length + 1), lambda i: F.substring(text_col, i, length))
-    ).otherwise(F.array())
+def _pieces(length: int) -> Column:
+    """All different pieces of ``lname`` with ``length`` characters (none when it is shorter)."""
+    at = F.sequence(F.lit(1), F.length("lname") - length + 1)
+    return F.array_distinct(
+        F.when(F.length("lname") >= length, F.transform(at, lambda i: F.substring("lname", i, length))).otherwise(F.array())
+    )
 
 
-def _trigram_candidates(names: DataFrame, rows: DataFrame) -> DataFrame:
-    """(query, id, lname, lq) for names holding the rarest trigram of each row's ``anchor``.
+def names_containing(names: DataFrame, texts: DataFrame) -> DataFrame:
+    """(text, id, lname) for every name that contains one of the distinct ``texts`` of ``START`` characters or more.
 
-    ``anchor`` is a literal run (three characters or more) that every match must
-    contain, so the candidates are a superset of the matches.
+    Where a name holds the first characters of some texts, its pieces of those texts' lengths
+    are joined with the texts as wholes, so a common name part meets only texts that it equals.
     """
-    grams = names.select("id", "lname", F.explode(F.array_distinct(_substrings(F.col("lname"), 3))).alias("gram"))
-    freq = grams.groupBy("gram").agg(F.count(F.lit(1)).alias("freq"))
-    chosen = (
-        rows.select("query", "lq", F.explode(F.array_distinct(_substrings(F.col("anchor"), 3))).alias("gram"))
-        .join(freq, "gram", "left")
-        .withColumn("freq", F.coalesce("freq", F.lit(0)))
-        .groupBy("query", "lq")
-        .agg(F.min_by("gram", F.struct("freq", "gram")).alias("gram"))
+    lengths = texts.groupBy(F.left("text", F.lit(START)).alias("start")).agg(F.collect_set(F.length("text")).alias("lengths"))
+    at = F.sequence(F.lit(1), F.length("lname") - START + 1)
+    starts = names.where(F.length("lname") >= START).select("id", "lname", F.explode(at).alias("at"))
+    pieces = (
+        starts.withColumn("start", F.substring("lname", F.col("at"), F.lit(START)))
+        .join(lengths, "start")
+        .select("id", "lname", "at", F.explode("lengths").alias("length"))
+        .where(F.col("at") + F.col("length") - 1 <= F.length("lname"))
+        .select("id", "lname", F.substring("lname", F.col("at"), F.col("length")).alias("text"))
     )
-    return chosen.join(grams, "gram")
+    return pieces.join(texts, "text").distinct()
 
 
 def _pattern_matches(names: DataFrame, misses: DataFrame) -> DataFrame:
-    """(query, id) for every name matching ``'%' + lq + '%'``, without blind pairing.
-
-    A query without ``%``, ``_`` or a backslash matches exactly the names that
-    contain it: up to three characters it joins an index of (substring, lowest
-    id) built from the names; longer, it checks only the candidates sharing its
-    rarest trigram, with a plain ``contains``. A query with wildcards is anchored
-    on its longest literal run: with three characters or more, its candidates are
-    checked with ``LIKE``; only patterns without such a run are matched against
-    all names, broadcast in buckets of bounded size.
+    """(query, id) with the lowest id for every match of ``'%' + lq + '%'``, without blind pairing.
+
+    A query without wildcards inside matches the names that contain it, so it meets one row
+    of an index from pieces of names to their lowest id. A query with wildcards is checked
+    with ``LIKE`` against the names that contain its rarest literal run; only patterns
+    without a run of three characters are matched against all names, broadcast in buckets
+    of bounded size.
     """
     special = "[%_]"
-    wild = F.col("lq").rlike(special)
-    runs = F.split(F.col("lq"), special)
-    anchor = F.aggregate(
-        runs, F.lit(""), lambda best, r: F.when(F.length(r) > F.length(best), r).otherwise(best)
-    )
-    rows = misses.withColumn("wild", wild).withColumn("anchor", F.when(wild, anchor).otherwise(F.col("lq")))
+    # The pattern begins and ends with % in any case.
+    rows = misses.withColumn("lq", F.regexp_replace("lq", "^%+|%+$", "")).withColumn("wild", F.col("lq").rlike(special))
     plain, wildcard = rows.where(~F.col("wild")), rows.where(F.col("wild"))
     length = F.length("lq")
 
     found = [plain.where(length == 0).crossJoin(F.broadcast(names.agg(F.min("id").alias("id")))).select("query", "id")]
-    for n in range(1, SHORT_QUERY + 1):
-        index = (
-            names.select("id", F.explode(F.array_distinct(_substrings(F.col("lname"), n))).alias("lq"))
-            .groupBy("lq")
-            .agg(F.min("id").alias("id"))
-        )
+    for n in range(1, START):
+        index = names.select("id", F.explode(_pieces(n)).alias("lq")).groupBy("lq").agg(F.min("id").alias("id"))
         found.append(plain.where(length == n).join(index, "lq").select("query", "id"))
-    long_plain = _trigram_candidates(names, plain.where(length > SHORT_QUERY))
-    found.append(long_plain.where(F.col("lname").contains(F.col("lq"))).select("query", "id"))
+
+    runs = wildcard.select("query", "lq", F.filter(F.split("lq", special), lambda run: F.length(run) >= START).alias("runs"))
+    anchored = runs.where(F.size("runs") > 0).select("query", "lq", F.explode("runs").alias("text"))
+    long_plain = plain.where(length >= START).select("query", F.col("lq").alias("text"))
+    containing = names_containing(names, long_plain.select("text").union(anchored.select("text")).distinct())
+    index = containing.groupBy("text").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("names"))
+    found.append(long_plain.join(index, "text").select("query", "id"))
+    # A run that no name contains has no rank here and rules the pattern out.
+    rarest = F.min_by("text", F.struct(F.coalesce("names", F.lit(0)), "text")).alias("text")
+    chosen = anchored.join(index, "text", "left").groupBy("query", "lq").agg(rarest)
     # A backslash is text, not an escape.
     like = F.like("lname", F.concat(F.lit("%"), F.replace("lq", F.lit("\\"), F.lit("\\\\")), F.lit("%")))
-    anchored = _trigram_candidates(names, wildcard.where(F.length("anchor") >= 3))
-    found.append(anchored.where(like).select("query", "id"))
-    loose = wildcard.where(F.length("anchor") < 3).select("query", "lq")
-    # These patterns have no anchor to join on, so each is matched against every
+    found.append(chosen.join(containing, "text").where(like).select("query", "id"))
+    loose = runs.where(F.size("runs") == 0).select("query", "lq")
+    # These patterns have no run to join on, so each is matched against every
     # name. They are broadcast in hash buckets of about LOOSE_BROADCAST_LIMIT
     # patterns, so no broadcast grows with the number of such patterns.
     buckets = max(1, -(-loose.count() // LOOSE_BROADCAST_LIMIT))
@@ -232,13 +229,9 @@ def resolve_companies(companies: DataFrame, queries: DataFrame, query_col: str =
     lower-cased name; the misses go through :func:`_pattern_matches`.
     """
     q = queries.select(F.col(query_col).alias("query")).where(F.col("query").isNotNull()).distinct()
-    names = companies.select("id", F.lower("name").alias("lname"))
-    exact = (
-        q.withColumn("lname", F.lower("query"))
-        .join(names, "lname")
-        .groupBy("query")
-        .agg(F.min("id").alias("exact_id"))
-    )
+    # Accounts that share a name count once, by their lowest id.
+    names = companies.where(F.col("name").isNotNull()).groupBy(F.lower("name").alias("lname")).agg(F.min("id").alias("id"))
+    exact = q.withColumn("lname", F.lower("query")).join(names, "lname").select("query", F.col("id").alias("exact_id"))
     misses = q.join(exact, "query", "left_anti").withColumn("lq", F.lower("query"))
     pattern = _pattern_matches(names, misses).groupBy("query").agg(F.min("id").alias("pattern_id"))
 

@@ -45,3 +45,19 @@ REFERENCE_SQL = {
     "name_search": NAME_SEARCH_SQL,
     "paginate": PAGINATE_SQL,
 }
+
+ACCOUNT_SURVIVAL_SQL = """
+WITH cur AS (
+  SELECT DISTINCT ON (company_id) company_id, status, end_date FROM subscriptions ORDER BY company_id, start_date DESC, id DESC),
+lives AS (
+  SELECT plan_tier, coalesce(status = 'canceled' AND end_date <= DATE '2026-06-30', false) AS churned,
+         greatest(0, date_diff('month', signup_date, CASE WHEN churned THEN end_date ELSE DATE '2026-06-30' END)) AS lifetime
+  FROM companies c LEFT JOIN cur ON cur.company_id = c.id WHERE signup_date <= DATE '2026-06-30'),
+spine AS (SELECT plan_tier, unnest(range(0, max(lifetime) + 1)) AS month FROM lives GROUP BY plan_tier),
+counted AS (
+  SELECT s.plan_tier, month, count(*) FILTER (WHERE lifetime >= month) AS at_risk,
+         count(*) FILTER (WHERE churned AND lifetime = month) AS churned
+  FROM spine s JOIN lives l ON l.plan_tier = s.plan_tier GROUP BY 1, 2)
+SELECT plan_tier, month, at_risk, churned,
+       product(1 - churned / at_risk) OVER (PARTITION BY plan_tier ORDER BY month) AS survival
+FROM counted"""

@@ -110,3 +110,29 @@ SELECT company_id, CAST(timestamp AS DATE) AS day, count(*) AS events, count(DIS
 FROM first_copies
 GROUP BY 1, 2
 """
+
+PLAN_AT_EVENT_SQL = """
+WITH first_copies AS (
+    SELECT DISTINCT ON (event_id) * FROM product_events ORDER BY event_id, received_at
+),
+changes AS (
+    SELECT DISTINCT ON (company_id, event_date) company_id, event_date, new_plan
+    FROM subscription_events ORDER BY company_id, event_date, subscription_event_id DESC
+)
+SELECT coalesce(c.new_plan, 'none') AS plan, feature_name, count(*) AS events,
+       count(DISTINCT user_id) AS active_users, count(DISTINCT e.company_id) AS accounts
+FROM (SELECT *, CAST(timestamp AS DATE) AS day FROM first_copies WHERE feature_name <> '') e
+ASOF LEFT JOIN changes c ON e.company_id = c.company_id AND e.day >= c.event_date
+GROUP BY 1, 2
+"""
+
+ACTIVE_USERS_ANY_RANGE_SQL = """
+WITH months AS (SELECT unnest(range(DATE '2025-07-01', DATE '2026-07-01', INTERVAL 1 MONTH)) AS month),
+ranges AS (
+    SELECT CAST(a.month AS DATE) AS first_day, last_day(b.month) AS last_day FROM months a JOIN months b ON a.month <= b.month
+),
+active AS (SELECT DISTINCT user_id, CAST(timestamp AS DATE) AS day FROM product_events)
+SELECT first_day, last_day, count(DISTINCT user_id) AS active_users
+FROM ranges LEFT JOIN active ON day BETWEEN first_day AND last_day
+GROUP BY 1, 2
+"""

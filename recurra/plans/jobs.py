@@ -12,13 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recurra.functions.rules import SCORE_FEATURES
-from recurra.operators import accounts, billing, churn, engagement, health, profiles, revenue, segments
+from recurra.operators import accounts, billing, churn, duplicates, engagement, health, plan_usage, profiles, revenue, segments, survival
 from recurra.plans import churn_forecast as forecast
 from recurra.plans import churn_prediction, segmentation
 from recurra.session import fresh_run_dir
-from recurra.sources import daily_usage, ingest, predictions, quality, snapshots
+from recurra.sources import active_days, daily_usage, ingest, predictions, quality, snapshots
 from recurra.sources.tables import Tables, load_tables, table_path
-from recurra.streaming import daily_actives, ingest as stream_ingest
+from recurra.streaming import daily_actives, ingest as stream_ingest, sessions
 
 
 def _tables(spark: SparkSession, root: str) -> Tables:
@@ -360,6 +360,29 @@ def account_daily_usage(spark: SparkSession, root: str, store: str | None = None
     return daily_usage.account_daily_usage(spark, target)
 
 
+def plan_at_event(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return plan_usage.plan_at_event(t.product_events, t.subscription_events)
+
+
+def active_users_any_range(spark: SparkSession, root: str, as_of=None, ranges=None, store: str | None = None) -> DataFrame:
+    """Distinct active users per range of days; a given ``store`` answers without the usage log."""
+    if store is None:
+        store = fresh_run_dir(spark, "active-days")
+        active_days.add_active_days(_tables(spark, root).product_events, store)
+    return active_days.active_users(spark, store, active_days.month_ranges(as_of) if ranges is None else ranges)
+
+
+def duplicate_accounts(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return duplicates.duplicate_accounts(t.companies, t.users)
+
+
+def account_survival(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    t = _tables(spark, root)
+    return survival.account_survival(t.companies, t.subscriptions, as_of)
+
+
 def revenue_by_plan_series(spark: SparkSession, root: str, as_of=None, months: int = 12) -> DataFrame:
     return revenue.revenue_by_plan_series(_tables(spark, root).subscription_events, as_of, months)
 
@@ -399,6 +422,11 @@ def daily_actives_stream(spark: SparkSession, root: str, target: str | None = No
     )
 
 
+def usage_sessions(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    out = target or fresh_run_dir(spark, "sessions")
+    return sessions.usage_sessions(spark, _usage_log(root), f"{out}/store", f"{out}/checkpoint")
+
+
 # Stored predictions and the views over them
 
 def prediction_store(

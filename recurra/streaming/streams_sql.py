@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the final state of the two usage-log streams.
+"""Reference SQL (DuckDB dialect) for the final state of the usage-log streams.
 
 Once a stream is drained, its tables must equal these batch statements over the
 whole log, whatever the batch boundaries and restarts were.
@@ -23,3 +23,16 @@ flagged AS (
 SELECT day, CAST(count(DISTINCT user_id) FILTER (WHERE counted) AS BIGINT) AS active_users,
        CAST(count(DISTINCT event_id) FILTER (WHERE NOT counted) AS BIGINT) AS late_dropped
 FROM flagged GROUP BY day HAVING count(*) FILTER (WHERE counted) > 0"""
+
+# An event counts when received at most 3 days after it happened.
+USAGE_SESSIONS_SQL = """
+WITH first_copies AS (
+  SELECT DISTINCT ON (event_id) * FROM product_events ORDER BY event_id, received_at),
+counted AS (SELECT * FROM first_copies WHERE received_at <= "timestamp" + INTERVAL 3 DAY),
+opened AS (
+  SELECT *, coalesce("timestamp" - lag("timestamp") OVER seat >= INTERVAL 30 MINUTE, true) AS opens
+  FROM counted WINDOW seat AS (PARTITION BY user_id ORDER BY "timestamp", event_id)),
+numbered AS (SELECT *, count(*) FILTER (WHERE opens) OVER (PARTITION BY user_id ORDER BY "timestamp", event_id) AS session FROM opened)
+SELECT user_id, min("timestamp") AS session_start, max("timestamp") AS session_end, count(*) AS events,
+       count(DISTINCT nullif(feature_name, '')) AS features_used
+FROM numbered GROUP BY user_id, session"""

@@ -1,5 +1,8 @@
 """Account status, listing, search, paging and name resolution."""
 
+import random
+import re
+
 from recurra.operators import accounts
 from tests.conftest import d, ts
 
@@ -74,3 +77,25 @@ def test_resolve_companies_buckets_loose_patterns(rows, spark, monkeypatch):
     monkeypatch.setattr(accounts, "LOOSE_BROADCAST_LIMIT", 4)
     split = {r["query"]: r["company_id"] for r in accounts.resolve_companies(t.companies, queries).collect()}
     assert split == whole and whole["n%"] == 1 and whole["2_"] == 2
+
+
+def test_name_lookup_equals_matching_every_name(rows, spark):
+    """Invented names from few parts, so that common parts are shared by many."""
+    rng = random.Random(4)
+    part = lambda: rng.choice(["acme", "Acme", "nord", "lab", "group", "sud ab", "x", "100%", "a_b", "é"])
+    names = [(i, " ".join(part() for _ in range(rng.randint(1, 4)))) for i in range(1, 250)]
+    queries = {name[rng.randint(0, 3):rng.randint(4, 12)] for _, name in names}
+    queries |= {rng.choice(sorted(queries)).replace(rng.choice(" ab"), rng.choice("%_")) for _ in range(80)} | {"%", "%%nord_", "_"}
+    companies = rows.tables(companies=[dict(id=i, name=name) for i, name in names]).companies
+    got = {r["query"]: r["company_id"] for r in accounts.resolve_companies(companies, spark.createDataFrame([(q,) for q in queries], "query string")).collect()}
+    for query in queries:
+        pattern = re.compile(".*".join(".".join(map(re.escape, x.split("_"))) for x in query.lower().split("%")))
+        equal = [i for i, name in names if name.lower() == query.lower()]
+        assert got[query] == min(equal or [i for i, name in names if pattern.search(name.lower())], default=None), query
+
+
+def test_name_pieces_meet_only_texts_they_equal(spark):
+    """All names share their ends, but each text is found in one name only."""
+    names = spark.range(1000).selectExpr("id", "concat('customer ', lpad(id, 4, '0'), ' systems') as lname")
+    texts = spark.range(0, 1000, 2).selectExpr("concat(lpad(id, 4, '0'), ' systems') as text")
+    assert accounts.names_containing(names, texts).count() == 500

@@ -44,7 +44,10 @@ def add_usage_load(events: DataFrame, store: str) -> None:
     spark = events.sparkSession
     fields = ["event_id", "company_id", "user_id", feature_of().alias("feature"), "timestamp"]
     known = _committed(spark, store, "events", EVENTS_SCHEMA)
-    first = events.select(*fields, "received_at").join(known.select("event_id"), "event_id", "left_anti").groupBy("event_id").agg(
+    ids = events.agg(F.min("event_id").alias("low"), F.max("event_id").alias("high")).first()
+    # Stored files are in order of days and ids, so only those with ids of this load are read.
+    same_ids = known.where(F.col("event_id").between(ids["low"], ids["high"])).select("event_id")
+    first = events.select(*fields, "received_at").join(same_ids, "event_id", "left_anti").groupBy("event_id").agg(
         F.min_by(F.struct("company_id", "user_id", "feature", "timestamp"), "received_at").alias("e")
     )
     run = commits.new_run_id()

@@ -21,9 +21,18 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates: the one with the smallest id."""
+    """One document of each group of near-duplicates: the one with the smallest id.
+
+    Of rows with the same id and text one stays. Rows with one id and different texts count as
+    one document, and stay or go together.
+    """
     groups = near_duplicates.near_duplicates(docs)
-    return docs.join(groups.filter("not kept").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    kept = docs.join(groups.filter("not kept").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    twice = stored(docs.groupBy("doc_id").count().filter("count > 1").select("doc_id"), "repeated-ids")
+    if twice.isEmpty():
+        return kept
+    repeated = kept.join(twice, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]).select(*docs.columns)
+    return kept.join(twice, "doc_id", "left_anti").select(*docs.columns).union(repeated)
 
 
 def benchmark_decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

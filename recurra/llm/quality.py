@@ -9,10 +9,12 @@ tests. Everything is built-in column functions.
 from __future__ import annotations
 
 import time
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from recurra.llm.columns import once
 from recurra.sources.staging import stored
 
 #: White space is the ASCII blank and the controls from tab to carriage return.
@@ -26,84 +28,88 @@ SAMPLE_ROWS = 400
 SAMPLE_CHARACTERS = 20_000
 
 
-def _with_repeated_words(frame: DataFrame) -> DataFrame:
-    """Adds n_repeat_words: how many of ``_words`` lie inside eight-word windows that occur twice or more.
+def _repeated_words(words: Column) -> Column:
+    """How many of the words lie inside eight-word windows that occur twice or more.
 
     Window hashes are built by doubling: of two words, of four, of eight. Only where a text
     has fewer distinct hashes than windows are they sorted with their places, so that equal
-    ones are neighbours. Each step is a column of its own, so that it is computed once.
+    ones are neighbours.
     """
-    def joined(hashes: str, apart: int) -> Column:
+    def joined(hashes: Column, apart: int) -> Column:
         return F.transform(hashes, lambda h, i: F.xxhash64(h, F.get(hashes, i + apart)))
 
-    def as_neighbour(x: Column, k: Column) -> Column:
-        return F.coalesce(F.get("_placed", k)["hash"] == x["hash"], F.lit(False))
-
-    placed = F.sort_array(F.transform("_windows", lambda h, i: F.struct(h.alias("hash"), i.alias("at"))))
-    twice = F.filter("_placed", lambda x, k: as_neighbour(x, k - 1) | as_neighbour(x, k + 1))
-    step = lambda at, k: F.least(F.lit(WINDOW_WORDS), F.coalesce(F.get("_where", k + 1) - at, F.lit(WINDOW_WORDS)))
-    return (
-        frame.withColumn("_twos", joined("_words", 1))
-        .withColumn("_fours", joined("_twos", 2))
-        .withColumn("_eights", joined("_fours", 4))
-        .withColumn("_windows", F.slice("_eights", F.lit(1), F.greatest(F.size("_words") - (WINDOW_WORDS - 1), F.lit(0))))
-        .withColumn("_placed", F.when(F.size(F.array_distinct("_windows")) < F.size("_windows"), placed))
-        .withColumn("_where", F.when(F.col("_placed").isNotNull(), F.sort_array(F.transform(twice, lambda x: x["at"]))))
-        .withColumn(
-            "n_repeat_words",
-            F.coalesce(F.aggregate(F.transform("_where", step), F.lit(0).cast("long"), lambda total, x: total + x), F.lit(0).cast("long")),
-        )
-    )
+    def repeated_places(windows: Column) -> Column:
+        def as_neighbour(placed: Column, x: Column, k: Column) -> Column:
+            return F.coalesce(F.get(placed, k)["hash"] == x["hash"], F.lit(False))
+
+        placed = F.sort_array(F.transform(windows, lambda h, i: F.struct(h.alias("hash"), i.alias("at"))))
+        twice = lambda placed: F.filter(placed, lambda x, k: as_neighbour(placed, x, k - 1) | as_neighbour(placed, x, k + 1))
+        return F.sort_array(F.transform(once(placed, twice), lambda x: x["at"]))
+
+    def covered(places: Column) -> Column:
+        """Words in windows from these places on; overlapping windows share words."""
+        step = lambda at, k: F.least(F.lit(WINDOW_WORDS), F.coalesce(F.get(places, k + 1) - at, F.lit(WINDOW_WORDS)))
+        return F.aggregate(F.transform(places, step), F.lit(0).cast("long"), lambda total, x: total + x)
+
+    def counted(windows: Column) -> Column:
+        some = F.size(F.array_distinct(windows)) < F.size(windows)
+        return F.when(some, once(repeated_places(windows), covered)).otherwise(F.lit(0).cast("long"))
+
+    eights = lambda words: once(joined(words, 1), lambda twos: once(joined(twos, 2), lambda fours: joined(fours, 4)))
+    whole = lambda words: F.slice(eights(words), F.lit(1), F.greatest(F.size(words) - (WINDOW_WORDS - 1), F.lit(0)))
+    return once(words, lambda words: once(whole(words), counted))
 
 
-def measured(documents: DataFrame) -> DataFrame:
-    """Rows (row, text, measures): the document as a struct, its text, and what the rules look at.
+def measures(text: Column) -> dict[str, Column]:
+    """What the rules look at, each computed from the text alone.
 
-    Measures: n_words, word_chars (characters inside words), n_symbols, n_dup_lines (lines
-    with a word that equal an earlier line) and n_repeat_words (words inside an eight-word
-    window found twice or more). A null text measures as empty. Keeping the document in one
-    column lets the input have columns of any name.
+    n_words, word_chars (characters inside words), n_symbols, n_dup_lines (lines with a word
+    that equal an earlier line), n_repeat_words (words inside an eight-word window found twice
+    or more), n_lines, n_letters and n_capitals.
     """
-    frame = documents.select(F.struct("*").alias("row")).withColumn("text", F.coalesce("row.text", F.lit("")))
-    text = F.col("text")
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(VISIBLE))
-    frame = frame.withColumns(
-        {"_words": F.array_remove(F.split(text, SPACE), ""), "_lines": lines}
-    )
-    return _with_repeated_words(frame).select(
-        "row", "text",
-        F.size("_words").cast("long").alias("n_words"),
-        F.length(F.array_join("_words", "")).cast("long").alias("word_chars"),
-        F.regexp_count(text, F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
-        (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
-        "n_repeat_words",
-    )
+    found = {
+        "n_words": F.regexp_count(text, F.lit(VISIBLE + "+")),
+        "word_chars": F.length(F.regexp_replace(text, SPACE, "")),
+        "n_symbols": F.regexp_count(text, F.lit(SYMBOLS)),
+        "n_dup_lines": once(lines, lambda lines: F.size(lines) - F.size(F.array_distinct(lines))),
+        "n_repeat_words": _repeated_words(F.array_remove(F.split(text, SPACE), "")),
+        "n_lines": F.size(F.split(text, "\n")),
+        "n_letters": F.length(F.regexp_replace(text, "[^\\p{L}]+", "")),
+        "n_capitals": F.length(F.regexp_replace(text, "[^\\p{Lu}]+", "")),
+    }
+    return {name: column.cast("long") for name, column in found.items()}
 
 
-def base_failed() -> Column:
-    """Too short, or more than 30% of the words lie in repeated windows."""
-    return (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
+#: A rule takes the measures by name and gives a test that rejects a document.
+Rule = Callable[[Mapping[str, Column]], Column]
 
 
-def default_rules() -> dict[str, Column]:
-    """Tests that reject a document, over the columns of :func:`measured`."""
-    words, text = F.col("n_words"), F.col("text")
-    letters = F.length(F.regexp_replace(text, "[^\\p{L}]+", ""))
-    capitals = F.length(F.regexp_replace(text, "[^\\p{Lu}]+", ""))
-    return {
-        "base": base_failed(),
-        "symbols": 10 * F.col("n_symbols") > 3 * words,
-        "word_length": (F.col("word_chars") < 2 * words) | (F.col("word_chars") > 25 * words),
-        "repeated_lines": 2 * F.col("n_dup_lines") > F.size(F.split(text, "\n")),
-        "capitals": 2 * capitals > letters,
-    }
+def too_short(m: Mapping[str, Column]) -> Column:
+    return m["n_words"] < 20
+
 
+def too_repetitive(m: Mapping[str, Column]) -> Column:
+    """More than 30% of the words lie in repeated windows."""
+    return 100 * m["n_repeat_words"] > 30 * m["n_words"]
 
-def order_rules(sample: DataFrame, rules: dict[str, Column]) -> list[str]:
-    """Rule names by rejected share per second, measured on ``sample``."""
+
+RULES: dict[str, Rule] = {
+    "length": too_short,
+    "repetition": too_repetitive,
+    "symbols": lambda m: 10 * m["n_symbols"] > 3 * m["n_words"],
+    "word_length": lambda m: (m["word_chars"] < 2 * m["n_words"]) | (m["word_chars"] > 25 * m["n_words"]),
+    "repeated_lines": lambda m: 2 * m["n_dup_lines"] > m["n_lines"],
+    "capitals": lambda m: 2 * m["n_capitals"] > m["n_letters"],
+}
+
+
+def order_rules(texts: DataFrame, rules: Mapping[str, Rule]) -> list[str]:
+    """Rule names by rejected share per second over ``texts``, the rules' measures included."""
     merit = {}
-    for name, rejects in rules.items():
-        share = sample.select(F.avg(F.coalesce(rejects, F.lit(False)).cast("double")).alias("share"))
+    every = measures(F.col("text"))
+    for name, rule in rules.items():
+        share = texts.select(F.avg(F.coalesce(rule(every), F.lit(False)).cast("double")).alias("share"))
         share.first()
         began = time.perf_counter()
         found = share.first().share or 0.0
@@ -119,32 +125,43 @@ def first_texts(documents: DataFrame) -> DataFrame:
     return documents.sparkSession.range(1).select(F.explode(values).alias("text"))
 
 
-def judge(documents: DataFrame, rules: dict[str, Column] | None = None) -> DataFrame:
-    """:func:`measured` rows with rejected_by: the first rule of the cascade that rejects, or null.
+def rule_order(documents: DataFrame, rules: Mapping[str, Rule]) -> list[str]:
+    """Rule names in the order of the cascade for these documents."""
+    return order_rules(stored(first_texts(documents), "quality-sample"), rules)
+
+
+def rejected_by(order: list[str], rules: Mapping[str, Rule], m: Mapping[str, Column]) -> Column:
+    """The first rule of the cascade that rejects, or null; later rules and their measures are not computed then.
+
+    A rule that gives null does not reject.
+    """
+    verdict = F.lit(None).cast("string")
+    for name in reversed(order):
+        verdict = F.when(rules[name](m), name).otherwise(verdict)
+    return verdict
+
+
+def quality_report(documents: DataFrame, rules: Mapping[str, Rule] = RULES) -> DataFrame:
+    """One row per document: doc_id, its measures, base_failed (too short or too repetitive) and kept (no rule rejects it).
 
-    A rule that gives null does not reject. An empty table gives no rows.
+    A null text measures as empty. An empty table gives no rows.
     """
-    rules = default_rules() if rules is None else rules
-    sample = stored(measured(first_texts(documents)), "quality-sample")
-    verdict = None
-    for name in order_rules(sample, rules):
-        verdict = F.when(rules[name], name) if verdict is None else verdict.when(rules[name], name)
-    return measured(documents).withColumn("rejected_by", F.lit(None).cast("string") if verdict is None else verdict)
-
-
-def quality_report(documents: DataFrame) -> DataFrame:
-    """One row per document: doc_id, the measures, base_failed and kept (no rule rejects it)."""
-    return judge(documents).select(
-        "row.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-        base_failed().alias("base_failed"), F.col("rejected_by").isNull().alias("kept"),
+    found = measures(F.coalesce("text", F.lit("")))
+    measured = documents.select("doc_id", *(column.alias(name) for name, column in found.items()))
+    m = {name: F.col(name) for name in found}
+    return measured.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        (too_short(m) | too_repetitive(m)).alias("base_failed"), rejected_by(rule_order(documents, rules), rules, m).isNull().alias("kept"),
     )
 
 
-def keep_good(documents: DataFrame) -> DataFrame:
+def keep_good(documents: DataFrame, rules: Mapping[str, Rule] = RULES) -> DataFrame:
     """The documents that no rule rejects, with their own columns.
 
-    Verdicts are written first: a filter on them in the same plan would be moved below the
-    measures and compute each of them many times.
+    Each document meets the rules one after another, and the first that rejects it spares it
+    the measures of all later ones.
     """
-    judged = stored(judge(documents).select("row", "rejected_by"), "quality-verdicts")
-    return judged.filter("rejected_by is null").select("row.*")
+    order, m = rule_order(documents, rules), measures(F.coalesce("text", F.lit("")))
+    # Most rules compare with the number of words, so it is counted once.
+    verdict = once(m["n_words"], lambda n_words: rejected_by(order, rules, {**m, "n_words": n_words}))
+    return documents.filter(verdict.isNull())

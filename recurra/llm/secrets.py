@@ -14,6 +14,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from recurra.llm.columns import once
+
 #: Known formats, in the order that breaks ties between spans with one start. The second
 #: group of an assignment is the secret.
 ASSIGNMENT = "((?i:password|passwd|secret|token|api_?key))[\"']?\\x20*[:=]\\x20*[\"']?([A-Za-z0-9+/_.=-]+)"
@@ -25,6 +27,8 @@ CANDIDATE = "[A-Za-z0-9+/_=-]{20,}"
 
 #: The first marks matches; the second stands in for it where a text has it. Both are private-use characters.
 _MARK, _STAND_IN = "\ue000", "\ue001"
+#: Parts of a text whose lengths are summed up together.
+_BLOCK = 128
 _ALPHABET = "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz+/-_="
 #: In ordinary names, how many bits of surprise each letter from a to z is after each letter from a to z. Counted in
 #: English, German, French, Spanish, Italian, Dutch and Portuguese words, with a share of any pair for abbreviations.
@@ -53,19 +57,30 @@ def matches(text: Column, pattern: str) -> Column:
     """All matches from left to right as structs (start, end, value), offsets in characters.
 
     Matches are wrapped in a mark that the text cannot contain, and the text is split there:
-    every second part is a match, and the lengths before it give its place.
+    every second part is a match, and the lengths before it give its place. Lengths are summed
+    up in blocks first, so a text with very many matches costs little more for each.
     """
     marked = F.regexp_replace(F.replace(text, F.lit(_MARK), F.lit(_STAND_IN)), pattern, f"{_MARK}$0{_MARK}")
-    nothing = F.array().cast("array<struct<start:int,end:int,value:string>>")
+    total = lambda lengths: F.aggregate(lengths, F.lit(0), lambda so_far, x: so_far + x)
+    block = lambda i: F.floor(i / _BLOCK).cast("int")
+
+    def placed(parts: Column, lengths: Column, before: Column) -> Column:
+        def span(i: Column) -> Column:
+            start = F.get(before, block(i)) + total(F.slice(lengths, block(i) * _BLOCK + 1, i % _BLOCK))
+            part = F.get(parts, i)
+            return F.struct(start.alias("start"), (start + F.length(part)).alias("end"), part.alias("value"))
 
-    def step(state: Column, part: Column) -> Column:
-        end = state["at"] + F.length(part)
-        span = F.struct(state["at"].alias("start"), end.alias("end"), part.alias("value"))
-        found = F.when(state["match"], F.array_append(state["found"], span)).otherwise(state["found"])
-        return F.struct(end.alias("at"), (~state["match"]).alias("match"), found.alias("found"))
+        return F.transform(F.sequence(F.lit(1), F.size(parts) - 2, F.lit(2)), span)
 
-    start = F.struct(F.lit(0).alias("at"), F.lit(False).alias("match"), nothing.alias("found"))
-    return F.when(text.rlike(pattern), F.aggregate(F.split(marked, _MARK, -1), start, step, lambda s: s["found"])).otherwise(nothing)
+    def before_blocks(lengths: Column) -> Column:
+        blocks = F.sequence(F.lit(0), block(F.size(lengths)))
+        sums = F.transform(blocks, lambda b: total(F.slice(lengths, b * _BLOCK + 1, F.lit(_BLOCK))))
+        return once(sums, lambda sums: F.transform(sums, lambda _, b: total(F.slice(sums, F.lit(1), b))))
+
+    found = once(F.split(marked, _MARK, -1), lambda parts: once(
+        F.transform(parts, F.length), lambda lengths: once(before_blocks(lengths), lambda before: placed(parts, lengths, before))
+    ))
+    return F.when(text.rlike(pattern), found).otherwise(F.array().cast("array<struct<start:int,end:int,value:string>>"))
 
 
 def _sum(values: Column, term) -> Column:
@@ -163,6 +178,19 @@ def _reported_from(tested: DataFrame) -> DataFrame:
     ).select(F.aggregate("counts", start, step, lambda state: state["least"]).alias("least"))
 
 
+def _outside_known(candidates: Column, assigned: Column) -> Column:
+    """Candidates that no known secret overlaps.
+
+    Access and hexadecimal keys consist of characters of candidates, so a candidate that one
+    overlaps contains it. Assignments are handed down in a struct, which finds them once per
+    text; named inside the filter, they would be searched for again with every candidate.
+    """
+    rest = F.filter(candidates, lambda x: ~x["value"].rlike(f"{ACCESS_KEY}|{HEX_KEY}"))
+    overlap = lambda x: lambda known: (known["start"] < x["end"]) & (x["start"] < known["end"])
+    both = F.struct(rest.alias("candidates"), assigned.alias("assigned"))
+    return once(both, lambda s: F.filter(s["candidates"], lambda x: ~F.exists(s["assigned"], overlap(x))))
+
+
 def _labelled(spans: Column, kind: str, order: int) -> Column:
     return F.transform(
         spans, lambda x: F.struct(x["start"].alias("start"), F.lit(order).alias("order"), x["end"].alias("end"), F.lit(kind).alias("kind"))
@@ -189,8 +217,8 @@ def find_secrets(documents: DataFrame) -> DataFrame:
         "known",
         F.array_sort(F.concat(*(_labelled(F.col(kind), kind, i) for i, kind in enumerate(("assign", "access", "hex"))))),
     )
-    apart = lambda x: ~F.exists("known", lambda k: (k["start"] < x["end"]) & (x["start"] < k["end"]))
-    tested = frame.select("row", "known", _tested(_counted(_encoded(F.filter("candidates", apart)))).alias("tested"))
+    apart = _outside_known(F.col("candidates"), F.col("assign"))
+    tested = frame.select("row", "known", _tested(_counted(_encoded(apart))).alias("tested"))
     random = F.filter("tested", lambda x: F.coalesce(x["rarity"] >= F.col("least"), F.lit(False)))
     return tested.crossJoin(F.broadcast(_reported_from(tested))).select(
         "row", "known", F.array_sort(F.concat("known", _labelled(random, "random", 3))).alias("spans")

@@ -1,6 +1,6 @@
 """Main text of web pages from flat text blocks.
 
-A page is cut into blocks at block-level tags. Each block is described by its words and link
+A page is cut into blocks at block-level tags. Each block, a list as a whole, is described by its words and link
 density, those of its neighbours, and whether it stands in page furniture or in an article.
 A decision tree, trained on a small labelled table, keeps or drops it.
 """
@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from html import unescape
+from itertools import groupby
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -60,12 +61,18 @@ LABELLED_NAMED_BLOCKS = [
 ]
 
 #: Elements whose content is not text of the page.
-_SILENT = frozenset("script style noscript template title textarea select button option svg math iframe object canvas audio video".split())
+_SILENT = frozenset("script style noscript template title textarea select button option svg annotation annotation-xml iframe object canvas audio video".split())
 #: Elements that end a block.
 _BLOCKS = frozenset(
     "address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
     "head header hr html legend li main menu nav ol p pre search section summary table tbody td tfoot th thead tr ul".split()
 )
+#: Elements whose end tag may be missing: they end where one of these begins.
+_ENDED_BY = {
+    "p": _BLOCKS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"},
+    **dict.fromkeys(("td", "th"), {"td", "th", "tr", "thead", "tbody", "tfoot"}), "tr": {"tr", "thead", "tbody", "tfoot"},
+}
+_LISTS = frozenset("ul ol dl".split())
 #: Elements that hold page furniture.
 _FURNITURE = frozenset("nav footer aside form menu dialog search".split())
 #: Words in class, id or role that say the same.
@@ -75,6 +82,8 @@ _FURNITURE_WORDS = re.compile(
     r"comments?|comment-\w+|replies|disqus|widget|toolbar|pagination|complementary|contentinfo|copyright|skip-?link)(?:$|[\s_-])", re.I
 )
 _ARTICLE_WORDS = re.compile(r"(?:^|[\s_-])(?:article|articlebody|post-?(?:body|content)|entry-?content|main-?content|story)(?:$|[\s_-])", re.I)
+#: Headings of an article's parts are often named so.
+_HEADER_NAME = re.compile(r"\S*header\S*", re.I)
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Ids of sections in an article name its topics, except for these.
 _COMMENTS_ID = re.compile(r"\bid\s*=\s*[\"']?(?:comments?|replies|respond|disqus\w*)(?:[\"'\s>]|$)", re.I)
@@ -94,6 +103,12 @@ class Block(NamedTuple):
     furniture: bool
     article: bool
     named: bool
+    #: Number of the outermost list around the block, 0 for none.
+    listed: int
+
+
+#: An open element: its name and what it says about the blocks inside.
+_OUTSIDE = ("", False, False, False, 0)
 
 
 class _Reader:
@@ -101,7 +116,8 @@ class _Reader:
 
     def __init__(self):
         self.blocks: list[Block] = []
-        self.open: list[tuple[str, bool, bool, bool]] = []
+        self.open: list[tuple[str, bool, bool, bool, int]] = []
+        self.lists = 0
         self.article_read = False
         self.parts: list[str] = []
         self.linked: list[str] = []
@@ -115,8 +131,8 @@ class _Reader:
     def end_block(self) -> None:
         text = " ".join(unescape("".join(self.parts)).split())
         if text:
-            _, furniture, article, named = self.open[-1] if self.open else ("", False, False, False)
-            self.blocks.append(Block(text, len(unescape(" ".join(self.linked)).split()), furniture, article, named))
+            _, furniture, article, named, listed = self.open[-1] if self.open else _OUTSIDE
+            self.blocks.append(Block(text, len(unescape(" ".join(self.linked)).split()), furniture, article, named, listed))
             self.article_read |= article and not furniture and not named
         self.parts, self.linked = [], []
 
@@ -129,9 +145,14 @@ class _Reader:
         if name not in _BLOCKS:
             return
         self.end_block()
+        while self.open and name in _ENDED_BY.get(self.open[-1][0], ()):
+            self.open.pop()
         if name in _EMPTY or name == "p" and not rest:
             return
-        _, furniture, article, named = self.open[-1] if self.open else ("", False, False, False)
+        _, furniture, article, named, listed = self.open[-1] if self.open else _OUTSIDE
+        if name in _LISTS and not listed:
+            self.lists += 1
+            listed = self.lists
         names = " ".join("".join(found) for found in _NAMES.findall(rest)) if rest else ""
         own = name in ("article", "main") or bool(names and _ARTICLE_WORDS.search(names))
         page_part = name not in ("html", "body", "main", "article")
@@ -140,13 +161,15 @@ class _Reader:
         )
         if own and named and not article and not self.article_read:
             # The page's article shows that the elements around it are wrappers. Later ones may be comments or teasers.
-            self.open = [(*element[:3], False) for element in self.open]
+            self.open = [(*element[:3], False, element[4]) for element in self.open]
             named = False
+        if article:
+            names = _HEADER_NAME.sub("", names)
         if page_part and names and _FURNITURE_WORDS.search(names) and not (article and name in _HEADINGS):
             if article and name == "section" and not _COMMENTS_ID.search(rest):
                 names = " ".join("".join(found) for found in _NAMES.findall(_ID.sub("", rest)))
             named = named or bool(_FURNITURE_WORDS.search(names))
-        self.open.append((name, furniture, article or own, named))
+        self.open.append((name, furniture, article or own, named, listed))
 
     def end_tag(self, name: str) -> None:
         if name == "a":
@@ -203,24 +226,26 @@ def train_tree(spark: SparkSession, labelled: list[tuple] | None = None) -> tupl
 
 
 def main_text(html: str, tree: tuple) -> str:
-    """Blocks that the tree keeps, joined by empty lines."""
+    """Blocks that the tree keeps, joined by empty lines. A list is judged as one, so that it isn't torn apart."""
     blocks = page_blocks(html)
+    units = [list(unit) for _, unit in groupby(blocks, lambda block: block[2:] if block.listed else id(block))]
     sizes = [(0.0, 0.0)]
-    for block in blocks:
-        words = block.text.count(" ") + 1
-        sizes.append((float(words), min(block.link_words / words, 1.0)))
+    for unit in units:
+        words = sum(block.text.count(" ") + 1 for block in unit)
+        sizes.append((float(words), min(sum(block.link_words for block in unit) / words, 1.0)))
     sizes.append((0.0, 0.0))
 
     def kept(wrapped: bool) -> str:
         texts = []
-        for i, block in enumerate(blocks, start=1):
+        for i, unit in enumerate(units, start=1):
+            block = unit[0]
             article = block.article or block.named and not wrapped
             features = (*sizes[i], *sizes[i - 1], *sizes[i + 1], float(block.furniture), float(article), float(block.named))
             node = tree
             while isinstance(node, tuple):
                 node = node[2] if features[node[0]] <= node[1] else node[3]
             if node:
-                texts.append(block.text)
+                texts.extend(block.text for block in unit)
         return "\n\n".join(texts)
 
     text = kept(wrapped=False)

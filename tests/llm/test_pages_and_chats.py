@@ -39,6 +39,22 @@ def test_names_of_wrappers_and_topics_are_no_furniture(spark):
     assert [html_text.main_text(html, tree) for html in pages] == list(pages.values())
 
 
+def test_missing_end_tags_lists_and_formulas(spark):
+    prose = "This paragraph of the story has enough words to stand for itself, as prose on a page without any marks does."
+    items = ["two eggs", "milk", "one pinch of salt", "flour"]
+    menu = "<ul><li><a href='/'>Home<li><a href='/x'>Other pages</a></ul>"
+    pages = {
+        f"<article><h1>Head</h1><p class='notice'>We use cookies<p>{prose}<div>{prose}</div></article>": f"Head\n\n{prose}\n\n{prose}",
+        f"<article><ul><li class='share'>Share<li>milk<li>flour</ul><p>{prose}</article>": f"milk\n\nflour\n\n{prose}",
+        f"<article><table><tr><td class='social'>Tweet<td>one<tr><td>two</table>{prose}</article>": f"one\n\ntwo\n\n{prose}",
+        f"<article><div class='section-header'><h2>Part</h2></div><p>{prose}</p></article>": f"Part\n\n{prose}",
+        f"{menu}<p>{prose}</p><ul>{''.join(f'<li>{x}</li>' for x in items)}</ul><p>{prose}</p>{menu}": "\n\n".join([prose, *items, prose]),
+        f"<article><p>{prose} <math><mi>a</mi><mo>=</mo><mn>2</mn><annotation>a=2</annotation></math></p></article>": f"{prose} a=2",
+    }
+    tree = html_text.train_tree(spark)
+    assert [html_text.main_text(html, tree) for html in pages] == list(pages.values())
+
+
 def test_preference_pairs_share_their_prompt(spark):
     # Chat turns made up for this test.
     schema = "pair_id long, turn long, role string, text string"

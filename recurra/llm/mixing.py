@@ -77,7 +77,9 @@ def queue_sources(documents: DataFrame, weights: Sequence[float], share: float,
     its own; rows that repeat an id count as documents of their own; an empty table gives no
     rows. The order depends on ``seed`` and the ids alone, so another run gives the same mix.
     """
-    sized = documents.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
+    # Sorting reads its rows twice, once for the bounds of the ranges, so the texts are measured before.
+    size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")
+    sized = stored(documents.select("doc_id", "source", size), "sizes")
     shuffled = [F.col("source").asc_nulls_last(), F.xxhash64(F.lit(seed), "doc_id"), F.col("doc_id"), F.col("size")]
     sent = with_running_total(sized, shuffled, "size", "sent")
     sources = sent.groupBy("source").agg(F.sum("size").alias("source_size"), F.min("sent").alias("before_source"))

@@ -60,8 +60,12 @@ def _repeated_words(words: Column) -> Column:
     return once(words, lambda words: once(whole(words), counted))
 
 
-def measures(text: Column) -> dict[str, Column]:
-    """What the rules look at, each computed from the text alone.
+def words_of(text: Column) -> Column:
+    return F.array_remove(F.split(text, SPACE), "")
+
+
+def measures(text: Column, words: Column | None = None) -> dict[str, Column]:
+    """What the rules look at, each computed from the text alone, or from its words where these are given.
 
     n_words, word_chars (characters inside words), n_symbols, n_dup_lines (lines with a word
     that equal an earlier line), n_repeat_words (words inside an eight-word window found twice
@@ -69,11 +73,11 @@ def measures(text: Column) -> dict[str, Column]:
     """
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(VISIBLE))
     found = {
-        "n_words": F.regexp_count(text, F.lit(VISIBLE + "+")),
-        "word_chars": F.length(F.regexp_replace(text, SPACE, "")),
+        "n_words": F.regexp_count(text, F.lit(VISIBLE + "+")) if words is None else F.size(words),
+        "word_chars": F.length(F.regexp_replace(text, SPACE, "") if words is None else F.array_join(words, "")),
         "n_symbols": F.regexp_count(text, F.lit(SYMBOLS)),
         "n_dup_lines": once(lines, lambda lines: F.size(lines) - F.size(F.array_distinct(lines))),
-        "n_repeat_words": _repeated_words(F.array_remove(F.split(text, SPACE), "")),
+        "n_repeat_words": _repeated_words(words_of(text) if words is None else words),
         "n_lines": F.size(F.split(text, "\n")),
         "n_letters": F.length(F.regexp_replace(text, "[^\\p{L}]+", "")),
         "n_capitals": F.length(F.regexp_replace(text, "[^\\p{Lu}]+", "")),
@@ -81,6 +85,9 @@ def measures(text: Column) -> dict[str, Column]:
     return {name: column.cast("long") for name, column in found.items()}
 
 
+#: Measures that reports show.
+REPORTED = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+
 #: A rule takes the measures by name and gives a test that rejects a document.
 Rule = Callable[[Mapping[str, Column]], Column]
 
@@ -146,11 +153,13 @@ def quality_report(documents: DataFrame, rules: Mapping[str, Rule] = RULES) -> D
 
     A null text measures as empty. An empty table gives no rows.
     """
-    found = measures(F.coalesce("text", F.lit("")))
-    measured = documents.select("doc_id", *(column.alias(name) for name, column in found.items()))
-    m = {name: F.col(name) for name in found}
+    texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("words", words_of(F.col("text")))
+    found = measures(F.col("text"), F.col("words"))
+    measured = texts.select("doc_id", "text", *(found[name].alias(name) for name in REPORTED))
+    # The other measures are left to the rules that need them.
+    m = found | {name: F.col(name) for name in REPORTED}
     return measured.select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        "doc_id", *REPORTED,
         (too_short(m) | too_repetitive(m)).alias("base_failed"), rejected_by(rule_order(documents, rules), rules, m).isNull().alias("kept"),
     )
 

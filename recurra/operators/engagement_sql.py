@@ -136,3 +136,29 @@ SELECT first_day, last_day, count(DISTINCT user_id) AS active_users
 FROM ranges LEFT JOIN active ON day BETWEEN first_day AND last_day
 GROUP BY 1, 2
 """
+
+USAGE_BREAKS_SQL = """
+WITH first_copies AS (
+    SELECT DISTINCT ON (event_id) company_id, CAST(timestamp AS DATE) AS day FROM product_events ORDER BY event_id, received_at
+),
+counts AS (SELECT company_id, day, count(*) AS n FROM first_copies WHERE day <= DATE '2026-06-30' GROUP BY ALL),
+days AS (
+    SELECT company_id, CAST(unnest(range(min(day), DATE '2026-07-01', INTERVAL 1 DAY)) AS DATE) AS day FROM counts GROUP BY company_id
+),
+series AS (SELECT company_id, day, CAST(coalesce(n, 0) AS DOUBLE) AS n FROM days LEFT JOIN counts USING (company_id, day)),
+splits AS (
+    SELECT company_id, day, avg(n) OVER before AS level_before, avg(n) OVER after AS level_after,
+           count(*) OVER before AS days_before, count(*) OVER after AS days_after,
+           var_pop(n) OVER before * count(*) OVER before + var_pop(n) OVER after * count(*) OVER after AS rest,
+           var_pop(n) OVER (PARTITION BY company_id) * count(*) OVER (PARTITION BY company_id) AS spread
+    FROM series
+    WINDOW before AS (PARTITION BY company_id ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
+           after AS (PARTITION BY company_id ORDER BY day ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)
+),
+best AS (
+    SELECT *, min(rest) OVER (PARTITION BY company_id) AS least FROM splits WHERE days_before >= 28 AND days_after >= 28 AND spread > 0
+)
+SELECT DISTINCT ON (company_id) company_id, day AS break_day, level_before, level_after, 1 - rest / spread AS explained
+FROM best WHERE rest <= least * (1 + 1e-9) AND 1 - rest / spread >= 0.1
+ORDER BY company_id, day
+"""

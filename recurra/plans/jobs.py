@@ -12,11 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recurra.functions.rules import SCORE_FEATURES
-from recurra.operators import accounts, billing, churn, duplicates, engagement, health, plan_usage, profiles, revenue, segments, survival
+from recurra.operators import (
+    accounts, billing, churn, duplicates, engagement, feature_use, health, plan_usage, profiles, revenue, segments, survival,
+)
+from recurra.operators import usage_breaks as breaks
 from recurra.plans import churn_forecast as forecast
 from recurra.plans import churn_prediction, segmentation
 from recurra.session import fresh_run_dir
-from recurra.sources import active_days, daily_usage, ingest, predictions, quality, snapshots
+from recurra.sources import active_days, daily_usage, ingest, predictions, quality, session_lengths, snapshots
 from recurra.sources.tables import Tables, load_tables, table_path
 from recurra.streaming import daily_actives, ingest as stream_ingest, sessions
 
@@ -346,20 +349,48 @@ def revenue_cohort_retention(spark: SparkSession, root: str, as_of=None) -> Data
     return billing.revenue_cohort_retention(t.companies, t.subscription_events, as_of)
 
 
-def account_daily_usage(spark: SparkSession, root: str, store: str | None = None, loads: int = 3) -> DataFrame:
-    """The daily usage table after the log was added in ``loads`` parts of about equal size, in order of receipt."""
-    log = _tables(spark, root).product_events
-    target = store or fresh_run_dir(spark, "daily-usage")
+def _parts_by_receipt(log: DataFrame, parts: int) -> list[DataFrame]:
+    """A usage log in parts of about equal size, in order of receipt."""
     received = F.unix_micros("received_at")
-    cuts = log.agg(F.percentile_approx(received, [i / loads for i in range(1, loads)] or [0.5]).alias("c")).first()["c"]
-    cuts = sorted(set(cuts or []))[: loads - 1]
+    cuts = log.agg(F.percentile_approx(received, [i / parts for i in range(1, parts)] or [0.5]).alias("c")).first()["c"]
+    cuts = sorted(set(cuts or []))[: parts - 1]
+    out = []
     for low, high in zip([None, *cuts], [*cuts, None]):
         after = F.lit(True) if low is None else F.col("received_at") > F.timestamp_micros(F.lit(low))
         until = F.lit(True) if high is None else F.col("received_at") <= F.timestamp_micros(F.lit(high))
-        daily_usage.add_usage_load(log.where(after & until), target)
+        out.append(log.where(after & until))
+    return out
+
+
+def account_daily_usage(spark: SparkSession, root: str, store: str | None = None, loads: int = 3) -> DataFrame:
+    """The daily usage table after the log was added in ``loads`` parts of about equal size, in order of receipt."""
+    target = store or fresh_run_dir(spark, "daily-usage")
+    for part in _parts_by_receipt(_tables(spark, root).product_events, loads):
+        daily_usage.add_usage_load(part, target)
     return daily_usage.account_daily_usage(spark, target)
 
 
+def session_length_quantiles(spark: SparkSession, root: str, store: str | None = None, loads: int = 2) -> DataFrame:
+    """Session lengths per day, week and month after the log was added in ``loads`` parts, in order of receipt."""
+    target = store or fresh_run_dir(spark, "session-lengths")
+    for part in _parts_by_receipt(_tables(spark, root).product_events, loads):
+        session_lengths.add_session_lengths(part, target)
+    return session_lengths.session_length_quantiles(spark, target)
+
+
+def usage_breaks(spark: SparkSession, root: str, as_of=None, min_explained: float = 0.1) -> DataFrame:
+    return breaks.usage_breaks(_tables(spark, root).product_events, as_of, min_explained)
+
+
+def feature_overlap(spark: SparkSession, root: str) -> DataFrame:
+    return feature_use.feature_overlap(_tables(spark, root).product_events)
+
+
+def feature_paths(spark: SparkSession, root: str, as_of=None, first_day=feature_use.LOG_START, min_pct: float = 2) -> DataFrame:
+    t = _tables(spark, root)
+    return feature_use.feature_paths(t.companies, t.users, t.subscriptions, t.product_events, as_of, first_day, min_pct)
+
+
 def plan_at_event(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
     return plan_usage.plan_at_event(t.product_events, t.subscription_events)

@@ -25,15 +25,6 @@ DAYS_SCHEMA = "user_id bigint, day date, run string"
 PAIRS_SCHEMA = "day date, previous date, users bigint, run string"
 
 
-def _committed(spark: SparkSession, store: str, part: str, schema: str) -> DataFrame:
-    """Rows of one part of the store that belong to committed loads."""
-    runs = commits.current_runs(spark, store, "load")
-    if runs is None:
-        return spark.createDataFrame([], schema)
-    # One row per load.
-    return spark.read.schema(schema).parquet(f"{store}/{part}").join(F.broadcast(runs.select(F.col("run_id").alias("run"))), "run")
-
-
 def _pairs(days: DataFrame, sign: int) -> DataFrame:
     """Every active day of the users with the one before, counted with a sign."""
     before = F.lag("day").over(Window.partitionBy("user_id").orderBy("day"))
@@ -43,7 +34,7 @@ def _pairs(days: DataFrame, sign: int) -> DataFrame:
 def add_active_days(events: DataFrame, store: str) -> None:
     """Add events (user_id, timestamp) to the store; days on which a user is already known as active change nothing."""
     spark = events.sparkSession
-    known = _committed(spark, store, "days", DAYS_SCHEMA).select("user_id", "day")
+    known = commits.committed_rows(spark, store, "days", DAYS_SCHEMA).select("user_id", "day")
     loaded = events.where("user_id is not null").select("user_id", F.to_date("timestamp").alias("day")).distinct()
     run = commits.new_run_id()
     loaded.join(known, ["user_id", "day"], "left_anti").write.parquet(f"{store}/days/run={run}")
@@ -63,7 +54,7 @@ def active_users(spark: SparkSession, store: str, ranges: Iterable[tuple[dt.date
     events has 0 users.
     """
     asked = spark.createDataFrame(sorted(set(ranges)), "first_day date, last_day date")
-    pairs = _committed(spark, store, "pairs", PAIRS_SCHEMA).groupBy("day", "previous").agg(F.sum("users").alias("users"))
+    pairs = commits.committed_rows(spark, store, "pairs", PAIRS_SCHEMA).groupBy("day", "previous").agg(F.sum("users").alias("users"))
     first = F.col("previous").isNull() | (F.col("previous") < F.col("first_day"))
     # The list of ranges came from the caller and fits in each task.
     counted = pairs.join(F.broadcast(asked), F.col("day").between(F.col("first_day"), F.col("last_day")) & first)

@@ -67,3 +67,12 @@ def read_current(spark: SparkSession, root: str, unit_col: str, unit: str, schem
     if run_id is None:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(run_path(root, unit_col, unit, run_id))
+
+
+def committed_rows(spark: SparkSession, store: str, part: str, schema: str) -> DataFrame:
+    """Rows of one part of a store of loads, from the loads that were committed."""
+    runs = current_runs(spark, store, "load")
+    ids = [] if runs is None else [row.run_id for row in runs.select("run_id").collect()]
+    if not ids:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{store}/{part}").where(F.col("run").isin(ids))

@@ -20,15 +20,6 @@ DAILY_SCHEMA = (
 )
 
 
-def _committed(spark: SparkSession, store: str, part: str, schema: str) -> DataFrame:
-    """Rows of one part of the store that belong to committed loads."""
-    runs = commits.current_runs(spark, store, "load")
-    ids = [] if runs is None else [row.run_id for row in runs.select("run_id").collect()]
-    if not ids:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{store}/{part}").where(F.col("run").isin(ids))
-
-
 def _write(frame: DataFrame, path: str, *order: str) -> None:
     """A folder per month with rows in order of days, from ranges of rows, so that no day is one task's alone."""
     parts = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
@@ -43,7 +34,7 @@ def add_usage_load(events: DataFrame, store: str) -> None:
     """
     spark = events.sparkSession
     fields = ["event_id", "company_id", "user_id", feature_of().alias("feature"), "timestamp"]
-    known = _committed(spark, store, "events", EVENTS_SCHEMA)
+    known = commits.committed_rows(spark, store, "events", EVENTS_SCHEMA)
     ids = events.agg(F.min("event_id").alias("low"), F.max("event_id").alias("high")).first()
     # Stored files are in order of days and ids, so only those with ids of this load are read.
     same_ids = known.where(F.col("event_id").between(ids["low"], ids["high"])).select("event_id")
@@ -68,7 +59,7 @@ def add_usage_load(events: DataFrame, store: str) -> None:
 
 def account_daily_usage(spark: SparkSession, store: str) -> DataFrame:
     """One row per account and UTC day with an event: events, active users, features used, latest event."""
-    daily = _committed(spark, store, "daily", DAILY_SCHEMA)
+    daily = commits.committed_rows(spark, store, "daily", DAILY_SCHEMA)
     newest = daily.groupBy("day").agg(F.max("run").alias("run"))
     return daily.join(newest, ["day", "run"]).select(
         "company_id", "day", "events", "active_users", "features_used", "last_event_at"

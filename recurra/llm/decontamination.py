@@ -21,7 +21,8 @@ from recurra.llm.arrays import SPACE, Texts, mix, slices
 MASKS = ((0, 1, 2, 3, 4, 6), (0, 1, 2, 3, 5, 6), (0, 1, 5, 6, 8, 9), (0, 1, 3, 7, 9, 10))
 #: The same for items of 6 to 12 words.
 SHORT_MASKS = ((0, 1, 2, 3), (0, 1, 3, 4))
-SHORTEST_ITEM = 6
+#: Items with fewer words than this are looked up as they are.
+SHORTEST_SEEDED = 6
 #: Shortest overlap that counts, in words; a shorter passage has to be there whole.
 OVERLAP_WORDS = 13
 #: Share of equal words within an overlap.
@@ -73,17 +74,19 @@ def longest_stretch(equal: np.ndarray) -> tuple[int, int]:
 class Passages:
     """A block of benchmark items with an index of their seeds."""
 
-    def __init__(self, item_ids: list[int], texts: list[str | None]):
+    def __init__(self, item_ids: list[int], texts: list[str | None], shortest_item: int = 1):
         parts = [_words(part) for part in slices(pa.array(texts, pa.string()))]
         self.item_ids = item_ids
         self.words = np.concatenate([np.zeros(0, np.uint64), *(words for words, _ in parts)])
         self.first = np.concatenate([[0], np.cumsum(np.concatenate([np.zeros(0, np.int64), *(np.diff(f) for _, f in parts)]))]).astype(np.int64)
         self.owner = np.repeat(np.arange(len(item_ids)), np.diff(self.first))
         self.needed = np.minimum(np.diff(self.first), OVERLAP_WORDS)
-        short = (self.needed < OVERLAP_WORDS)[self.owner]
-        usable = (self.needed >= SHORTEST_ITEM)[self.owner]
+        size = self.needed[self.owner]
+        whole = [((tuple(range(n)),), size == n) for n in range(shortest_item, SHORTEST_SEEDED)]
+        seeded = (size >= SHORTEST_SEEDED) & (np.diff(self.first)[self.owner] >= shortest_item)
+        short = size < OVERLAP_WORDS
         self.indexes = []
-        for masks, indexed in ((MASKS, ~short), (SHORT_MASKS, short & usable)):
+        for masks, indexed in ((MASKS, seeded & ~short), (SHORT_MASKS, seeded & short), *whole):
             for mask in masks:
                 seeds = _seeds(self.words, mask)
                 at = np.flatnonzero(indexed[:len(seeds)] & (self.owner[:len(seeds)] == self.owner[mask[-1]:]))
@@ -144,23 +147,23 @@ class Passages:
             yield text, self.item_ids[item], -before, size, same
 
 
-def _blocks(benchmark: DataFrame) -> Iterator[Passages]:
+def _blocks(benchmark: DataFrame, shortest_item: int = 1) -> Iterator[Passages]:
     """The benchmark in blocks of bounded size, each read from the table when it is its turn."""
     items = benchmark.select("item_id", "text").filter("text is not null")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     count = size // BLOCK_BYTES + 1
     for k in range(count):
         rows = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(count)) == k).collect()
-        yield Passages([row.item_id for row in rows], [row.text for row in rows])
+        yield Passages([row.item_id for row in rows], [row.text for row in rows], shortest_item)
 
 
 def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Pairs of a document (doc_id, text) and a benchmark item (item_id, text) that overlap.
 
     Columns doc_id, item_id, first_word, n_words and n_equal describe the longest overlap of
-    the pair, which begins and ends with an equal word. Words are runs of letters and digits, A-Z in lower case. Null and empty texts
-    overlap with nothing, nor do items of fewer than six words. An empty table gives no rows;
-    repeated rows are reported as often as they occur.
+    the pair, which begins and ends with an equal word. Words are runs of letters and digits, A-Z in lower case.
+    Items of one to five words have to occur word for word. Null and empty texts overlap with nothing.
+    An empty table gives no rows; repeated rows are reported as often as they occur.
     """
     names = ["doc_id", "item_id", "first_word", "n_words", "n_equal"]
     schema = ", ".join(f"{name} long" for name in names)
@@ -179,9 +182,13 @@ def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     return out
 
 
-def without_benchmark(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents, with their own columns, that overlap with no benchmark item."""
-    for passages in _blocks(benchmark):
+def without_benchmark(documents: DataFrame, benchmark: DataFrame, shortest_item: int = 6) -> DataFrame:
+    """The documents, with their own columns, that overlap with no benchmark item.
+
+    Items of fewer than ``shortest_item`` words remove nothing: a name or a common phrase is no
+    sign that a text holds the benchmark.
+    """
+    for passages in _blocks(benchmark, shortest_item):
 
         def clean(batches: Iterator[pa.RecordBatch], passages: Passages = passages) -> Iterator[pa.RecordBatch]:
             for batch in batches:

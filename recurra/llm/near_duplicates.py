@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,8 +26,9 @@ SIMILARITY_PERCENT = 80
 COORDINATES = 48
 #: Collisions that a candidate pair needs. A pair at 80% similarity has fewer with probability 3e-6.
 MATCHES = 25
-#: Texts of one family that are compared with each other at once.
+#: Texts of one family that are compared with each other at once, and about how many bytes they may have.
 BLOCK = 512
+BLOCK_BYTES = 16_000_000
 
 _FACTORS = mix(np.arange(1, COORDINATES + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -55,6 +57,7 @@ def _sketch(words: int):
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             done = 0
+            n_bytes = pc.binary_length(batch.column("text")).cast(pa.int64()).fill_null(0)
             for values, at in _sets(batch.column("text"), words):
                 n = len(at) - 1
                 sums = [np.concatenate([[np.uint64(0)], np.cumsum(x)]) for x in (values, mix(values))]
@@ -63,9 +66,9 @@ def _sketch(words: int):
                     pa.array(np.arange(n + 1, dtype=np.int32) * COORDINATES), pa.array(minima.ravel())
                 )
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id")[done:done + n], pa.array(np.diff(at)),
+                    [batch.column("doc_id")[done:done + n], n_bytes[done:done + n], pa.array(np.diff(at)),
                      *(pa.array((x[at[1:]] - x[at[:-1]]).view(np.int64)) for x in sums), tokens],
-                    ["doc_id", "n_shingles", "set_a", "set_b", "tokens"],
+                    ["doc_id", "n_bytes", "n_shingles", "set_a", "set_b", "tokens"],
                 )
                 done += n
 
@@ -103,11 +106,14 @@ def _families(sketches: DataFrame, similar: int) -> DataFrame:
 
 
 def _confirm(words: int, percent: int):
-    """Links within one block pair of a family, as a star around each linked group's smallest id."""
+    """Links within one cell of a family, as a star around the family's centre or else the group's smallest id.
+
+    Two settled texts are not compared with each other.
+    """
 
     def confirm(table: pa.Table) -> pa.Table:
         ids = table.column("doc_id").to_numpy()
-        half = table.column("block").to_numpy()
+        settled = table.column("settled").to_numpy()
         parts = list(_sets(table.column("text"), words))
         sizes = np.concatenate([np.diff(at) for _, at in parts])
         at = np.concatenate([[0], np.cumsum(sizes)])
@@ -117,9 +123,7 @@ def _confirm(words: int, percent: int):
         matches = np.zeros((n, n), np.uint8)
         for k in range(COORDINATES):
             matches += minima[:, k, None] == minima[None, :, k]
-        open_pairs = matches >= MATCHES
-        if half.min() != half.max():
-            open_pairs &= half[:, None] != half[None, :]
+        open_pairs = (matches >= MATCHES) & ~(settled[:, None] & settled[None, :])
         np.fill_diagonal(open_pairs, False)
         _, codes = np.unique(values, return_inverse=True)
         present = np.zeros(len(codes) + 1, bool)
@@ -136,12 +140,59 @@ def _confirm(words: int, percent: int):
             group[np.isin(group, joined)] = group[i]
         low = np.full(n, np.iinfo(np.int64).max)
         np.minimum.at(low, group, ids)
+        family = table.column("family").to_numpy()
+        low[group[ids == family]] = family[0]
         other = ids != low[group]
-        return pa.table({"a": pa.array(ids[other], pa.int64()), "b": pa.array(low[group][other], pa.int64())})
+        ends = {"family": family, "a": ids, "b": low[group]}
+        return pa.table({name: pa.array(values[other], pa.int64()) for name, values in ends.items()})
 
     return confirm
 
 
+def _in_blocks(members: DataFrame) -> DataFrame:
+    """Members (family, doc_id, n_bytes) of families of two and more, dealt over ``blocks`` blocks of bounded size."""
+    blocks = F.ceil(F.greatest(F.count("*") / BLOCK, F.sum("n_bytes") / BLOCK_BYTES)).alias("blocks")
+    sizes = members.groupBy("family").agg(F.count("*").alias("n"), blocks)
+    return members.join(sizes, "family").withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")))
+
+
+def _links(texts: DataFrame, families: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links (a, b) that join all similar members (family, doc_id, n_bytes) of each family.
+
+    At first each block is compared within itself and with the family's centre. Texts linked
+    with the centre need no further links with each other. Only the others, few in a group of
+    near copies, then meet every block.
+    """
+
+    def compared(cells: DataFrame) -> DataFrame:
+        cell = ["family", "part", "block"]
+        links = texts.join(cells.hint("shuffle_hash"), "doc_id").groupBy(*cell)
+        return stored(links.applyInArrow(_confirm(words, percent), "family long, a long, b long"), "similar")
+
+    def every(count: str):
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
+
+    members = stored(_in_blocks(families).filter("n > 1"), "family-blocks")
+    one, no, yes = F.lit(0).cast("long").alias("part"), F.lit(False).alias("settled"), F.lit(True).alias("settled")
+    centres = members.filter("doc_id = family").withColumn("other", every("blocks")).filter("other <> block")
+    near = compared(
+        members.select("family", "doc_id", one, "block", no).union(centres.select("family", "doc_id", one, "other", no))
+    )
+    linked = near.filter("b = family").select("family", F.col("a").alias("doc_id"))
+    apart = members.filter("blocks > 1 and doc_id <> family").join(linked, ["family", "doc_id"], "left_anti")
+    apart = stored(
+        _in_blocks(apart.select("family", "doc_id", "n_bytes", F.col("blocks").alias("all_blocks")))
+        .select("family", "doc_id", "all_blocks", F.col("blocks").alias("parts"), F.col("block").alias("part")),
+        "apart",
+    )
+    parts = apart.select("family", "parts").distinct()
+    far = compared(
+        apart.select("family", "doc_id", "part", every("all_blocks").alias("block"), no)
+        .union(members.join(parts, "family").select("family", "doc_id", every("parts").alias("part"), "block", yes))
+    )
+    return near.union(far).select("a", "b")
+
+
 def near_duplicates(
     documents: DataFrame, shingle_words: int = SHINGLE_WORDS, similarity_percent: int = SIMILARITY_PERCENT
 ) -> DataFrame:
@@ -157,31 +208,14 @@ def near_duplicates(
     """
     if similarity_percent < 80:
         raise ValueError("similarity_percent must be 80 or more")
-    schema = "doc_id long, n_shingles long, set_a long, set_b long, tokens array<long>"
+    schema = "doc_id long, n_bytes long, n_shingles long, set_a long, set_b long, tokens array<long>"
     texts = documents.select("doc_id", "text")
     sketches = stored(texts.mapInArrow(_sketch(shingle_words), schema), "minhash")
     key = ["n_shingles", "set_a", "set_b"]
     sets = sketches.filter("n_shingles > 0").groupBy(*key).agg(F.min("doc_id").alias("first_id"))
     firsts = sketches.join(sets.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
-    families = stored(_families(firsts, similarity_percent), "families")
-
-    sizes = families.groupBy("family").agg(F.count("*").alias("n")).filter("n > 1")
-    blocks = F.ceil(F.col("n") / BLOCK)
-    block = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
-    # A document meets its own block and every other one: cell (low, high) holds two blocks.
-    cells = (
-        families.join(sizes, "family")
-        .select("family", "doc_id", blocks.alias("blocks"))
-        .withColumn("block", block)
-        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-        .select("family", "doc_id", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
-    )
-    links = (
-        texts.join(cells.hint("shuffle_hash"), "doc_id")
-        .groupBy("family", "low", "high")
-        .applyInArrow(_confirm(shingle_words, similarity_percent), "a long, b long")
-    )
-    linked = connected_components(links)
+    families = _families(firsts, similarity_percent).join(sketches.select("doc_id", "n_bytes"), "doc_id")
+    linked = connected_components(_links(texts, families, shingle_words, similarity_percent))
     groups = sets.join(linked, sets.first_id == linked.id, "left").select(
         *key, F.coalesce("component", "first_id").alias("component_id")
     )

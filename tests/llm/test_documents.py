@@ -59,9 +59,21 @@ def test_near_duplicates_equal_all_pairs(documents, texts):
     }
 
 
-def test_large_families_are_compared_in_blocks(documents, monkeypatch):
+@pytest.mark.parametrize("limit, value", [("BLOCK", 4), ("BLOCK_BYTES", 3000)])
+def test_large_families_are_compared_in_blocks(spark, documents, monkeypatch, limit, value):
+    """Chains of invented texts, each a little further from the first, so that few are linked with a family's centre."""
+    rng = random.Random(8)
+    rows = []
+    for chain in range(4):
+        words = [f"{chain}-{k}" for k in range(150)]
+        for step in range(25):
+            rows.append((10_000 + 100 * chain + step, " ".join(words)))
+            at = rng.randrange(140)
+            words[at:at + 2] = [f"new{chain}-{step}"] * 2
+    documents = documents.select("doc_id", "text").union(spark.createDataFrame(rows, "doc_id long, text string"))
     want = {i: r.component_id for i, r in by_id(near_duplicates.near_duplicates(documents)).items()}
-    monkeypatch.setattr(near_duplicates, "BLOCK", 4)
+    assert [want[i] for i, _ in rows] == [i - i % 100 for i, _ in rows]
+    monkeypatch.setattr(near_duplicates, limit, value)
     assert {i: r.component_id for i, r in by_id(near_duplicates.near_duplicates(documents)).items()} == want
 
 
@@ -156,7 +168,7 @@ def test_benchmark_passages_with_substitutions(spark):
     words = ["".join(rng.choices("abcdefgh", k=5)) for _ in range(3000)]
     item = words[:30]
     changed = [w if k % 9 != 4 else "other" for k, w in enumerate(item)]
-    benchmark = spark.createDataFrame([(7, " ".join(item)), (8, None), (9, "too short")], "item_id long, text string")
+    benchmark = spark.createDataFrame([(7, " ".join(item)), (8, None), (9, "not there")], "item_id long, text string")
     rows = [(1, " ".join(words[100:150] + [w.upper() + "," for w in changed] + words[200:220])), (2, " ".join(words[300:400])), (3, None), (4, " ".join(item[:9]))]
     documents = spark.createDataFrame(rows, "doc_id long, text string")
     got = [(r.doc_id, r.item_id, r.first_word, r.n_words, r.n_equal) for r in decontamination.benchmark_overlaps(documents, benchmark).collect()]
@@ -164,6 +176,17 @@ def test_benchmark_passages_with_substitutions(spark):
     assert sorted(r.doc_id for r in decontamination.without_benchmark(documents, benchmark).collect()) == [2, 3, 4]
 
 
+def test_short_benchmark_items_word_for_word(spark):
+    texts = ["Paris", "the river Seine", "a b c d e", "a b c d e f"]
+    benchmark = spark.createDataFrame(list(enumerate(texts)), "item_id long, text string")
+    rows = [(1, "In paris, the river seine"), (2, "the river, seine-paris"), (3, "a b c d x"), (4, "a b c d e"), (5, "x a b c d e f"), (6, "the river")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {(r.doc_id, r.item_id, r.first_word, r.n_words) for r in decontamination.benchmark_overlaps(documents, benchmark).collect()}
+    assert got == {(1, 0, 1, 1), (1, 1, 2, 3), (2, 0, 3, 1), (2, 1, 0, 3), (4, 2, 0, 5), (5, 2, 1, 5), (5, 3, 1, 6)}
+    assert sorted(r.doc_id for r in decontamination.without_benchmark(documents, benchmark).collect()) == [1, 2, 3, 4, 6]
+    assert sorted(r.doc_id for r in decontamination.without_benchmark(documents, benchmark, shortest_item=2).collect()) == [3, 6]
+
+
 @pytest.mark.parametrize("size", range(6, 26))
 def test_every_allowed_substitution_is_found(size):
     passages = decontamination.Passages([7], [" ".join(f"w{k}" for k in range(size))])

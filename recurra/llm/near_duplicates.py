@@ -166,7 +166,7 @@ def _links(texts: DataFrame, families: DataFrame, words: int, percent: int) -> D
 
     def compared(cells: DataFrame) -> DataFrame:
         cell = ["family", "part", "block"]
-        links = texts.join(cells.hint("shuffle_hash"), "doc_id").groupBy(*cell)
+        links = texts.join(cells, "doc_id").groupBy(*cell)
         return stored(links.applyInArrow(_confirm(words, percent), "family long, a long, b long"), "similar")
 
     def every(count: str):
@@ -175,9 +175,8 @@ def _links(texts: DataFrame, families: DataFrame, words: int, percent: int) -> D
     members = stored(_in_blocks(families).filter("n > 1"), "family-blocks")
     one, no, yes = F.lit(0).cast("long").alias("part"), F.lit(False).alias("settled"), F.lit(True).alias("settled")
     centres = members.filter("doc_id = family").withColumn("other", every("blocks")).filter("other <> block")
-    near = compared(
-        members.select("family", "doc_id", one, "block", no).union(centres.select("family", "doc_id", one, "other", no))
-    )
+    cells = members.select("family", "doc_id", one, "block", no).union(centres.select("family", "doc_id", one, "other", no))
+    near = compared(cells.hint("shuffle_hash"))
     linked = near.filter("b = family").select("family", F.col("a").alias("doc_id"))
     apart = members.filter("blocks > 1 and doc_id <> family").join(linked, ["family", "doc_id"], "left_anti")
     apart = stored(
@@ -186,10 +185,11 @@ def _links(texts: DataFrame, families: DataFrame, words: int, percent: int) -> D
         "apart",
     )
     parts = apart.select("family", "parts").distinct()
-    far = compared(
-        apart.select("family", "doc_id", "part", every("all_blocks").alias("block"), no)
-        .union(members.join(parts, "family").select("family", "doc_id", every("parts").alias("part"), "block", yes))
+    cells = apart.select("family", "doc_id", "part", every("all_blocks").alias("block"), no).union(
+        members.join(parts, "family").select("family", "doc_id", every("parts").alias("part"), "block", yes)
     )
+    # Mostly few rows. Once stored, their size is known, and texts need no second shuffle to meet them.
+    far = compared(stored(cells, "far-cells"))
     return near.union(far).select("a", "b")
 
 

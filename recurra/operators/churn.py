@@ -1,23 +1,21 @@
 """Churn prediction: training rows, stratified split, boosted trees, metrics and explanations.
 
-Fitting is MLlib's distributed ``GBTClassifier``. The driver only receives the
+Trees are fitted by :mod:`recurra.operators.boosted_trees`. The driver only receives the
 model, seven importances and four metric scalars; every per-account step is a
 column expression over the scored frame.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+import numpy as np
+import pandas as pd
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from recurra.functions.frames import top_two, with_one_row
 from recurra.functions.rules import CHURN_DRIVER_LABELS, CHURN_FALLBACK_TOPIC, CHURN_TOPICS, MODEL_FEATURES, lookup
+from recurra.operators.boosted_trees import BoostedTrees, fit_boosted_trees
 from recurra.operators.segments import averages_row
 
 
@@ -54,48 +52,25 @@ def stratified_split(training: DataFrame, test_fraction: float = 0.2, seed: int
     )
 
 
-@dataclass
-class ChurnFit:
-    model: GBTClassificationModel
-    importances: list[float]
-
-
-def _assemble(df: DataFrame) -> DataFrame:
-    return VectorAssembler(inputCols=MODEL_FEATURES, outputCol="features").transform(
-        df.withColumn("label", F.col("churned").cast("double"))
-    )
-
-
-def fit_churn_model(training: DataFrame, rounds: int = 100, depth: int = 4, step: float = 0.3, seed: int = 42) -> ChurnFit:
-    """Fit boosted trees for binary log loss on labelled training rows.
-
-    Node-id caching is off: with depth-4 trees it saves little and its periodic
-    checkpoints cost more than they save.
-    """
+def fit_churn_model(training: DataFrame, rounds: int = 100, depth: int = 4, step: float = 0.3) -> BoostedTrees:
+    """Fit boosted trees for binary log loss on labelled training rows."""
     labels = training.agg(F.count_if("churned").alias("pos"), F.count_if(~F.col("churned")).alias("neg")).first()
     if not labels["pos"] or not labels["neg"]:
         raise ValueError("churn training needs both churned and active accounts")
-    gbt = GBTClassifier(
-        maxIter=rounds, maxDepth=depth, stepSize=step, seed=seed, lossType="logistic",
-        featuresCol="features", labelCol="label", cacheNodeIds=False,
-    )
-    data = _assemble(training).select("features", "label").cache()
-    try:
-        model = gbt.fit(data)
-    finally:
-        data.unpersist()
-    return ChurnFit(model, [float(v) for v in model.featureImportances.toArray()])
+    return fit_boosted_trees(training, MODEL_FEATURES, "churned", rounds, depth, step)
 
 
-def score_churn(fit: ChurnFit, rows: DataFrame) -> DataFrame:
+def score_churn(fit: BoostedTrees, rows: DataFrame) -> DataFrame:
     """Attach ``churn_probability`` (the model's probability of churned)."""
-    scored = fit.model.transform(_assemble(rows))
-    return scored.withColumn("churn_probability", vector_to_array("probability")[1]).drop(
-        "features", "label", "rawPrediction", "probability", "prediction"
-    )
+
+    @F.pandas_udf("double")
+    def probability(*features: pd.Series) -> pd.Series:
+        return pd.Series(fit.probability(np.column_stack(features)))
+
+    return rows.withColumn("churn_probability", probability(*(F.col(c).cast("double") for c in MODEL_FEATURES)))
 
 
-def churn_probabilities(training: DataFrame, fit: ChurnFit) -> DataFrame:
+def churn_probabilities(training: DataFrame, fit: BoostedTrees) -> DataFrame:
     return score_churn(fit, training).select("company_id", "churned", "churn_probability")
 
 
@@ -133,7 +108,7 @@ def holdout_metrics(held_out: DataFrame, threshold: float = 0.5) -> DataFrame:
     )
 
 
-def feature_importances(fit: ChurnFit) -> list[tuple[int, str, float]]:
+def feature_importances(fit: BoostedTrees) -> list[tuple[int, str, float]]:
     total = sum(fit.importances)
     values = [v / total if total else 0.0 for v in fit.importances]
     return [(i + 1, name, values[i]) for i, name in enumerate(MODEL_FEATURES)]

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from recurra.functions.dates import AsOf
 from recurra.functions.frames import with_one_row
 from recurra.functions.rules import MODEL_FEATURES
+from recurra.operators.boosted_trees import BoostedTrees
 from recurra.operators.churn import (
-    ChurnFit,
     churn_action_of,
     churn_drivers,
     churn_risk_level_of,
@@ -30,7 +30,7 @@ from recurra.plans.segmentation import stage_features
 from recurra.sources.predictions import write_predictions
 from recurra.sources.tables import Tables
 
-ALGORITHM = "spark-mllib-gbt"
+ALGORITHM = "boosted-trees"
 CHURN_COLUMNS = [
     "company_id", "churn_probability", "churn_risk_level", "primary_risk_driver", "secondary_risk_driver",
     "recommendation", "accuracy", "precision", "recall", "auc",
@@ -41,8 +41,8 @@ CHURN_COLUMNS = [
 class ChurnRun:
     training: DataFrame
     split: DataFrame
-    evaluation: ChurnFit
-    final: ChurnFit
+    evaluation: BoostedTrees
+    final: BoostedTrees
     metrics: DataFrame
     scored: DataFrame
 
@@ -55,8 +55,8 @@ def train_churn(features: DataFrame, rounds: int = 100, depth: int = 4, step: fl
     train_rows = labelled.where(F.col("split") == "train").drop("split")
     # The evaluation fit and the final fit are independent: run them as concurrent jobs.
     with ThreadPoolExecutor(max_workers=2) as pool:
-        evaluating = pool.submit(fit_churn_model, train_rows, rounds, depth, step, seed)
-        finishing = pool.submit(fit_churn_model, training, rounds, depth, step, seed)
+        evaluating = pool.submit(fit_churn_model, train_rows, rounds, depth, step)
+        finishing = pool.submit(fit_churn_model, training, rounds, depth, step)
         evaluation, final = evaluating.result(), finishing.result()
     held_out = score_churn(evaluation, labelled.where(F.col("split") == "test").drop("split"))
     metrics = holdout_metrics(held_out)

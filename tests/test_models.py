@@ -1,11 +1,11 @@
 """Segmentation and churn: golden rule cases, separable fixtures and model invariants."""
 
-
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from recurra.functions.rules import MODEL_FEATURES, SCORE_FEATURES
-from recurra.operators import churn, segments
+from recurra.operators import boosted_trees, churn, segments
 
 COORDS = "cluster_id int, usage double, adoption double, support double, revenue double, seat double"
 
@@ -141,3 +141,44 @@ def test_fitted_step_jobs_on_the_smallest_dataset(spark):
     assert conf and all(0 <= r["confidence"] <= 1 and r["d1"] <= r["d2"] + 1e-9 for r in conf)
     metrics = jobs.holdout_metrics(spark, root).first()
     assert 0 <= metrics["accuracy"] <= 1 and metrics["rows"] > 0
+
+
+def _accounts(spark, n):
+    """Invented accounts whose churn depends on two features and some noise."""
+    rng = np.random.default_rng(1)
+    x = rng.random((n, len(MODEL_FEATURES))).round(3) * 25
+    churned = x[:, 0] + x[:, 6] + rng.normal(0, 4, n) > 25
+    rows = [(i, *map(float, row), bool(c)) for i, (row, c) in enumerate(zip(x, churned))]
+    return spark.createDataFrame(rows, "company_id bigint, " + ", ".join(f"{c} double" for c in MODEL_FEATURES) + ", churned boolean").cache()
+
+
+def _jobs(spark, group, step):
+    """Number of Spark jobs that a step starts."""
+    spark.sparkContext.setJobGroup(group, group)
+    step()
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+
+def test_boosted_trees_equal_mllibs_in_a_handful_of_jobs(spark):
+    from pyspark.ml.classification import GBTClassifier
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.functions import vector_to_array
+
+    training = _accounts(spark, 1500)
+    fits = []
+    assert _jobs(spark, "boosting", lambda: fits.append(churn.fit_churn_model(training, rounds=8))) < 10
+    vectors = VectorAssembler(inputCols=MODEL_FEATURES, outputCol="features").transform(training.withColumn("label", F.col("churned").cast("double")))
+    model = GBTClassifier(maxIter=8, maxDepth=4, stepSize=0.3, lossType="logistic").fit(vectors)
+    other = model.transform(vectors).select("company_id", vector_to_array("probability")[1].alias("p"))
+    both = churn.score_churn(fits[0], training).join(other, "company_id")
+    assert both.count() == 1500 and both.where("abs(churn_probability - p) > 1e-6").count() == 0
+
+
+def test_boosted_trees_are_the_same_from_several_tasks(spark):
+    training = _accounts(spark, 12_000)
+    one, several = (
+        boosted_trees.fit_boosted_trees(training, MODEL_FEATURES, "churned", 2, 2, 0.3, rows_per_task=size) for size in (20_000, 5_000)
+    )
+    for name in ("feature", "threshold", "leaf"):
+        assert np.array_equal(getattr(one, name), getattr(several, name))

@@ -1,7 +1,7 @@
 """Segmentation: k-means personas on the five health scores, with explanations.
 
-Fitting uses MLlib's distributed ``KMeans``; only the k centroids (k x 5 doubles)
-ever reach the driver. Every step after the fit takes centroids as a small frame,
+MLlib chooses the first centres and a training loop over tasks moves them; only the
+k centroids (k x 5 doubles) ever reach the driver. Every step after the fit takes centroids as a small frame,
 broadcast onto the accounts.
 """
 
@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,20 +20,57 @@ from pyspark.sql import types as T
 
 from recurra.functions.frames import top_two, with_one_row
 from recurra.functions.rules import MODEL_FEATURES, PERSONAS, SCORE_FEATURES, SEGMENT_DRIVER_LABELS
+from recurra.functions.together import ROWS_PER_TASK, Total, train
 
 CENTROID_COLS = ["c_usage", "c_adoption", "c_support", "c_revenue", "c_seat"]
 
 
 @dataclass
 class KMeansFit:
-    model: KMeansModel
     seed: int
     inertia: float
     centroids: list[list[float]]
 
 
-def _vectors(points: DataFrame) -> DataFrame:
-    return VectorAssembler(inputCols=SCORE_FEATURES, outputCol="features").transform(points)
+#: Points whose distances are held in memory at once.
+BLOCK_POINTS = 5_000
+
+
+def _settle(x: np.ndarray, starts: np.ndarray, max_iter: int, total: Total) -> np.ndarray:
+    """Move each start's centres to the means of their points until none moves; per start its inertia and centres.
+
+    All starts advance side by side, so a step is one exchange of their sums. A centre that
+    loses all its points stays where it is.
+    """
+    starts, (n, k, width) = starts.copy(), starts.shape
+    ones = np.column_stack([x, np.ones(len(x))])
+    moving = np.arange(n)
+    for _ in range(max_iter):
+        centres = starts[moving].swapaxes(0, 1)
+        flat = centres.reshape(-1, width)
+        sums = np.zeros((len(flat), width + 1))
+        for at in range(0, len(x), BLOCK_POINTS):
+            block = ones[at:at + BLOCK_POINTS]
+            away = ((flat**2).sum(axis=1) - 2 * block[:, :-1] @ flat.T).reshape(len(block), k, -1)
+            least, nearest = away[:, 0], np.zeros((len(block), len(moving)), np.int8)
+            for i in range(1, k):
+                nearest[away[:, i] < least] = i
+                least = np.minimum(least, away[:, i])
+            belongs = nearest[:, None] == np.arange(k, dtype=np.int8)[:, None]
+            sums += belongs.reshape(len(block), -1).T.astype(float) @ block
+        sums = total(sums).reshape(k, -1, width + 1)
+        held = sums[:, :, -1:]
+        means = np.where(held > 0, sums[:, :, :-1] / np.maximum(held, 1), centres)
+        starts[moving] = means.swapaxes(0, 1)
+        moving = moving[(means != centres).any(axis=(0, 2))]
+        if not len(moving):
+            break
+    inertia = np.zeros(n)
+    for at in range(0, len(x), BLOCK_POINTS):
+        block = x[at:at + BLOCK_POINTS]
+        for i, centres in enumerate(starts):
+            inertia[i] += np.min([((block - c) ** 2).sum(axis=1) for c in centres], axis=0).sum()
+    return np.column_stack([total(inertia), starts.reshape(n, -1)])
 
 
 def fit_kmeans(
@@ -43,28 +80,36 @@ def fit_kmeans(
     restarts: int = 10,
     max_iter: int = 300,
     parallelism: int | None = None,
+    rows_per_task: int = ROWS_PER_TASK,
 ) -> KMeansFit:
     """Fit k-means ``restarts`` times (seeds ``seed .. seed+restarts-1``), keep the lowest inertia.
 
-    ``points`` needs the five score columns. Restarts run as concurrent Spark jobs
-    over one cached vector frame, up to ``parallelism`` at a time (by default the
-    cluster's default parallelism). Iteration stops only when no centre moves, so
-    the kept centres are the means of their members.
+    ``points`` needs the five score columns. MLlib chooses the first centres of each restart
+    (k-means||), in concurrent Spark jobs over one cached vector frame, up to ``parallelism`` at
+    a time (by default the cluster's default parallelism). One training loop then moves the
+    centres of all restarts. It stops only when no centre moves, so the kept centres are the
+    means of their members.
     """
-    vectors = _vectors(points).select("features").cache()
+    vectors = VectorAssembler(inputCols=SCORE_FEATURES, outputCol="features").transform(points).select("features").cache()
     try:
-        def one(s: int) -> KMeansFit:
-            km = KMeans(k=k, seed=s, maxIter=max_iter, tol=0.0, initMode="k-means||", featuresCol="features")
-            model = km.fit(vectors)
-            return KMeansFit(model, s, float(model.summary.trainingCost), [list(map(float, c)) for c in model.clusterCenters()])
+        def first_centres(s: int) -> np.ndarray:
+            km = KMeans(k=k, seed=s, maxIter=0, initMode="k-means||", featuresCol="features")
+            return np.array(km.fit(vectors).clusterCenters())
 
         seeds = list(range(seed, seed + restarts))
         workers = parallelism or points.sparkSession.sparkContext.defaultParallelism
         with ThreadPoolExecutor(max_workers=max(1, min(workers, restarts))) as pool:
-            fits = list(pool.map(one, seeds))
+            starts = list(pool.map(first_centres, seeds))
+        n_points = vectors.count()
     finally:
         vectors.unpersist()
-    return min(fits, key=lambda f: (f.inertia, f.seed))
+    # Points with few distinct values have fewer centres in some restarts; a repeated centre gets no points.
+    starts = np.stack([np.concatenate([c, np.repeat(c[-1:], k - len(c), axis=0)]) for c in starts])
+    scores = points.select(*(F.col(c).cast("double") for c in SCORE_FEATURES))
+    settled = train(scores, n_points, lambda x, total: _settle(x, starts, max_iter, total), rows_per_task)
+    best = min(range(restarts), key=lambda i: (settled[i, 0], i))
+    centres = settled[best, 1:].reshape(k, -1)[: len(np.unique(starts[best], axis=0))]
+    return KMeansFit(seeds[best], float(settled[best, 0]), centres.tolist())
 
 
 def centroid_frame(spark, centroids: list[list[float]]) -> DataFrame:
@@ -78,9 +123,10 @@ def centroid_frame(spark, centroids: list[list[float]]) -> DataFrame:
 
 
 def assign_clusters(points: DataFrame, fit: KMeansFit) -> DataFrame:
-    """Attach ``cluster_id`` (nearest centroid) to each point."""
-    assigned = fit.model.setPredictionCol("cluster_id").transform(_vectors(points))
-    return assigned.drop("features").withColumn("cluster_id", F.col("cluster_id").cast("int"))
+    """Attach ``cluster_id`` (nearest centroid, the first of equally near ones) to each point."""
+    away = [sum((F.col(c) - v) * (F.col(c) - v) for c, v in zip(SCORE_FEATURES, centre)) for centre in fit.centroids]
+    nearest = F.array_min(F.array(*(F.struct(d.alias("away"), F.lit(i).alias("cluster_id")) for i, d in enumerate(away))))
+    return points.withColumn("cluster_id", nearest["cluster_id"])
 
 
 def kmeans_segments(points: DataFrame, k: int = 4, seed: int = 42, restarts: int = 10) -> DataFrame:

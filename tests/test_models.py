@@ -182,3 +182,16 @@ def test_boosted_trees_are_the_same_from_several_tasks(spark):
     )
     for name in ("feature", "threshold", "leaf"):
         assert np.array_equal(getattr(one, name), getattr(several, name))
+
+
+def test_kmeans_moves_all_restarts_in_one_job(spark):
+    points = _accounts(spark, 1500)
+    fit = segments.fit_kmeans(points, restarts=2)
+    several = segments.fit_kmeans(points, restarts=2, max_iter=4, rows_per_task=800)
+    one = segments.fit_kmeans(points, restarts=2, max_iter=4)
+    assert np.allclose(several.centroids, one.centroids) and several.inertia == pytest.approx(one.inertia) and fit.inertia <= one.inertia
+    members = segments.assign_clusters(points, fit).groupBy("cluster_id").agg(*(F.avg(c) for c in SCORE_FEATURES)).collect()
+    assert all(np.allclose(row[1:], fit.centroids[row[0]]) for row in members) and len(members) == 4
+    # Choosing first centres takes some jobs, moving them only one more.
+    few, many = (_jobs(spark, f"kmeans-{n}", lambda: segments.fit_kmeans(points, restarts=1, max_iter=n)) for n in (1, 300))
+    assert few == many

@@ -26,6 +26,8 @@ from recurra.sources.staging import stored
 MIN_LENGTH, MIN_COUNT = 5, 3
 #: A form has to occur this many times as often as its variant.
 FORM_FACTOR = 2
+#: Bytes of text whose words are counted at once; hashing them takes about 50 times as much memory.
+COUNT_BYTES = 500_000
 #: Words that one task indexes; the words of a more common half are dealt to several tasks.
 INDEX_WORDS = 50_000
 #: Words searched at once, which bounds the memory of a search.
@@ -40,7 +42,7 @@ _ACCENTED = 0xC3
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Runs of letters (A-Z, a-z, U+00C0 to U+00FF) with A-Z in lower case, counted a few texts at a time."""
     for batch in batches:
-        for texts in slices(batch.column("text")):
+        for texts in slices(batch.column("text"), COUNT_BYTES):
             texts = texts.lower()
             accented = np.flatnonzero(texts.data == _ACCENTED)
             letter = _LETTERS[texts.data]

@@ -2,8 +2,10 @@
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from recurra.llm import spelling
@@ -63,3 +65,16 @@ def test_no_words(spark):
     documents = spark.createDataFrame([(None,), ("",), ("one two",)], "text string")
     assert spelling.spelling_variants(documents).collect() == []
     assert spelling.spelling_variants(documents.limit(0)).collect() == []
+
+
+def test_counting_words_takes_little_memory():
+    rng = random.Random(5)
+    words = ["".join(rng.choices("abcdefgh", k=7)) for _ in range(2000)]  # invented words
+    batch = pa.RecordBatch.from_pydict({"text": [" ".join(rng.choices(words, k=250)) for _ in range(3000)]})
+    list(spelling._count_words([batch.slice(0, 1000)]))  # fills the table of powers
+    tracemalloc.start()
+    counted = sum(sum(out.column("n").to_pylist()) for out in spelling._count_words([batch]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert counted == 750_000
+    assert peak < 20_000_000

@@ -1,52 +1,102 @@
-"""Training loops whose tasks run side by side and exchange small sums, instead of one Spark job per step."""
+"""Training loops over rows that tasks keep, adding up one small array per step."""
 
 from __future__ import annotations
 
-import base64
 import math
-import zlib
 from collections.abc import Callable, Iterator
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark import BarrierTaskContext
+from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 
-#: Rows that one task of a training loop holds, while the cluster has cores for more tasks. An
-#: exchange between tasks takes about a second, so fewer rows aren't worth a second task.
-ROWS_PER_TASK = 1_000_000
+#: Rows that one task of a training loop holds at most. So few rows are trained on within a
+#: single task, which is faster up to about this size; with more, each step is a Spark job over all tasks.
+ROWS_PER_TASK = 500_000
+#: Changes to the rows of several tasks that are made anew at each step before their outcome is kept.
+PENDING_CHANGES = 20
 
-#: Adds up an array over all tasks of a loop.
-Total = Callable[[np.ndarray], np.ndarray]
 
+class OneTask:
+    """The rows of a small training run, in the task that runs the loop."""
 
-def _total(part: np.ndarray) -> np.ndarray:
-    """The element-wise sum of the arrays that all tasks of the stage hand in, in order of their partitions."""
-    message = base64.b64encode(zlib.compress(part.tobytes(), 1)).decode()
-    parts = BarrierTaskContext.get().allGather(message)
-    return sum(np.frombuffer(zlib.decompress(base64.b64decode(p)), part.dtype).reshape(part.shape) for p in parts)
+    def __init__(self, rows: np.ndarray):
+        self.rows: Any = rows
 
+    def total(self, part: Callable, *args) -> Any:
+        """``part(rows, *args)`` over all rows."""
+        return part(self.rows, *args)
 
-def train(
-    rows: DataFrame, n_rows: int, loop: Callable[[np.ndarray, Total], np.ndarray], rows_per_task: int = ROWS_PER_TASK
-) -> np.ndarray:
-    """Run ``loop(values, total)`` over the rows of a frame of doubles, dealt to tasks, and return its result.
+    def change(self, step: Callable, *args) -> None:
+        """Go on with ``step(rows, *args)`` in place of the rows."""
+        self.rows = step(self.rows, *args)
 
-    Each task gets its own rows as an array and ``total``, which adds up an array over all
-    tasks. Only such sums may decide what a task does next, so all tasks reach the same result,
-    a two-dimensional array. Several tasks make up a barrier stage: they start together, which
-    needs a free core for each and a cluster of fixed size.
+
+class ManyTasks:
+    """Rows dealt to tasks and kept by the executors, with the methods of :class:`OneTask`.
+
+    Every total is one Spark job, which adds up the arrays of the tasks.
+    """
+
+    def __init__(self, rows: RDD):
+        self.rows, self.changes, self.outdated = rows.persist(StorageLevel.MEMORY_AND_DISK), [], []
+
+    def _changed(self) -> RDD:
+        changes = tuple(self.changes)
+
+        def apply(rows):
+            for step, args in changes:
+                rows = step(rows, *args)
+            return rows
+
+        return self.rows.map(apply)
+
+    def total(self, part: Callable, *args) -> np.ndarray:
+        parts = self._changed().map(lambda rows: part(rows, *args)).collect()
+        while self.outdated:  # the job has stored what came after them
+            self.outdated.pop().unpersist()
+        return sum(parts)
+
+    def change(self, step: Callable, *args) -> None:
+        self.changes.append((step, args))
+        if len(self.changes) == PENDING_CHANGES:
+            self.outdated.append(self.rows)
+            self.rows, self.changes = self._changed().persist(StorageLevel.MEMORY_AND_DISK), []
+
+    def release(self) -> None:
+        for rows in (self.rows, *self.outdated):
+            rows.unpersist()
+
+
+Training = OneTask | ManyTasks
+
+
+def train(rows: DataFrame, n_rows: int, loop: Callable[[Training], np.ndarray], rows_per_task: int = ROWS_PER_TASK) -> np.ndarray:
+    """Run ``loop(training)`` over the rows of a frame of doubles and return its result, a two-dimensional array.
+
+    The loop sees the rows only through the functions it hands to ``training.total`` and
+    ``training.change``. Each gets an array of one task's rows, or what the changes made of it.
     """
-    slots = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(1, min(slots, math.ceil(n_rows / rows_per_task)))
     width = len(rows.columns)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def values(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         parts = [np.column_stack([c.to_numpy(zero_copy_only=False) for c in b.columns]) for b in batches if b.num_rows]
-        values = np.concatenate(parts) if parts else np.zeros((0, width))
-        result = loop(values, _total if tasks > 1 else lambda part: part)
-        if tasks == 1 or BarrierTaskContext.get().partitionId() == 0:
-            yield pa.RecordBatch.from_arrays([pa.array(list(result), pa.list_(pa.float64()))], ["row"])
+        return np.concatenate(parts) if parts else np.zeros((0, width))
+
+    if n_rows <= rows_per_task:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            yield pa.RecordBatch.from_arrays([pa.array(list(loop(OneTask(values(batches)))), pa.list_(pa.float64()))], ["row"])
+
+        return np.array([r["row"] for r in rows.repartition(1).mapInArrow(run, "row array<double>").collect()])
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield pa.RecordBatch.from_arrays([pa.array([values(batches).tobytes()], pa.binary())], ["rows"])
 
-    out = rows.repartition(tasks).mapInArrow(run, "row array<double>", barrier=tasks > 1).collect()
-    return np.array([r["row"] for r in out])
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(n_rows / rows_per_task))
+    packed = rows.repartition(tasks).mapInArrow(pack, "rows binary").rdd
+    training = ManyTasks(packed.map(lambda r: np.frombuffer(r["rows"]).reshape(-1, width)))
+    try:
+        return loop(training)
+    finally:
+        training.release()

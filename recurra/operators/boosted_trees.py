@@ -1,6 +1,6 @@
 """Gradient-boosted trees for a yes-or-no label, with log loss.
 
-A fit is one training loop over tasks that keep their rows (:mod:`recurra.functions.together`).
+A fit is one training loop over rows that tasks keep (:mod:`recurra.functions.together`).
 Per level of a tree they add up one table of counts and residuals per node, feature and
 bin, whose size doesn't depend on the number of rows.
 """
@@ -8,12 +8,13 @@ bin, whose size doesn't depend on the number of rows.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recurra.functions.together import ROWS_PER_TASK, Total, train
+from recurra.functions.together import ROWS_PER_TASK, Training, train
 
 #: Bins per feature; a split lies between two of them.
 BINS = 32
@@ -56,16 +57,62 @@ def thresholds(values: np.ndarray, counts: np.ndarray, bins: int = BINS) -> np.n
     return np.array(cuts)
 
 
-def _cuts(x: np.ndarray, n_rows: int, low: np.ndarray, high: np.ndarray, total: Total) -> list[np.ndarray]:
-    """Thresholds of each feature over the rows of all tasks; ``low`` and ``high`` are its ends."""
+def _exact_cuts(values: np.ndarray) -> list[np.ndarray]:
+    return [thresholds(*np.unique(column, return_counts=True)) for column in values[:, :-1].T]
+
+
+def _grid_counts(values: np.ndarray, low: np.ndarray, step: np.ndarray) -> np.ndarray:
+    cells = np.clip((values[:, :-1] - low) / step, 0, GRID).astype(np.int64)
+    return np.array([np.bincount(column, minlength=GRID + 1) for column in cells.T])
+
+
+def _cuts(training: Training, n_rows: int, low: np.ndarray, high: np.ndarray) -> list[np.ndarray]:
+    """Thresholds of each feature over all rows; ``low`` and ``high`` are its ends."""
     if n_rows <= GRID:  # all in one task
-        return [thresholds(*np.unique(column, return_counts=True)) for column in x.T]
+        return training.total(_exact_cuts)
     step = np.where(high > low, high - low, 1.0) / GRID
-    cells = np.clip((x - low) / step, 0, GRID).astype(np.int64)
-    counts = total(np.array([np.bincount(column, minlength=GRID + 1) for column in cells.T]))
+    counts = training.total(_grid_counts, low, step)
     return [thresholds(lo + np.flatnonzero(n) * st, n[n > 0]) for lo, st, n in zip(low, step, counts)]
 
 
+class _Rows(NamedTuple):
+    """Training rows: a bin per feature, the label as -1 or 1, the trees' sum so far, what it lacks, and the present node."""
+
+    codes: np.ndarray
+    sign: np.ndarray
+    margin: np.ndarray
+    residual: np.ndarray | None = None
+    node: np.ndarray | None = None
+
+
+def _binned(values: np.ndarray, cuts: list[np.ndarray]) -> _Rows:
+    codes = np.array([np.searchsorted(c, column) for c, column in zip(cuts, values.T)], np.uint8)
+    return _Rows(codes, 2 * values[:, -1] - 1, np.zeros(len(values)))
+
+
+def _next_tree(rows: _Rows, first: bool) -> _Rows:
+    sign, margin = rows.sign, rows.margin
+    residual = np.rint((sign if first else 4 * sign / (1 + np.exp(2 * sign * margin))) / UNIT)
+    return rows._replace(residual=residual, node=np.zeros(len(sign), np.int64))
+
+
+def _node_tables(rows: _Rows, nodes: int) -> np.ndarray:
+    """Counts and sums of residuals by feature, node and bin."""
+    at = rows.node * BINS
+    return np.array([[np.bincount(at + code, weights, nodes * BINS) for code in rows.codes] for weights in (None, rows.residual)])
+
+
+def _next_level(rows: _Rows, feature: np.ndarray, cut: np.ndarray) -> _Rows:
+    right = np.zeros(len(rows.node), bool)
+    for f in np.unique(feature):
+        right |= (feature[rows.node] == f) & (rows.codes[f] > cut[rows.node])
+    return rows._replace(node=2 * rows.node + right)
+
+
+def _with_tree(rows: _Rows, leaf: np.ndarray) -> _Rows:
+    return rows._replace(margin=rows.margin + leaf[rows.node], residual=None, node=None)
+
+
 def _best_splits(count: np.ndarray, residual: np.ndarray) -> tuple[np.ndarray, ...]:
     """Per node the feature and bin whose split lowers the squared error most, that gain, and the means of both sides.
 
@@ -99,28 +146,21 @@ def fit_boosted_trees(
     if ends[-1]:
         raise ValueError(f"{ends[-1]} training rows lack a feature")
 
-    def loop(values: np.ndarray, total: Total) -> np.ndarray:
-        x, sign = values[:, :-1], 2 * values[:, -1] - 1
-        cuts = _cuts(x, n_rows, low, high, total)
-        codes = [np.searchsorted(c, column).astype(np.int64) for c, column in zip(cuts, x.T)]
+    def loop(training: Training) -> np.ndarray:
+        cuts = _cuts(training, n_rows, low, high)
+        training.change(_binned, cuts)
         ends_at = [np.append(c, np.full(BINS - len(c), np.inf)) for c in cuts]
-        margin, trees = np.zeros(len(x)), []
+        trees = []
         for k in range(rounds):
-            residual = np.rint((4 * sign / (1 + np.exp(2 * sign * margin)) if k else sign) / UNIT)
-            node, tree = np.zeros(len(x), np.int64), []
+            training.change(_next_tree, k == 0)
+            tree = []
             for level in range(depth):
-                size = BINS << level
-                tables = total(np.array([
-                    [np.bincount(node * BINS + code, weights, size) for code in codes] for weights in (None, residual)
-                ])).reshape(2, len(codes), -1, BINS).swapaxes(1, 2)
+                tables = training.total(_node_tables, 1 << level).reshape(2, len(cuts), -1, BINS).swapaxes(1, 2)
                 feature, cut, gain, means = _best_splits(tables[0], tables[1] * UNIT)
                 tree += [(f, ends_at[f][c], g) for f, c, g in zip(feature, cut, gain)]
-                right = np.zeros(len(x), bool)
-                for f in np.unique(feature):
-                    right |= (feature[node] == f) & (codes[f] > cut[node])
-                node = 2 * node + right
+                training.change(_next_level, feature, cut)
             leaf = means.ravel() * (step if k else 1.0)
-            margin += leaf[node]
+            training.change(_with_tree, leaf)
             trees.append(np.concatenate([*np.array(tree).T, leaf]))
         return np.array(trees)
 

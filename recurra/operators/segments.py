@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from recurra.functions.frames import top_two, with_one_row
 from recurra.functions.rules import MODEL_FEATURES, PERSONAS, SCORE_FEATURES, SEGMENT_DRIVER_LABELS
-from recurra.functions.together import ROWS_PER_TASK, Total, train
+from recurra.functions.together import ROWS_PER_TASK, Training, train
 
 CENTROID_COLS = ["c_usage", "c_adoption", "c_support", "c_revenue", "c_seat"]
 
@@ -36,41 +36,50 @@ class KMeansFit:
 BLOCK_POINTS = 5_000
 
 
-def _settle(x: np.ndarray, starts: np.ndarray, max_iter: int, total: Total) -> np.ndarray:
+def _cluster_sums(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Sums and numbers of the points nearest to each centre; ``centres`` has k rows of one centre per start."""
+    k, n, width = centres.shape
+    flat = centres.reshape(-1, width)
+    sums = np.zeros((len(flat), width + 1))
+    for at in range(0, len(x), BLOCK_POINTS):
+        block = x[at:at + BLOCK_POINTS]
+        away = ((flat**2).sum(axis=1) - 2 * block @ flat.T).reshape(len(block), k, -1)
+        least, nearest = away[:, 0], np.zeros((len(block), n), np.int8)
+        for i in range(1, k):
+            nearest[away[:, i] < least] = i
+            least = np.minimum(least, away[:, i])
+        belongs = nearest[:, None] == np.arange(k, dtype=np.int8)[:, None]
+        sums += belongs.reshape(len(block), -1).T.astype(float) @ np.column_stack([block, np.ones(len(block))])
+    return sums
+
+
+def _inertia(x: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    inertia = np.zeros(len(starts))
+    for at in range(0, len(x), BLOCK_POINTS):
+        block = x[at:at + BLOCK_POINTS]
+        for i, centres in enumerate(starts):
+            inertia[i] += np.min([((block - c) ** 2).sum(axis=1) for c in centres], axis=0).sum()
+    return inertia
+
+
+def _settle(training: Training, starts: np.ndarray, max_iter: int) -> np.ndarray:
     """Move each start's centres to the means of their points until none moves; per start its inertia and centres.
 
-    All starts advance side by side, so a step is one exchange of their sums. A centre that
+    All starts advance side by side, so a step adds up their sums at once. A centre that
     loses all its points stays where it is.
     """
     starts, (n, k, width) = starts.copy(), starts.shape
-    ones = np.column_stack([x, np.ones(len(x))])
     moving = np.arange(n)
     for _ in range(max_iter):
         centres = starts[moving].swapaxes(0, 1)
-        flat = centres.reshape(-1, width)
-        sums = np.zeros((len(flat), width + 1))
-        for at in range(0, len(x), BLOCK_POINTS):
-            block = ones[at:at + BLOCK_POINTS]
-            away = ((flat**2).sum(axis=1) - 2 * block[:, :-1] @ flat.T).reshape(len(block), k, -1)
-            least, nearest = away[:, 0], np.zeros((len(block), len(moving)), np.int8)
-            for i in range(1, k):
-                nearest[away[:, i] < least] = i
-                least = np.minimum(least, away[:, i])
-            belongs = nearest[:, None] == np.arange(k, dtype=np.int8)[:, None]
-            sums += belongs.reshape(len(block), -1).T.astype(float) @ block
-        sums = total(sums).reshape(k, -1, width + 1)
+        sums = training.total(_cluster_sums, centres).reshape(k, -1, width + 1)
         held = sums[:, :, -1:]
         means = np.where(held > 0, sums[:, :, :-1] / np.maximum(held, 1), centres)
         starts[moving] = means.swapaxes(0, 1)
         moving = moving[(means != centres).any(axis=(0, 2))]
         if not len(moving):
             break
-    inertia = np.zeros(n)
-    for at in range(0, len(x), BLOCK_POINTS):
-        block = x[at:at + BLOCK_POINTS]
-        for i, centres in enumerate(starts):
-            inertia[i] += np.min([((block - c) ** 2).sum(axis=1) for c in centres], axis=0).sum()
-    return np.column_stack([total(inertia), starts.reshape(n, -1)])
+    return np.column_stack([training.total(_inertia, starts), starts.reshape(n, -1)])
 
 
 def fit_kmeans(
@@ -106,7 +115,7 @@ def fit_kmeans(
     # Points with few distinct values have fewer centres in some restarts; a repeated centre gets no points.
     starts = np.stack([np.concatenate([c, np.repeat(c[-1:], k - len(c), axis=0)]) for c in starts])
     scores = points.select(*(F.col(c).cast("double") for c in SCORE_FEATURES))
-    settled = train(scores, n_points, lambda x, total: _settle(x, starts, max_iter, total), rows_per_task)
+    settled = train(scores, n_points, lambda training: _settle(training, starts, max_iter), rows_per_task)
     best = min(range(restarts), key=lambda i: (settled[i, 0], i))
     centres = settled[best, 1:].reshape(k, -1)[: len(np.unique(starts[best], axis=0))]
     return KMeansFit(seeds[best], float(settled[best, 0]), centres.tolist())

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from recurra.functions.rules import MODEL_FEATURES, SCORE_FEATURES
+from recurra.functions.together import train
 from recurra.operators import boosted_trees, churn, segments
 
 COORDS = "cluster_id int, usage double, adoption double, support double, revenue double, seat double"
@@ -195,3 +196,16 @@ def test_kmeans_moves_all_restarts_in_one_job(spark):
     # Choosing first centres takes some jobs, moving them only one more.
     few, many = (_jobs(spark, f"kmeans-{n}", lambda: segments.fit_kmeans(points, restarts=1, max_iter=n)) for n in (1, 300))
     assert few == many
+
+
+def test_training_deals_rows_to_tasks_of_bounded_size(spark):
+    # More tasks than the session has cores; each change is seen by all later steps.
+    def loop(training):
+        sizes = training.total(lambda rows: np.array([[1, len(rows) <= 110, rows.sum()]]))
+        for _ in range(45):
+            training.change(lambda rows, more: rows + more, 1)
+        return np.concatenate([sizes, training.total(lambda rows: np.array([[1, len(rows) <= 110, rows.sum()]]))])
+
+    rows = spark.range(1000).select(F.col("id").cast("double"))
+    assert train(rows, 1000, loop, rows_per_task=100).tolist() == [[10, 10, 499_500], [10, 10, 499_500 + 45_000]]
+    assert train(rows, 1000, loop).tolist() == [[1, 0, 499_500], [1, 0, 499_500 + 45_000]]

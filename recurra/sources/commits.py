@@ -10,6 +10,7 @@ runs stay on disk until an operator prunes them.
 from __future__ import annotations
 
 import datetime as dt
+import threading
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -17,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 COMMITS = "_commits"
+#: Spark's writers to one folder share its temporary files, and the first to end deletes them.
+_APPENDING = threading.Lock()
 
 
 def new_run_id() -> str:
@@ -31,7 +34,8 @@ def run_path(root: str, unit_col: str, unit: str, run_id: str) -> str:
 def commit(spark: SparkSession, root: str, unit_col: str, unit: str, run_id: str) -> None:
     """Append the commit row that makes ``run_id`` the current run of ``unit``."""
     row = spark.createDataFrame([(str(unit), run_id)], f"{unit_col} string, run_id string")
-    row.coalesce(1).write.mode("append").parquet(f"{root.rstrip('/')}/{COMMITS}")
+    with _APPENDING:
+        row.coalesce(1).write.mode("append").parquet(f"{root.rstrip('/')}/{COMMITS}")
 
 
 def current_runs(spark: SparkSession, root: str, unit_col: str) -> DataFrame | None:

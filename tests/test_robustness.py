@@ -1,6 +1,7 @@
 """Numbering, loads, streams, name lookup and silhouettes on inputs that are easy to get wrong."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from recurra.functions.frames import add_positions
 from recurra.functions.rules import SCORE_FEATURES
 from recurra.operators import accounts, health, profiles, segments
 from recurra.plans import jobs
-from recurra.sources import ingest
+from recurra.sources import commits, ingest
 
 
 def test_positions_are_dense_over_many_files(spark, scratch):
@@ -83,3 +84,12 @@ def test_churn_percent_rounds_half_up(spark):
     frame = frame.select("*", F.lit(50.0).alias("overall_score"), *[F.lit("x").alias(c) for c in texts])
     briefs = [str(r) for r in profiles.account_briefs(frame).orderBy("company_id").collect()]
     assert [re.search(r"churn risk (\d+)%", text)[1] for text in briefs] == ["29", "15", "58"]
+
+
+def test_commits_at_the_same_time_are_all_kept(spark, scratch):
+    def write(i):
+        commits.commit(spark, scratch, "kind", str(i), commits.new_run_id())
+
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(write, range(12)))
+    assert commits.current_runs(spark, scratch, "kind").count() == 12

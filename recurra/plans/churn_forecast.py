@@ -15,6 +15,7 @@ from recurra.operators.billing import ledger_plans
 from recurra.operators.churn import churn_risk_level_of, fit_churn_model, holdout_metrics, score_churn
 from recurra.operators.health import account_features
 from recurra.sources.commits import new_run_id
+from recurra.sources.staging import stored
 from recurra.sources.tables import Tables
 
 HORIZON_DAYS = 180
@@ -101,7 +102,8 @@ def retention_worklist(tables: Tables, predictions: DataFrame, as_of=None) -> Da
     above_ids = (tables.companies.agg(F.max("id")).first()[0] or 0) + 1
     millionths = (F.col("revenue_at_risk") * 1_000_000).cast("decimal(17,0)")
     order = F.col("company_id").cast("decimal(20,0)") - millionths * F.lit(above_ids).cast("decimal(20,0)")
-    return add_positions(rows.withColumn("_order", order), "_order", "rank").select(
+    # Written once: ranking reads the rows several times.
+    return add_positions(stored(rows.withColumn("_order", order), "worklist"), "_order", "rank").select(
         F.col("rank").cast("bigint").alias("rank"), "company_id", "company_name", "plan_name", "mrr_amount", "churn_probability", "churn_risk_level",
         "primary_risk_driver", "recommendation", next_step(F.col("recommendation")).alias("next_step"), "revenue_at_risk",
     )

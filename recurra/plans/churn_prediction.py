@@ -28,6 +28,7 @@ from recurra.operators.segments import population_averages
 from recurra.sources.commits import new_run_id
 from recurra.plans.segmentation import stage_features
 from recurra.sources.predictions import write_predictions
+from recurra.sources.staging import stored
 from recurra.sources.tables import Tables
 
 ALGORITHM = "boosted-trees"
@@ -51,15 +52,18 @@ def train_churn(features: DataFrame, rounds: int = 100, depth: int = 4, step: fl
     """Split, fit the evaluation model, measure it on held-out rows, refit on all rows, score all."""
     training = churn_training_set(features)
     split = stratified_split(training, 0.2, seed)
-    labelled = training.join(split.select("company_id", "split"), "company_id")
-    train_rows = labelled.where(F.col("split") == "train").drop("split")
-    # The evaluation fit and the final fit are independent: run them as concurrent jobs.
+
+    def evaluate() -> tuple[BoostedTrees, DataFrame]:
+        # Written once: the fit and the metrics read these rows several times.
+        labelled = stored(training.join(split.select("company_id", "split"), "company_id"), "churn-split")
+        fit = fit_churn_model(labelled.where(F.col("split") == "train").drop("split"), rounds, depth, step)
+        return fit, holdout_metrics(score_churn(fit, labelled.where(F.col("split") == "test").drop("split")))
+
+    # The evaluation and the final fit are independent: run them as concurrent jobs.
     with ThreadPoolExecutor(max_workers=2) as pool:
-        evaluating = pool.submit(fit_churn_model, train_rows, rounds, depth, step)
+        evaluating = pool.submit(evaluate)
         finishing = pool.submit(fit_churn_model, training, rounds, depth, step)
-        evaluation, final = evaluating.result(), finishing.result()
-    held_out = score_churn(evaluation, labelled.where(F.col("split") == "test").drop("split"))
-    metrics = holdout_metrics(held_out)
+        (evaluation, metrics), final = evaluating.result(), finishing.result()
     scored = score_churn(final, training)
     return ChurnRun(training, split, evaluation, final, metrics, scored)
 

@@ -4,6 +4,7 @@ import os
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from recurra.operators import billing, billing_sql, churn, engagement_sql
 from recurra.plans import churn_forecast, jobs
@@ -83,6 +84,22 @@ def test_worklist_ranks_revenue_at_risk(rows, spark):
     assert len({r.next_step for r in got}) == 2 and all(r.next_step.endswith(".") for r in got)
 
 
+def test_worklist_works_predictions_out_once(rows, spark):
+    t = rows.tables(companies=[dict(id=i) for i in range(1, 41)], subscriptions=[dict(company_id=i) for i in range(1, 41)])
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def counted(i):
+        seen.add(1)
+        return i / 100
+
+    predictions = spark.range(1, 41, numPartitions=1).select(
+        F.col("id").alias("company_id"), counted("id").alias("churn_probability"), F.lit("high").alias("churn_risk_level"),
+        F.lit("Short Tenure").alias("primary_risk_driver"), F.lit("onboarding").alias("recommendation"),
+    )
+    assert len(churn_forecast.retention_worklist(t, predictions).collect()) == 40 and seen.value == 40
+
+
 def test_late_events_correct_their_day_and_repeats_change_nothing(rows, spark, scratch):
     event = lambda i, day, received, **more: dict(event_id=i, timestamp=ts(day), received_at=ts(received), **more)
     first = rows.frame("product_events", [event(1, "2026-01-01", "2026-01-01"), event(2, "2026-01-02", "2026-01-02")])

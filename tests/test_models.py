@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from recurra.functions.rules import MODEL_FEATURES, SCORE_FEATURES
 from recurra.functions.together import train
 from recurra.operators import boosted_trees, churn, segments
+from recurra.plans import churn_prediction
 
 COORDS = "cluster_id int, usage double, adoption double, support double, revenue double, seat double"
 
@@ -209,3 +210,17 @@ def test_training_deals_rows_to_tasks_of_bounded_size(spark):
     rows = spark.range(1000).select(F.col("id").cast("double"))
     assert train(rows, 1000, loop, rows_per_task=100).tolist() == [[10, 10, 499_500], [10, 10, 499_500 + 45_000]]
     assert train(rows, 1000, loop).tolist() == [[1, 0, 499_500], [1, 0, 499_500 + 45_000]]
+
+
+def test_evaluation_rows_are_worked_out_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def counted(churned):
+        seen.add(1)
+        return not churned
+
+    features = _accounts(spark, 300).withColumn("is_active", counted("churned"))
+    assert churn_prediction.train_churn(features, rounds=1).metrics.first()["rows"] == 60
+    # The final fit and the split read the accounts, evaluation steps don't.
+    assert seen.value <= 8 * 300

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 #: single task, which is faster up to about this size; with more, each step is a Spark job over all tasks.
 ROWS_PER_TASK = 500_000
 #: Changes to the rows of several tasks that are made anew at each step before their outcome is kept.
-PENDING_CHANGES = 20
+PENDING_CHANGES = 12
 
 
 class OneTask:

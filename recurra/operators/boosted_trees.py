@@ -103,10 +103,9 @@ def _node_tables(rows: _Rows, nodes: int) -> np.ndarray:
 
 
 def _next_level(rows: _Rows, feature: np.ndarray, cut: np.ndarray) -> _Rows:
-    right = np.zeros(len(rows.node), bool)
-    for f in np.unique(feature):
-        right |= (feature[rows.node] == f) & (rows.codes[f] > cut[rows.node])
-    return rows._replace(node=2 * rows.node + right)
+    n = len(rows.node)
+    code = rows.codes.ravel().take((feature * n)[rows.node] + np.arange(n))  # of the feature that the row's node splits
+    return rows._replace(node=2 * rows.node + (code > cut[rows.node]))
 
 
 def _with_tree(rows: _Rows, leaf: np.ndarray) -> _Rows:

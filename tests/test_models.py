@@ -224,3 +224,21 @@ def test_evaluation_rows_are_worked_out_once(spark):
     assert churn_prediction.train_churn(features, rounds=1).metrics.first()["rows"] == 60
     # The final fit and the split read the accounts, evaluation steps don't.
     assert seen.value <= 8 * 300
+
+
+def test_training_steps_repeat_few_earlier_changes(spark):
+    made = spark.sparkContext.accumulator(0)
+
+    def change(rows):
+        made.add(1)
+        return rows + 1
+
+    def loop(training):
+        for _ in range(60):
+            training.change(change)
+            total = training.total(lambda rows: np.array([[rows.sum()]]))
+        return total
+
+    rows = spark.range(8).select(F.col("id").cast("double"))
+    assert train(rows, 8, loop, rows_per_task=2).tolist() == [[28 + 8 * 60]]
+    assert made.value <= 4 * 60 * 7

@@ -40,17 +40,17 @@ def _cluster_sums(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """Sums and numbers of the points nearest to each centre; ``centres`` has k rows of one centre per start."""
     k, n, width = centres.shape
     flat = centres.reshape(-1, width)
-    sums = np.zeros((len(flat), width + 1))
+    sums = np.zeros((k, n, width + 1))
     for at in range(0, len(x), BLOCK_POINTS):
         block = x[at:at + BLOCK_POINTS]
-        away = ((flat**2).sum(axis=1) - 2 * block @ flat.T).reshape(len(block), k, -1)
-        least, nearest = away[:, 0], np.zeros((len(block), n), np.int8)
-        for i in range(1, k):
-            nearest[away[:, i] < least] = i
-            least = np.minimum(least, away[:, i])
-        belongs = nearest[:, None] == np.arange(k, dtype=np.int8)[:, None]
-        sums += belongs.reshape(len(block), -1).T.astype(float) @ np.column_stack([block, np.ones(len(block))])
-    return sums
+        away = ((flat**2).sum(axis=1)[:, None] - 2 * flat @ block.T).reshape(k, n, -1)
+        least, free = away.min(axis=0), np.ones((n, len(block)), bool)
+        counted = np.column_stack([block, np.ones(len(block))])
+        for i in range(k):  # the first of equally near centres gets the point
+            own = free & (away[i] == least)
+            free &= ~own
+            sums[i] += own.astype(float) @ counted
+    return sums.reshape(-1, width + 1)
 
 
 def _inertia(x: np.ndarray, starts: np.ndarray) -> np.ndarray:

@@ -242,3 +242,14 @@ def test_training_steps_repeat_few_earlier_changes(spark):
     rows = spark.range(8).select(F.col("id").cast("double"))
     assert train(rows, 8, loop, rows_per_task=2).tolist() == [[28 + 8 * 60]]
     assert made.value <= 4 * 60 * 7
+
+
+def test_cluster_sums_give_each_point_to_the_first_nearest_centre():
+    points = np.random.default_rng(2).integers(0, 5, (7_000, 2)).astype(float)  # many lie halfway between centres
+    centres = np.array([[[0, 0], [1, 1]], [[4, 4], [3, 1]], [[4, 0], [1, 1]]], float)  # three centres of two starts
+    sums = segments._cluster_sums(points, centres).reshape(3, 2, 3)
+    for start in range(2):
+        nearest = np.argmin([((points - c) ** 2).sum(axis=1) for c in centres[:, start]], axis=0)
+        for i in range(3):
+            own = points[nearest == i]
+            assert sums[i, start].tolist() == [*own.sum(axis=0), len(own)]

usage_sessions: read each batch of events once and build its sessions once

Symptom: a micro-batch was scanned twice, its stored events three times, and the windows that build sessions ran twice.
Evidence: for 3.6 million events, 21.5 million rows were read and 534 MB shuffled (755 MB read back); dealing the rows by range before each write computed everything above it a second time to find the ranges.
Fix: rows are written where they are, events sorted by id, and their time span is noted during that write. Ids are only looked up when a batch was stored before. One pass finds changed sessions and the starts that are gone, and features are counted before versions are compared.
Effect: at 1 GB of input CPU 1411 -> 871 s, shuffle 6.02 -> 3.12 GB, spill 0.00 -> 0.05 GB, read 6.45 -> 2.62 GB, longest task 23 -> 28 s, peak JVM execution memory of a task 503 -> 369 MB; at 6 GB of input CPU 5916 -> 3913 s, shuffle 32.36 -> 18.74 GB, spill 0.00 -> 0.00 GB, read 31.31 -> 15.65 GB, longest task 22 -> 24 s, peak JVM execution memory of a task 805 -> 570 MB; with hot keys, at 1 GB of input CPU 1356 -> 812 s, shuffle 5.02 -> 2.94 GB, spill 0.00 -> 0.20 GB, read 5.29 -> 2.47 GB, longest task 36 -> 35 s, peak JVM execution memory of a task 738 -> 705 MB.

@@ -12,7 +12,7 @@ each event's own times, so a clock that runs ahead makes no other event late.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from recurra.operators.engagement import feature_of
@@ -26,17 +26,20 @@ SESSIONS_SCHEMA = (
 )
 
 
-def _committed(spark: SparkSession, store: str, part: str, schema: str) -> DataFrame:
-    """Rows of one part of the store that belong to committed batches."""
+def _committed(spark: SparkSession, store: str, part: str, schema: str) -> DataFrame | None:
+    """Rows of one part of the store that belong to committed batches, or None before the first one."""
     runs = commits.current_runs(spark, store, "batch")
     if runs is None:
-        return spark.createDataFrame([], schema)
+        return None
     # One row per batch.
     return spark.read.schema(schema).parquet(f"{store}/{part}").join(F.broadcast(runs.select(F.col("run_id").alias("run"))), "run")
 
 
 def joined_sessions(pieces: DataFrame) -> DataFrame:
-    """Pieces of sessions (user_id, session_start, session_end, events, features) joined where they are close enough."""
+    """Pieces of sessions (user_id, session_start, session_end, events, features, stored) joined where they are close enough.
+
+    ``changed`` tells whether a session has pieces that weren't stored before, ``stored_starts`` where its stored ones began.
+    """
     seat = Window.partitionBy("user_id").orderBy("session_start", "session_end")
     end_so_far = F.max("session_end").over(seat.rowsBetween(Window.unboundedPreceding, -1))
     opens = F.col("session_start") >= end_so_far + F.expr(f"INTERVAL {GAP}")
@@ -46,12 +49,22 @@ def joined_sessions(pieces: DataFrame) -> DataFrame:
     return numbered.groupBy("user_id", "_session").agg(
         F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"), F.sum("events").alias("events"),
         F.array_distinct(F.flatten(F.collect_set("features"))).alias("features"),
+        F.bool_or(~F.col("stored")).alias("changed"), F.collect_set(F.when(F.col("stored"), F.col("session_start"))).alias("stored_starts"),
     ).drop("_session")
 
 
+def session_versions(joined: DataFrame) -> DataFrame:
+    """What to store of joined sessions: those that changed, and an empty version under each start that is no longer one."""
+    starts = F.array_union(F.array("session_start"), "stored_starts")
+    return joined.where("changed").withColumn("start", F.explode(starts)).select(
+        "user_id", F.col("start").alias("session_start"), "session_end",
+        F.when(F.col("start") == F.col("session_start"), F.col("events")).otherwise(0).alias("events"), "features",
+    )
+
+
 def newest_sessions(versions: DataFrame) -> DataFrame:
     """The last version of every session, without those that became part of another."""
-    columns = ["session_end", "events", "features"]
+    columns = [c for c in versions.columns if c not in ("user_id", "session_start", "run")]
     newest = versions.groupBy("user_id", "session_start").agg(F.max_by(F.struct(*columns), "run").alias("s"))
     return newest.select("user_id", "session_start", "s.*").where("events > 0")
 
@@ -60,46 +73,57 @@ def sessions_batch(batch: DataFrame, store: str, cutoff_days: int = CUTOFF_DAYS)
     """Add one batch of events to the stored sessions; of an event's copies the one received first counts."""
     spark = batch.sparkSession
     run = commits.new_run_id()
-    first = batch.groupBy("event_id").agg(
+    fresh = batch.groupBy("event_id").agg(
         F.min_by(F.struct("user_id", "timestamp", feature_of().alias("feature"), "received_at"), "received_at").alias("e")
     )
-    ids = batch.agg(F.min("event_id").alias("low"), F.max("event_id").alias("high")).first()
-    if ids["low"] is None:
+    known = _committed(spark, store, "events", "event_id bigint, run string")
+    if known is not None:
+        ids = batch.agg(F.min("event_id").alias("low"), F.max("event_id").alias("high")).first()
+        if ids["low"] is None:
+            return
+        # Reads only the stored row groups and pages within the batch's range of ids.
+        known = known.where(F.col("event_id").between(ids["low"], ids["high"]))
+        fresh = fresh.join(known.select("event_id"), "event_id", "left_anti")
+    fresh = fresh.select("event_id", "e.*")
+    in_time = F.col("received_at") <= F.col("timestamp") + F.expr(f"INTERVAL {cutoff_days} DAYS")
+    seen = Observation()
+    observed = fresh.observe(
+        seen, F.count("event_id").alias("ids"),
+        F.min(F.when(in_time, F.col("timestamp"))).alias("low"), F.max(F.when(in_time, F.col("timestamp"))).alias("high"),
+    )
+    # The rows leave the aggregation in this order already.
+    observed.sortWithinPartitions("event_id").write.parquet(f"{store}/events/run={run}")
+    span = seen.get
+    if known is None and not span["ids"]:
         return
-    # Reads only the stored files within the batch's range of ids.
-    known = _committed(spark, store, "events", "event_id bigint, run string").where(F.col("event_id").between(ids["low"], ids["high"]))
-    fresh = first.join(known.select("event_id"), "event_id", "left_anti").select("event_id", "e.*")
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    fresh.repartitionByRange(parts, "event_id").write.parquet(f"{store}/events/run={run}")
-    fresh = spark.read.parquet(f"{store}/events/run={run}")
-
-    counted = fresh.where(F.col("received_at") <= F.col("timestamp") + F.expr(f"INTERVAL {cutoff_days} DAYS"))
-    span = counted.agg(F.min("timestamp").alias("low"), F.max("timestamp").alias("high")).first()
+
+    counted = spark.read.schema(fresh.schema).parquet(f"{store}/events/run={run}").where(in_time)
     pieces = counted.select(
         "user_id", F.col("timestamp").alias("session_start"), F.col("timestamp").alias("session_end"),
-        F.lit(1).cast("bigint").alias("events"), F.array_compact(F.array("feature")).alias("features"),
+        F.lit(1).cast("bigint").alias("events"), F.array_compact(F.array("feature")).alias("features"), F.lit(False).alias("stored"),
     )
-    # Later versions of a session never end earlier, so this keeps the newest of each that the batch can touch.
-    gap = F.expr(f"INTERVAL {GAP}")
-    near = (
-        (F.col("session_end") > F.lit(span["low"]).cast("timestamp") - gap)
-        & (F.col("session_start") < F.lit(span["high"]).cast("timestamp") + gap)
-    )
-    stored = newest_sessions(_committed(spark, store, "sessions", SESSIONS_SCHEMA).where(near))
-    touched = stored.join(counted.select("user_id").distinct(), "user_id", "left_semi")
-    joined = joined_sessions(pieces.unionByName(touched))
-    # A session that now starts earlier leaves an empty version under its old start.
-    gone = touched.join(joined, ["user_id", "session_start"], "left_anti").withColumn("events", F.lit(0).cast("bigint"))
-    versions = joined.unionByName(gone).join(touched, ["user_id", "session_start", "session_end", "events"], "left_anti")
-    versions.repartitionByRange(parts, "session_end", "user_id").write.parquet(f"{store}/sessions/run={run}")
+    stored = _committed(spark, store, "sessions", SESSIONS_SCHEMA)
+    if stored is not None:
+        # Later versions of a session never end earlier, so this keeps the newest of each that the batch can touch.
+        gap = F.expr(f"INTERVAL {GAP}")
+        near = (
+            (F.col("session_end") > F.lit(span["low"]).cast("timestamp") - gap)
+            & (F.col("session_start") < F.lit(span["high"]).cast("timestamp") + gap)
+        )
+        touched = newest_sessions(stored.where(near)).join(counted.select("user_id").distinct(), "user_id", "left_semi")
+        pieces = pieces.unionByName(touched.withColumn("stored", F.lit(True)))
+    session_versions(joined_sessions(pieces)).write.parquet(f"{store}/sessions/run={run}")
     commits.commit(spark, store, "batch", run, run)
 
 
 def read_sessions(spark: SparkSession, store: str) -> DataFrame:
     """All sessions so far, open ones included: user_id, session_start, session_end, events, features_used."""
-    return newest_sessions(_committed(spark, store, "sessions", SESSIONS_SCHEMA)).select(
-        "user_id", "session_start", "session_end", "events", F.size("features").cast("bigint").alias("features_used")
-    )
+    versions = _committed(spark, store, "sessions", SESSIONS_SCHEMA)
+    if versions is None:
+        versions = spark.createDataFrame([], SESSIONS_SCHEMA)
+    # Counted before the versions are compared, so that the lists aren't shuffled.
+    used = F.size("features").cast("bigint").alias("features_used")
+    return newest_sessions(versions.select("user_id", "session_start", "session_end", "events", used, "run"))
 
 
 def usage_sessions(

@@ -91,6 +91,39 @@ def test_late_event_joins_two_sessions(rows, spark, scratch):
     assert seen == [[], apart, whole, whole, whole]
 
 
+def test_sessions_of_odd_events(rows, spark, scratch):
+    """Without an id or a seat, or with times missing; such rows are made up."""
+    at = lambda i, when, **more: dict(event_id=i, timestamp=when and ts(f"2026-01-01 {when}"), **more)
+    batches = [
+        [],
+        [at(None, "09:00:00")],
+        [at(None, "09:00:00"), at(1, "10:00:00", user_id=None), at(2, "10:10:00", user_id=None, feature_name=""), at(3, "10:00:00")],
+        [],
+        [at(None, "12:00:00")],
+        [at(4, "10:10:00"), at(4, "10:10:00"), at(5, "10:20:00", user_id=None), at(6, None, received_at=ts("2026-01-01"))],
+        [at(7, "10:05:00", received_at=None), at(8, "09:50:00", feature_name="charts")],
+    ]
+    for events in batches:
+        sessions.sessions_batch(rows.frame("product_events", events), scratch)
+    got = sorted((r.user_id or 0, f"{r.session_start:%H:%M}", f"{r.session_end:%H:%M}", r.events, r.features_used)
+                 for r in sessions.read_sessions(spark, scratch).collect())
+    nobody = [(0, "10:00", "10:10", 2, 0), (0, "10:20", "10:20", 1, 0)]
+    assert got == [*nobody, (1, "09:00", "09:00", 1, 0), (1, "09:50", "10:10", 3, 1)]
+
+
+def test_first_batch_of_sessions_is_read_once(rows, spark, scratch):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    events = rows.frame("product_events", [dict(timestamp=ts(f"2026-01-01 1{i}:00:00")) for i in range(5)])
+    sessions.sessions_batch(events.mapInArrow(counted, events.schema), scratch)
+    assert read.value == 5 and sessions.read_sessions(spark, scratch).count() == 5
+
+
 def test_sessions_resume_from_the_checkpoint(spark, data_dir, scratch):
     odd = os.path.join(data_dir, "odd")
     log = spark.read.parquet(f"{odd}/product_events.parquet")
